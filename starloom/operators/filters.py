@@ -34,12 +34,26 @@ def filter_between(
     require_columns(df, [column])
     cond = F.col(column).isNotNull()
     if lo is not None:
-        cond = cond & (F.col(column) >= F.lit(lo))
+        cond = cond & (F.col(column) >= _typed_literal(df, column, lo))
     if hi is not None:
-        cond = cond & (F.col(column) < F.lit(hi))
+        cond = cond & (F.col(column) < _typed_literal(df, column, hi))
     return df.where(cond)
 
 
+def _typed_literal(df: DataFrame, column: str, value: object):
+    """``value`` as a literal of the column's own type.
+
+    Dates and times go through their ISO text, so a wall-clock
+    ``timestamp_ntz`` bound is never shifted by the session time zone; the
+    cast is folded at planning time and the bound still reaches the scan.
+    """
+    if isinstance(value, dt.datetime):
+        value = value.isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        value = value.isoformat()
+    return F.lit(value).cast(df.schema[column].dataType)
+
+
 def filter_calendar_days(
     df: DataFrame,
     column: str,
