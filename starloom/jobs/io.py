@@ -73,7 +73,8 @@ def load_incremental(
     ensure_adaptive(spark)
     root = out_dir or new_work_folder(spark, "load_incremental")
     state = state_dir or f"{root}/_state"
-    lo = read_mark(spark, state, "rental")
+    mark = read_mark(spark, state, "rental")
+    lo = None if mark is None else int(mark)
     rental = read_table(spark, source_dir, "rental")
     hi = max_key(rental, "rental_id")
     if hi is None or (lo is not None and hi <= lo):

@@ -20,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 MARKS = "marks"
 RUNS = "runs"
 
-_MARK_SCHEMA = "source string, mark bigint, seq bigint, run_id string, committed_at timestamp_ntz"
+_MARK_SCHEMA = "source string, mark string, seq bigint, run_id string, committed_at timestamp_ntz"
 _RUN_SCHEMA = "job string, run_id string, rows bigint, detail string, seq bigint, committed_at timestamp_ntz"
 
 
@@ -44,8 +44,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def read_mark(spark: SparkSession, state_dir: str, source: str) -> int | None:
-    """The last committed high-water mark of ``source``, or None before the
+def read_mark(spark: SparkSession, state_dir: str, source: str) -> str | None:
+    """The last committed high-water mark of ``source`` as text (cast it back
+    to the key's type with ``F.lit(mark).cast(...)``), or None before the
     first committed run."""
     path = f"{state_dir}/{MARKS}"
     if not _exists(spark, path):
@@ -60,13 +61,14 @@ def read_mark(spark: SparkSession, state_dir: str, source: str) -> int | None:
     return None if row is None or row["n"] == 0 else row["mark"]
 
 
-def store_mark(spark: SparkSession, state_dir: str, source: str, mark: int | None, run_id: str) -> None:
+def store_mark(spark: SparkSession, state_dir: str, source: str, mark: object, run_id: str) -> None:
     """Record ``mark`` as the committed high-water mark of ``source``.
 
     Call only after the write that consumed the rows up to ``mark`` has
     succeeded.
     """
-    _append(spark, f"{state_dir}/{MARKS}", (source, mark, time.time_ns(), run_id, _now()), _MARK_SCHEMA)
+    text = None if mark is None else (mark.isoformat(sep=" ") if isinstance(mark, dt.datetime) else str(mark))
+    _append(spark, f"{state_dir}/{MARKS}", (source, text, time.time_ns(), run_id, _now()), _MARK_SCHEMA)
 
 
 def commit_run(spark: SparkSession, state_dir: str, job: str, run_id: str, rows: int, detail: str = "") -> None:
