@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key
 from starloom.operators.columns import require_columns
-from starloom.operators.dedup import latest_per_key
 from starloom.operators.joins import join_existing
 
 # Rental columns that every exported version of a rental shares.
@@ -59,18 +58,28 @@ def bookings(rental: DataFrame) -> DataFrame:
     """One row per ``rental_id`` with its booking columns.
 
     Versions of a rental share these columns, except that a bad export can
-    lose the ``rental_date`` of one version; the row is taken from the newest
-    version that has a ``rental_date``, or the newest version when none has.
-    Without ``last_update`` any dated version is taken.
+    lose the ``rental_date`` of one version; each column is taken from the
+    newest version that has a ``rental_date``, or from the newest version
+    when none has. Without ``last_update`` any dated version is taken.
+
+    Every value is a ``max_by`` over fixed-width columns, so Spark runs a
+    hash aggregate with map-side combine (no sort), and the result is
+    hash-partitioned on ``rental_id``.
     """
     require_columns(rental, BOOKING_COLUMNS, "rental")
     dated = F.col("rental_date").isNotNull()
-    if "last_update" not in rental.columns:
-        rank = F.struct(dated.alias("dated"))
-        return latest_per_key(rental.select(*BOOKING_COLUMNS), ["rental_id"], rank)
-    rank = F.struct(dated.alias("dated"), F.col("last_update"))
-    versions = rental.select(*BOOKING_COLUMNS, "last_update")
-    return latest_per_key(versions, ["rental_id"], rank).drop("last_update")
+    if "last_update" in rental.columns:
+        newest = F.col("last_update")
+        newest_dated = F.when(dated, F.col("last_update"))
+    else:
+        newest = F.lit(0)
+        newest_dated = F.when(dated, F.lit(1))
+    values = [
+        F.coalesce(F.max_by(c, newest_dated), F.max_by(c, newest)).alias(c) if c != "rental_date"
+        else F.max_by(c, newest_dated).alias(c)
+        for c in BOOKING_COLUMNS[1:]
+    ]
+    return rental.groupBy("rental_id").agg(*values)
 
 
 def linked_payments(payment: DataFrame) -> DataFrame:

@@ -18,6 +18,21 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+_SCHEMAS: dict[str, StructType] = {}
+
+
+def table_schema(spark: SparkSession, path: str) -> StructType:
+    """The schema of the Parquet data at ``path``, inferred once per process.
+
+    Inference reads file footers; later reads of the same path pass the
+    schema explicitly and only list the files, so new files of a growing
+    table are still seen.
+    """
+    if path not in _SCHEMAS:
+        _SCHEMAS[path] = spark.read.parquet(path).schema
+    return _SCHEMAS[path]
+
+
 def read_table(
     spark: SparkSession,
     source_dir: str,
@@ -26,7 +41,8 @@ def read_table(
 ) -> DataFrame:
     """Read one source table; with ``columns``, check and project them so the
     scan's ``ReadSchema`` holds only what is used."""
-    df = spark.read.parquet(table_path(source_dir, name))
+    path = table_path(source_dir, name)
+    df = spark.read.schema(table_schema(spark, path)).parquet(path)
     if columns is not None:
         cols = list(columns)
         require_columns(df, cols, name)
