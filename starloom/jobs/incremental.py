@@ -15,7 +15,11 @@ Three patterns, all safe to rerun and to restart after a failure:
   by rental month; new rental or payment rows name the months they touch,
   and only those months are rebuilt from the full source tables and
   overwritten. Late payments, which arrive up to months after their rental,
-  therefore replace the rental's unpaid row instead of being missed.
+  therefore replace the rental's unpaid row instead of being missed, and a
+  customer whose master row arrives late brings their earlier rentals in.
+  Other lookups (copies, films, staff, stores) are read in full each run;
+  a rental that names a lookup key before the key exists enters when its
+  month is next rebuilt.
 """
 
 from __future__ import annotations
@@ -220,6 +224,20 @@ def max_last_update(df: DataFrame):
     return df.agg(F.max("last_update").alias("hi")).first()["hi"]
 
 
+def newly_known_customers_rentals(rental: DataFrame, renter: DataFrame, mark: str | None, high) -> DataFrame:
+    """``rental_id`` of rentals whose customer first appears in the customer
+    rows newer than ``mark``: customer existence filters the all-rental
+    fact, so those rentals' months must be rebuilt."""
+    newer = _rows_after(renter, "last_update", mark)
+    if high is not None:
+        newer = newer.where(F.col("last_update") <= F.lit(high))
+    keys = newer.select("customer_id").distinct()
+    if mark is not None:
+        seen = renter.where(~(F.col("last_update") > F.lit(mark).cast(renter.schema["last_update"].dataType)))
+        keys = keys.join(seen.select("customer_id"), "customer_id", "left_anti")
+    return bookings(rental).join(keys, "customer_id", "left_semi").select("rental_id")
+
+
 def _rows_after(df: DataFrame, column: str, mark: str | None) -> DataFrame:
     if mark is None:
         return df
@@ -236,14 +254,20 @@ def refresh_all_fact(spark: SparkSession, tables: dict[str, DataFrame], root: st
     state = f"{root}/{STATE}"
     rental, payment = tables["rental"], tables["payment"]
     r_mark, p_mark = read_mark(spark, state, "rental.last_update"), read_mark(spark, state, "payment.last_update")
-    r_hi, p_hi = max_last_update(rental), max_last_update(payment)
+    c_mark = read_mark(spark, state, "renter.last_update")
+    r_hi, p_hi, c_hi = max_last_update(rental), max_last_update(payment), max_last_update(tables["renter"])
     new_r = _rows_after(rental, "last_update", r_mark)
     new_p = _rows_after(payment, "last_update", p_mark)
     if r_hi is not None:
         new_r = new_r.where(F.col("last_update") <= F.lit(r_hi))
     if p_hi is not None:
         new_p = new_p.where(F.col("last_update") <= F.lit(p_hi))
-    touched = new_r.select("rental_id").unionByName(new_p.select("rental_id")).where(F.col("rental_id").isNotNull())
+    touched = (
+        new_r.select("rental_id")
+        .unionByName(new_p.select("rental_id"))
+        .unionByName(newly_known_customers_rentals(rental, tables["renter"], c_mark, c_hi))
+        .where(F.col("rental_id").isNotNull())
+    )
 
     def build(rentals: DataFrame) -> DataFrame:
         return fact_rental_all(rentals, payment, tables["inventory"], tables["film"], tables["renter"],
@@ -253,6 +277,7 @@ def refresh_all_fact(spark: SparkSession, tables: dict[str, DataFrame], root: st
     run = new_run_id()
     store_mark(spark, state, "rental.last_update", r_hi, run)
     store_mark(spark, state, "payment.last_update", p_hi, run)
+    store_mark(spark, state, "renter.last_update", c_hi, run)
     return rows
 
 
@@ -313,7 +338,12 @@ def refresh_star(spark: SparkSession, tables: dict[str, DataFrame], root: str) -
         return rows if high is None else rows.where(F.col("last_update") <= F.lit(high))
 
     new_r, new_p, new_c = delta(rental, "rental", hi["r"]), delta(payment, "payment", hi["p"]), delta(renter, "renter", hi["c"])
-    touched = new_r.select("rental_id").unionByName(new_p.select("rental_id")).where(F.col("rental_id").isNotNull())
+    touched = (
+        new_r.select("rental_id")
+        .unionByName(new_p.select("rental_id"))
+        .unionByName(newly_known_customers_rentals(rental, renter, marks["renter"], hi["c"]))
+        .where(F.col("rental_id").isNotNull())
+    )
 
     def build_paid(rentals: DataFrame) -> DataFrame:
         return fact_rental_paid(rentals, payment, tables["inventory"], tables["staff"], tables["store"])
