@@ -137,18 +137,21 @@ def daily_rentals(all_fact: DataFrame) -> DataFrame:
     return all_fact.where(F.col("date_id").isNotNull()).groupBy("date_id").agg(*_rental_counts())
 
 
-def distinct_customers_by_store_month_approx(all_fact: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def distinct_customers_by_store_month_approx(all_fact: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct renting customers per store and month.
 
-    A HyperLogLog++ sketch per group: constant memory per group whatever its
-    size, merged across tasks. ``relative_error`` is the sketch's standard
-    error.
+    One HyperLogLog sketch (Apache DataSketches) per group, built per task
+    and merged after the shuffle, so memory per group is bounded however
+    many rentals it has. Small groups are counted from the sketch's exact
+    list of hashes; large ones are estimated with a relative standard error
+    of about ``1.04 / sqrt(2 ** lg_config_k)`` (0.8% at the default 14).
     """
     d = calendar_date("rental_date")
     return (
         all_fact.where(F.col("rental_date").isNotNull())
         .groupBy("store_id", F.year(d).alias("year"), F.month(d).alias("month"))
-        .agg(F.approx_count_distinct("customer_id", rsd=relative_error).cast("double").alias("customers"))
+        .agg(F.hll_sketch_agg("customer_id", lg_config_k).alias("_sketch"))
+        .select("store_id", "year", "month", F.hll_sketch_estimate("_sketch").cast("double").alias("customers"))
     )
 
 
