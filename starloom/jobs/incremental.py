@@ -47,7 +47,7 @@ from starloom.plans.facts import ALL_FACT_COLUMNS, PAID_FACT_COLUMNS, bookings,
 from starloom.session import ensure_adaptive, new_work_folder
 from starloom.sinks.parquet import replace_parquet, write_parquet
 from starloom.sources.parquet import read_table
-from starloom.state import commit_run, committed_runs, new_run_id, read_mark, store_mark
+from starloom.state import commit_run, committed_runs, new_run_id, read_mark, read_marks, store_mark, store_marks
 
 STATE = "_state"
 SNAPSHOT_JOB = "snapshot"
@@ -253,8 +253,9 @@ def refresh_all_fact(spark: SparkSession, tables: dict[str, DataFrame], root: st
     """
     state = f"{root}/{STATE}"
     rental, payment = tables["rental"], tables["payment"]
-    r_mark, p_mark = read_mark(spark, state, "rental.last_update"), read_mark(spark, state, "payment.last_update")
-    c_mark = read_mark(spark, state, "renter.last_update")
+    marks = read_marks(spark, state)
+    r_mark, p_mark = marks.get("rental.last_update"), marks.get("payment.last_update")
+    c_mark = marks.get("renter.last_update")
     r_hi, p_hi, c_hi = max_last_update(rental), max_last_update(payment), max_last_update(tables["renter"])
     new_r = _rows_after(rental, "last_update", r_mark)
     new_p = _rows_after(payment, "last_update", p_mark)
@@ -274,10 +275,8 @@ def refresh_all_fact(spark: SparkSession, tables: dict[str, DataFrame], root: st
                                tables["staff"], tables["store"])
 
     rows = refresh_fact_months(build, rental, touched, f"{root}/fact_rental_all")
-    run = new_run_id()
-    store_mark(spark, state, "rental.last_update", r_hi, run)
-    store_mark(spark, state, "payment.last_update", p_hi, run)
-    store_mark(spark, state, "renter.last_update", c_hi, run)
+    store_marks(spark, state, {"rental.last_update": r_hi, "payment.last_update": p_hi,
+                               "renter.last_update": c_hi}, new_run_id())
     return rows
 
 
@@ -331,7 +330,8 @@ def refresh_star(spark: SparkSession, tables: dict[str, DataFrame], root: str) -
     rental, payment, renter = tables["rental"], tables["payment"], tables["renter"]
 
     hi = {"r": max_last_update(rental), "p": max_last_update(payment), "c": max_last_update(renter)}
-    marks = {k: read_mark(spark, state, f"{k}.last_update") for k in ("rental", "payment", "renter")}
+    stored = read_marks(spark, state)
+    marks = {k: stored.get(f"{k}.last_update") for k in ("rental", "payment", "renter")}
 
     def delta(df: DataFrame, key: str, high) -> DataFrame:
         rows = _rows_after(df, "last_update", marks[key])
@@ -359,8 +359,8 @@ def refresh_star(spark: SparkSession, tables: dict[str, DataFrame], root: str) -
     replace_parquet(dim_store(tables["store"]), f"{root}/dim_store")
     extend_dim_date(spark, f"{root}/dim_date", dim_date_from_fact_folder(spark, f"{root}/fact_rental_paid"))
     run = new_run_id()
-    for key, value in (("rental", hi["r"]), ("payment", hi["p"]), ("renter", hi["c"])):
-        store_mark(spark, state, f"{key}.last_update", value, run)
+    store_marks(spark, state, {"rental.last_update": hi["r"], "payment.last_update": hi["p"],
+                               "renter.last_update": hi["c"]}, run)
     counts = star_table_counts(spark, root)
     commit_run(spark, state, STAR_JOB, run, sum(counts.values()), json.dumps({"folder": root, "counts": counts}))
     return counts

@@ -71,6 +71,32 @@ def store_mark(spark: SparkSession, state_dir: str, source: str, mark: object, r
     _append(spark, f"{state_dir}/{MARKS}", (source, text, time.time_ns(), run_id, _now()), _MARK_SCHEMA)
 
 
+def read_marks(spark: SparkSession, state_dir: str) -> dict[str, str | None]:
+    """Every source's last committed mark, read in one pass."""
+    path = f"{state_dir}/{MARKS}"
+    if not _exists(spark, path):
+        return {}
+    rows = (
+        spark.read.schema(_MARK_SCHEMA)
+        .parquet(path)
+        .groupBy("source")
+        .agg(F.max_by("mark", "seq").alias("mark"))
+        .collect()
+    )
+    return {r["source"]: r["mark"] for r in rows}
+
+
+def store_marks(spark: SparkSession, state_dir: str, marks: dict[str, object], run_id: str) -> None:
+    """Record several sources' marks in one append (after the write they describe)."""
+    seq = time.time_ns()
+    rows = [
+        (source, None if m is None else (m.isoformat(sep=" ") if isinstance(m, dt.datetime) else str(m)),
+         seq, run_id, _now())
+        for source, m in marks.items()
+    ]
+    spark.createDataFrame(rows, _MARK_SCHEMA).coalesce(1).write.mode("append").parquet(f"{state_dir}/{MARKS}")
+
+
 def commit_run(spark: SparkSession, state_dir: str, job: str, run_id: str, rows: int, detail: str = "") -> None:
     """Record that ``job`` finished run ``run_id`` having written ``rows`` rows."""
     _append(spark, f"{state_dir}/{RUNS}", (job, run_id, int(rows), detail, time.time_ns(), _now()), _RUN_SCHEMA)
