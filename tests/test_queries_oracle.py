@@ -81,7 +81,8 @@ def test_sorted_days_are_in_order(spark, odd):
     assert days == sorted(days) and len(days) == len(set(days))
 
 
-def test_first_by_key_is_the_smallest_date(spark, odd):
+def test_first_by_key_is_the_smallest_date_key(spark, odd):
     first = basics.first_by_key(spark, odd).collect()
-    smallest = min(r["rental_day"] for r in basics.distinct_dates(spark, odd).collect())
-    assert len(first) == 1 and first[0]["rental_date"] <= smallest
+    dim = star.dim_date_load(spark, odd).collect()
+    smallest = min(dim, key=lambda r: r["date_id"])
+    assert len(first) == 1 and tuple(first[0]) == tuple(smallest)
