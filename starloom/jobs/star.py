@@ -1,16 +1,19 @@
 """Jobs that load the rental star schema from the source tables.
 
 Every job reads its sources from a folder of Parquet tables, builds its
-output with the plans in ``starloom.plans``, writes it, records the run in a
-state table only after the write succeeded, and returns what it wrote, read
-back from storage. Outputs go to ``out_dir`` when given, else to a fresh
-folder under the cluster's shared work folder (``spark.checkpoint.dir``).
+output with the plans in ``starloom.plans``, writes it, logs the rows written
+(counted during the write), and returns what it wrote, read back from
+storage. Jobs whose runs others depend on (the all-rental fact and the whole
+star) also record the run in a state table, only after the write succeeded.
+Outputs go to ``out_dir`` when given, else to a fresh folder under the
+cluster's shared work folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
@@ -33,6 +36,8 @@ STAR_TABLES = ("fact_rental_paid", "fact_rental_all", "dim_customer", "dim_film"
 SOURCE_DATABASE = "rental_source"
 STATE = "_state"
 
+log = logging.getLogger("starloom.jobs")
+
 
 def _out(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
     ensure_adaptive(spark)
@@ -67,9 +72,8 @@ def fact_rental_paid_load(spark: SparkSession, source_dir: str, out_dir: str | N
     """
     root = _out(spark, out_dir, "fact_rental_paid")
     fact = paid_fact_from_sources(spark, source_dir)
-    run = new_run_id()
     rows = append_parquet(fact, f"{root}/fact_rental_paid", ["partition_date"])
-    commit_run(spark, f"{root}/{STATE}", "fact_rental_paid", run, rows)
+    log.info("fact_rental_paid: appended %d rows to %s", rows, root)
     return read_back(spark, f"{root}/fact_rental_paid", fact)
 
 
@@ -93,7 +97,7 @@ def count_rows(spark: SparkSession, source_dir: str, out_dir: str | None = None)
     root = _out(spark, out_dir, "count_rows")
     fact = all_fact_from_sources(spark, source_dir)
     rows = append_parquet(fact, f"{root}/fact_rental_all", ["partition_date"])
-    commit_run(spark, f"{root}/{STATE}", "fact_rental_all", new_run_id(), rows)
+    log.info("fact_rental_all: appended %d rows to %s", rows, root)
     return spark.createDataFrame([(rows,)], "row_count bigint")
 
 
@@ -109,7 +113,7 @@ def dim_customer_load(spark: SparkSession, source_dir: str, out_dir: str | None
     root = _out(spark, out_dir, "dim_customer")
     dim = dim_customer(_catalog_source(spark, source_dir, "renter"))
     rows = replace_parquet(dim, f"{root}/dim_customer")
-    commit_run(spark, f"{root}/{STATE}", "dim_customer", new_run_id(), rows)
+    log.info("dim_customer: wrote %d rows to %s", rows, root)
     return read_back(spark, f"{root}/dim_customer", dim)
 
 
@@ -118,7 +122,7 @@ def dim_film_load(spark: SparkSession, source_dir: str, out_dir: str | None = No
     root = _out(spark, out_dir, "dim_film")
     dim = dim_film(_catalog_source(spark, source_dir, "film"))
     rows = replace_parquet(dim, f"{root}/dim_film")
-    commit_run(spark, f"{root}/{STATE}", "dim_film", new_run_id(), rows)
+    log.info("dim_film: wrote %d rows to %s", rows, root)
     return read_back(spark, f"{root}/dim_film", dim)
 
 
@@ -127,7 +131,7 @@ def dim_store_load(spark: SparkSession, source_dir: str, out_dir: str | None = N
     root = _out(spark, out_dir, "dim_store")
     dim = dim_store(_catalog_source(spark, source_dir, "store"))
     rows = replace_parquet(dim, f"{root}/dim_store")
-    commit_run(spark, f"{root}/{STATE}", "dim_store", new_run_id(), rows)
+    log.info("dim_store: wrote %d rows to %s", rows, root)
     return read_back(spark, f"{root}/dim_store", dim)
 
 
@@ -147,7 +151,7 @@ def dim_date_load(spark: SparkSession, source_dir: str, out_dir: str | None = No
     fact_rental_paid_load(spark, source_dir, root)
     dim = dim_date_from_fact_folder(spark, f"{root}/fact_rental_paid")
     rows = replace_parquet(dim, f"{root}/dim_date", single_file=True)
-    commit_run(spark, f"{root}/{STATE}", "dim_date", new_run_id(), rows)
+    log.info("dim_date: wrote %d rows to %s", rows, root)
     return read_back(spark, f"{root}/dim_date", dim)
 
 
@@ -166,8 +170,7 @@ def fact_rental_paid_by_date_range(
     root = _out(spark, out_dir, "fact_rental_paid_by_date_range")
     fact = paid_fact_from_sources(spark, source_dir, rental=rental)
     rows = append_parquet(fact, f"{root}/fact_rental_paid", ["partition_date"])
-    commit_run(spark, f"{root}/{STATE}", "fact_rental_paid", new_run_id(), rows,
-               json.dumps({"start": str(start_date), "end": str(end_date)}))
+    log.info("fact_rental_paid %s..%s: appended %d rows to %s", start_date, end_date, rows, root)
     return read_back(spark, f"{root}/fact_rental_paid", fact)
 
 
