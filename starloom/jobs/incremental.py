@@ -78,9 +78,11 @@ def upsert_latest(
     batch: DataFrame,
     keys: Sequence[str],
     order_by: str | Column,
+    order_is_unique: bool = False,
 ) -> int:
     """Merge ``batch`` into the current table under ``root``, newest row per
     key winning, and return the rows of the new current table.
+    ``order_is_unique`` is passed to ``latest_per_key``.
 
     The merge is one grouped aggregate over the current snapshot and the
     batch (partial aggregation keeps one candidate per key per task); the
@@ -91,7 +93,7 @@ def upsert_latest(
     merged_input = batch
     if folder is not None:
         merged_input = spark.read.schema(batch.schema).parquet(folder).unionByName(batch)
-    merged = latest_per_key(merged_input, keys, order_by)
+    merged = latest_per_key(merged_input, keys, order_by, order_is_unique)
     run = new_run_id()
     target = f"{root}/snapshots/{run}"
     rows = replace_parquet(merged, target)

@@ -27,8 +27,9 @@ def _flag_known(df: DataFrame, lookup: DataFrame, key: str, flag: str, lookup_ke
 
 
 def rental_latest_version(rental: DataFrame) -> DataFrame:
-    """Current state of each rental: its row with the greatest ``last_update``."""
-    return latest_per_key(rental, ["rental_id"], "last_update")
+    """Current state of each rental: its row with the greatest ``last_update``
+    (a rental never has two different rows with the same ``last_update``)."""
+    return latest_per_key(rental, ["rental_id"], "last_update", order_is_unique=True)
 
 
 def unpaid_rentals(rental: DataFrame, payment: DataFrame) -> DataFrame:
@@ -83,12 +84,12 @@ def classify_payments(payment: DataFrame, rental: DataFrame) -> DataFrame:
     'unknown_rental' or null for a valid payment. Refunds and zero amounts
     are valid."""
     pays = payment.dropDuplicates(["payment_id"])
-    flagged = _flag_known(pays, rental, "rental_id", "_known")
-    reason = (
-        F.when(F.col("rental_id").isNull(), F.lit("missing_rental_id"))
-        .when(~F.col("_known"), F.lit("unknown_rental"))
-    )
-    return flagged.withColumn("reason", reason).drop("_known").select(*payment.columns, "reason")
+    # Rows without a rental_id never reach the join: null keys would all hash
+    # to one shuffle partition.
+    missing = pays.where(F.col("rental_id").isNull()).withColumn("reason", F.lit("missing_rental_id"))
+    linked = _flag_known(pays.where(F.col("rental_id").isNotNull()), rental, "rental_id", "_known")
+    checked = linked.withColumn("reason", F.when(~F.col("_known"), F.lit("unknown_rental"))).drop("_known")
+    return checked.select(*payment.columns, "reason").unionByName(missing.select(*payment.columns, "reason"))
 
 
 def classify_rentals(

@@ -117,7 +117,7 @@ def rental_current_state_stream(spark: SparkSession, source_dir: str, out_dir: s
     target = f"{root}/rental_current"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch.sparkSession, target, batch, ["rental_id"], "last_update")
+        upsert_latest(batch.sparkSession, target, batch, ["rental_id"], "last_update", order_is_unique=True)
 
     _run(stream_table(spark, source_dir, "rental").writeStream.foreachBatch(handle), f"{root}/_checkpoint")
     return current_table(spark, target)
