@@ -67,6 +67,14 @@ def is_us_federal_holiday(c: ColumnOrName) -> Column:
     return _is_fixed_date_holiday(d) | _is_weekday_rule_holiday(d) | observed
 
 
+def holidays_between(days: DataFrame, date_column: str = "date") -> DataFrame:
+    """The holidays among the days of a one-column table of dates, with
+    ``is_observed`` true when the day is only the observed stand-in."""
+    d = F.col(date_column)
+    actual = _is_fixed_date_holiday(d) | _is_weekday_rule_holiday(d)
+    return days.where(is_us_federal_holiday(d)).select(d.alias("date"), (~actual).alias("is_observed"))
+
+
 def holiday_calendar_us(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
     """Every US federal holiday and observed day from 1 January of
     ``first_year`` to 31 December of ``last_year``: columns ``date`` and
@@ -79,7 +87,4 @@ def holiday_calendar_us(spark: SparkSession, first_year: int, last_year: int) ->
 
     if first_year > last_year:
         raise ValueError(f"first_year {first_year} is after last_year {last_year}")
-    days = date_spine(spark, f"{first_year}-01-01", f"{last_year}-12-31", date_column="date")
-    d = F.col("date")
-    actual = _is_fixed_date_holiday(d) | _is_weekday_rule_holiday(d)
-    return days.where(is_us_federal_holiday(d)).select("date", (~actual).alias("is_observed"))
+    return holidays_between(date_spine(spark, f"{first_year}-01-01", f"{last_year}-12-31", date_column="date"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import dates as D
-from starloom.functions.holidays import is_us_federal_holiday
+from starloom.functions.holidays import holidays_between, is_us_federal_holiday
 from starloom.functions.names import full_name as full_name_expr
 from starloom.jobs.star import all_fact_from_sources, dim_date_load
 from starloom.operators.columns import project, rename_key, with_literal
@@ -58,6 +58,21 @@ def flag_holiday(spark: SparkSession, source_dir: str) -> DataFrame:
     return days.select("rental_day", is_us_federal_holiday("rental_day").alias("is_holiday"))
 
 
+def holiday_calendar_us(spark: SparkSession, source_dir: str) -> DataFrame:
+    """US federal holidays and observed days of every year that rentals were
+    booked in.
+
+    The years are found with one aggregate and expanded into days inside
+    Spark (a few hundred days per year), then filtered by the holiday rules.
+    """
+    d = D.calendar_date("rental_date")
+    years = _src(spark, source_dir, "rental").agg(F.min(F.year(d)).alias("lo"), F.max(F.year(d)).alias("hi"))
+    days = years.select(
+        F.explode(F.sequence(F.make_date("lo", F.lit(1), F.lit(1)), F.make_date("hi", F.lit(12), F.lit(31)))).alias("date")
+    )
+    return holidays_between(days)
+
+
 def first_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """The row of the date dimension with the smallest ``date_id``."""
     return calendar.first_by_key(dim_date_load(spark, source_dir), "date_id")
@@ -246,6 +261,19 @@ def _basic_sql() -> dict[str, str]:
         "distinct_dates": f"SELECT d AS rental_day FROM ({days})",
         "sort_dates": f"SELECT d AS rental_day FROM ({days}) ORDER BY d",
         "flag_holiday": f"SELECT d AS rental_day, ((({holiday})) AS is_holiday FROM ({days})",
+        "holiday_calendar_us": f"""WITH b AS (SELECT min(year(rental_date)) AS lo, max(year(rental_date)) AS hi FROM rental),
+s AS (SELECT CAST(unnest(generate_series(make_date(lo, 1, 1), make_date(hi, 12, 31), INTERVAL 1 DAY)) AS DATE) AS d
+      FROM b WHERE lo IS NOT NULL)
+SELECT d AS date,
+       NOT ((month(d) = 1 AND day(d) = 1) OR (month(d) = 6 AND day(d) = 19 AND year(d) >= 2021)
+            OR (month(d) = 7 AND day(d) = 4) OR (month(d) = 11 AND day(d) = 11) OR (month(d) = 12 AND day(d) = 25)
+            OR (isodow(d) = 1 AND month(d) = 1 AND day(d) BETWEEN 15 AND 21 AND year(d) >= 1986)
+            OR (isodow(d) = 1 AND month(d) = 2 AND day(d) BETWEEN 15 AND 21)
+            OR (isodow(d) = 1 AND month(d) = 5 AND day(d) >= 25)
+            OR (isodow(d) = 1 AND month(d) = 9 AND day(d) <= 7)
+            OR (isodow(d) = 1 AND month(d) = 10 AND day(d) BETWEEN 8 AND 14)
+            OR (isodow(d) = 4 AND month(d) = 11 AND day(d) BETWEEN 22 AND 28)) AS is_observed
+FROM s WHERE ((({holiday}))""",
         "first_by_key": f"""WITH f AS ({PAID_FACT_SQL})
 SELECT d AS rental_date, {CALENDAR_SQL_COLUMNS}
 FROM (SELECT DISTINCT CAST(rental_date AS DATE) AS d FROM f WHERE rental_date IS NOT NULL)

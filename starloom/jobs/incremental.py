@@ -226,6 +226,17 @@ def max_last_update(df: DataFrame):
     return df.agg(F.max("last_update").alias("hi")).first()["hi"]
 
 
+def max_last_updates(tables: dict[str, DataFrame]) -> dict[str, object]:
+    """The greatest ``last_update`` of several tables, in one Spark job."""
+    parts = [df.agg(F.max("last_update").alias("hi")).select(F.lit(name).alias("table"), "hi")
+             for name, df in tables.items()]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    found = {r["table"]: r["hi"] for r in stacked.collect()}
+    return {name: found.get(name) for name in tables}
+
+
 def newly_known_customers_rentals(rental: DataFrame, renter: DataFrame, mark: str | None, high) -> DataFrame:
     """``rental_id`` of rentals whose customer first appears in the customer
     rows newer than ``mark``: customer existence filters the all-rental
@@ -258,7 +269,8 @@ def refresh_all_fact(spark: SparkSession, tables: dict[str, DataFrame], root: st
     marks = read_marks(spark, state)
     r_mark, p_mark = marks.get("rental.last_update"), marks.get("payment.last_update")
     c_mark = marks.get("renter.last_update")
-    r_hi, p_hi, c_hi = max_last_update(rental), max_last_update(payment), max_last_update(tables["renter"])
+    highs = max_last_updates({"rental": rental, "payment": payment, "renter": tables["renter"]})
+    r_hi, p_hi, c_hi = highs["rental"], highs["payment"], highs["renter"]
     new_r = _rows_after(rental, "last_update", r_mark)
     new_p = _rows_after(payment, "last_update", p_mark)
     if r_hi is not None:
@@ -331,7 +343,8 @@ def refresh_star(spark: SparkSession, tables: dict[str, DataFrame], root: str) -
     state = f"{root}/{STATE}"
     rental, payment, renter = tables["rental"], tables["payment"], tables["renter"]
 
-    hi = {"r": max_last_update(rental), "p": max_last_update(payment), "c": max_last_update(renter)}
+    highs = max_last_updates({"rental": rental, "payment": payment, "renter": renter})
+    hi = {"r": highs["rental"], "p": highs["payment"], "c": highs["renter"]}
     stored = read_marks(spark, state)
     marks = {k: stored.get(f"{k}.last_update") for k in ("rental", "payment", "renter")}
 
