@@ -249,3 +249,25 @@ def star_schema_full_build(spark: SparkSession, source_dir: str, out_dir: str |
     """Rebuild the whole star and return the rows written per table."""
     root = _out(spark, out_dir, "star")
     return star_counts_frame(spark, build_star(spark, source_dir, root))
+
+
+def _star_counts_sql() -> str:
+    from starloom.plans.calendar import CALENDAR_SQL_COLUMNS
+    from starloom.plans.dimensions import DIM_CUSTOMER_SQL
+    from starloom.plans.facts import ALL_FACT_SQL, PAID_FACT_SQL
+
+    return f"""
+WITH paid AS ({PAID_FACT_SQL}), every AS ({ALL_FACT_SQL}), cust AS ({DIM_CUSTOMER_SQL}),
+days AS (SELECT d, {CALENDAR_SQL_COLUMNS}
+         FROM (SELECT DISTINCT CAST(rental_date AS DATE) AS d FROM paid WHERE rental_date IS NOT NULL))
+SELECT 'fact_rental_paid' AS table_name, count(*) AS row_count FROM paid
+UNION ALL SELECT 'fact_rental_all', count(*) FROM every
+UNION ALL SELECT 'dim_customer', count(*) FROM cust
+UNION ALL SELECT 'dim_film', count(*) FROM film
+UNION ALL SELECT 'dim_store', count(*) FROM store
+UNION ALL SELECT 'dim_date', count(*) FROM days
+"""
+
+
+# DuckDB statement of the rows each table of a full star build holds.
+STAR_COUNTS_SQL = _star_counts_sql()

@@ -20,6 +20,8 @@ CASES = {
     "dim_film_load": (star.dim_film_load, dimensions.DIM_FILM_SQL),
     "dim_store_load": (star.dim_store_load, dimensions.DIM_STORE_SQL),
     "dim_date_load": (star.dim_date_load, BASIC_SQL["dim_date_load"]),
+    "star_schema_full_build": (star.star_schema_full_build, star.STAR_COUNTS_SQL),
+    "star_schema_incremental_refresh": (incremental.star_schema_incremental_refresh, star.STAR_COUNTS_SQL),
     "count_rows": (star.count_rows, f"SELECT count(*) FROM ({facts.ALL_FACT_SQL})"),
     "fact_rental_paid_month_partitioned": (
         star.fact_rental_paid_month_partitioned,
