@@ -78,6 +78,23 @@ def first_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
     return calendar.first_by_key(dim_date_load(spark, source_dir), "date_id")
 
 
+def date_spine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every day from the first to the last booking day of the rental table,
+    with ``date_key`` (yyyyMMdd), ``date``, ``year``, ``month``, ``day`` and
+    ``weekday`` (Monday 0)."""
+    d = D.calendar_date("rental_date")
+    bounds = _src(spark, source_dir, "rental").agg(F.min(d).alias("lo"), F.max(d).alias("hi"))
+    days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("date"))
+    return days.select(
+        D.date_key("date").alias("date_key"),
+        "date",
+        F.year("date").alias("year"),
+        F.month("date").alias("month"),
+        F.dayofmonth("date").alias("day"),
+        D.weekday_number("date").alias("weekday"),
+    )
+
+
 def dim_date_dense(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every day from the first to the last rental day of the all-rental fact."""
     return calendar.dim_date_dense(all_fact_from_sources(spark, source_dir))
@@ -284,6 +301,11 @@ FROM (SELECT DISTINCT CAST(rental_date AS DATE) AS d FROM f WHERE rental_date IS
         "dim_date_dense": f"""WITH f AS ({ALL_FACT_SQL}),
 b AS (SELECT min(CAST(rental_date AS DATE)) AS lo, max(CAST(rental_date AS DATE)) AS hi FROM f)
 SELECT d AS date, {CALENDAR_SQL_COLUMNS}
+FROM (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM b WHERE lo IS NOT NULL)""",
+        "date_spine": """WITH b AS (SELECT min(CAST(rental_date AS DATE)) AS lo, max(CAST(rental_date AS DATE)) AS hi
+           FROM rental)
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS date, CAST(year(d) AS INTEGER) AS year,
+       CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day, CAST(isodow(d) - 1 AS INTEGER) AS weekday
 FROM (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM b WHERE lo IS NOT NULL)""",
         "to_date": f"{_ONE_PER_RENTAL} SELECT rental_id, CAST(rental_date AS DATE) AS rental_day FROM r",
         "date_key": f"{_ONE_PER_RENTAL} SELECT rental_id, CAST(strftime(rental_date, '%Y%m%d') AS INTEGER) AS date_id FROM r",

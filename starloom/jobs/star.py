@@ -65,6 +65,27 @@ def all_fact_from_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact_rental_all(t["rental"], t["payment"], t["inventory"], t["film"], t["renter"], t["staff"], t["store"])
 
 
+def dim_customer_from_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension built from the source folder, not written."""
+    return dim_customer(read_table(spark, source_dir, "renter"))
+
+
+def dim_film_from_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The film dimension built from the source folder, not written."""
+    return dim_film(read_table(spark, source_dir, "film"))
+
+
+def dim_store_from_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The store dimension built from the source folder, not written."""
+    return dim_store(read_table(spark, source_dir, "store"))
+
+
+def dim_date_from_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sparse date dimension of the paid fact, in one plan from the
+    sources (the fact is not written first)."""
+    return dim_date(paid_fact_from_sources(spark, source_dir))
+
+
 def fact_rental_paid_load(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the paid-rental fact and append it under ``partition_date=static``.
 

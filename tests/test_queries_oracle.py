@@ -14,6 +14,12 @@ from starloom.streaming import jobs as streams
 from tests.conftest import duckdb_rows
 
 CASES = {
+    "fact_rental_paid": (star.paid_fact_from_sources, facts.PAID_FACT_SQL),
+    "fact_rental_all": (star.all_fact_from_sources, facts.ALL_FACT_SQL),
+    "dim_customer": (star.dim_customer_from_sources, dimensions.DIM_CUSTOMER_SQL),
+    "dim_film": (star.dim_film_from_sources, dimensions.DIM_FILM_SQL),
+    "dim_store": (star.dim_store_from_sources, dimensions.DIM_STORE_SQL),
+    "dim_date": (star.dim_date_from_sources, BASIC_SQL["dim_date_load"]),
     "fact_rental_paid_load": (star.fact_rental_paid_load, facts.PAID_FACT_SQL),
     "fact_rental_all_load": (star.fact_rental_all_load, facts.ALL_FACT_SQL),
     "dim_customer_load": (star.dim_customer_load, dimensions.DIM_CUSTOMER_SQL),
