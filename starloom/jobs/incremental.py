@@ -101,6 +101,50 @@ def upsert_latest(
     return rows
 
 
+KEY_RANGE = "key_range"
+
+
+def upsert_latest_by_range(
+    spark: SparkSession,
+    root: str,
+    batch: DataFrame,
+    key: str,
+    order_by: str | Column,
+    order_is_unique: bool = False,
+    keys_per_range: int = 1_000_000,
+) -> None:
+    """Merge ``batch`` into a current-state table partitioned by ranges of a
+    numeric ``key``, rewriting only the ranges the batch touches.
+
+    Suited to keys that grow with arrival (rental ids follow booking order):
+    new rows and updates of recent rows fall in the last few ranges, so a
+    batch costs in proportion to its ranges, not to the table. The merged
+    ranges are first written to a staging folder, then copied over the
+    touched partitions with dynamic partition overwrite, so the table is
+    never read and overwritten by the same job; a replayed batch merges to
+    the same rows.
+    """
+    target = f"{root}/current"
+    ranged = batch.withColumn(KEY_RANGE, F.floor(F.col(key) / F.lit(keys_per_range)).cast("long"))
+    touched = ranged.select(KEY_RANGE).distinct()
+    merged_input = ranged
+    try:
+        existing = spark.read.schema(ranged.schema).parquet(target)
+        merged_input = existing.join(touched, KEY_RANGE, "left_semi").unionByName(ranged)
+    except AnalysisException:
+        pass
+    merged = latest_per_key(merged_input, [key], order_by, order_is_unique)
+    staging = f"{root}/staging/{new_run_id()}"
+    write_parquet(merged, staging, mode="overwrite", partition_by=[KEY_RANGE])
+    staged = spark.read.schema(ranged.schema).parquet(staging)
+    write_parquet(staged, target, mode="overwrite", partition_by=[KEY_RANGE], replace_partitions=True)
+
+
+def current_ranged_table(spark: SparkSession, root: str, columns: Sequence[str]) -> DataFrame:
+    """The current-state table kept by ``upsert_latest_by_range``."""
+    return spark.read.parquet(f"{root}/current").select(*columns)
+
+
 def merge_customer_batch(spark: SparkSession, root: str, customers: DataFrame) -> int:
     """Upsert a batch of customer-master rows into the customer dimension
     under ``root``; a row with an older ``last_update`` never replaces a newer

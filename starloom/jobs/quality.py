@@ -80,12 +80,13 @@ def rental_latest_version(spark: SparkSession, source_dir: str, out_dir: str | N
     """Merge the versioned rental export into a current-state table.
 
     The export is applied as one upsert batch into an empty current-state
-    table (see ``starloom.jobs.incremental.upsert_latest``); applying it
-    again changes nothing.
+    table partitioned by ``rental_id`` ranges (see
+    ``starloom.jobs.incremental.upsert_latest_by_range``); applying it again
+    changes nothing.
     """
-    from starloom.jobs.incremental import current_table, upsert_latest
+    from starloom.jobs.incremental import current_ranged_table, upsert_latest_by_range
 
     root = out_dir or new_work_folder(spark, "rental_current")
     rental = _src(spark, source_dir, "rental")
-    upsert_latest(spark, root, rental, ["rental_id"], "last_update", order_is_unique=True)
-    return current_table(spark, root)
+    upsert_latest_by_range(spark, root, rental, "rental_id", "last_update", order_is_unique=True)
+    return current_ranged_table(spark, root, rental.columns)

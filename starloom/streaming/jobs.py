@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from starloom.functions.dates import calendar_date, date_key, month_label
-from starloom.jobs.incremental import current_table, upsert_latest
+from starloom.jobs.incremental import current_ranged_table, upsert_latest_by_range
 from starloom.plans.calendar import DIM_DATE_COLUMNS, with_calendar
 from starloom.plans.facts import BOOKING_COLUMNS, PAID_FACT_COLUMNS, STATIC_PARTITION, copy_films, staff_stores
 from starloom.plans.reports import MONEY, money_sum
@@ -111,16 +111,18 @@ def daily_revenue_stream(spark: SparkSession, source_dir: str, out_dir: str | No
 def rental_current_state_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the rental export, read as a stream, into a current-state
     table keyed by ``rental_id``; a row replaces the stored one only when its
-    ``last_update`` is greater. Returns the current table."""
+    ``last_update`` is greater. Each micro-batch rewrites only the
+    ``rental_id`` ranges it touches. Returns the current table."""
     ensure_adaptive(spark)
     root = out_dir or new_work_folder(spark, "rental_current_stream")
     target = f"{root}/rental_current"
+    rentals = stream_table(spark, source_dir, "rental")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch.sparkSession, target, batch, ["rental_id"], "last_update", order_is_unique=True)
+        upsert_latest_by_range(batch.sparkSession, target, batch, "rental_id", "last_update", order_is_unique=True)
 
-    _run(stream_table(spark, source_dir, "rental").writeStream.foreachBatch(handle), f"{root}/_checkpoint")
-    return current_table(spark, target)
+    _run(rentals.writeStream.foreachBatch(handle), f"{root}/_checkpoint")
+    return current_ranged_table(spark, target, rentals.columns)
 
 
 # --- paid fact and date dimension from the rental stream ------------------------------------------

@@ -125,3 +125,27 @@ def test_full_build_twice_replaces(spark, sf0001):
     assert first == second
     dim = star.read_star_table(spark, root, "dim_customer")
     assert dim.count() == dim.select("customer_key").distinct().count()
+
+
+def test_range_upsert_rewrites_only_touched_ranges(spark, sf0001):
+    rental = spark.read.parquet(f"{sf0001}/rental.parquet")
+    root = _fresh()
+    older = rental.where("last_update < '2024-06-01'")
+    newer = rental.where("last_update >= '2024-06-01'")
+    for batch in (newer, older, newer):
+        incremental.upsert_latest_by_range(spark, root, batch, "rental_id", "last_update",
+                                           order_is_unique=True, keys_per_range=100)
+    got = incremental.current_ranged_table(spark, root, rental.columns)
+    from starloom.plans.quality import rental_latest_version
+
+    assert rows_of(got) == rows_of(rental_latest_version(rental))
+    # A batch of one rental leaves the files of every other range alone.
+    before = {f for f in spark.read.parquet(f"{root}/current").inputFiles() if "key_range=0/" not in f}
+    one = rental.where("rental_id = 1")
+    incremental.upsert_latest_by_range(spark, root, one, "rental_id", "last_update",
+                                       order_is_unique=True, keys_per_range=100)
+    after = {f for f in spark.read.parquet(f"{root}/current").inputFiles() if "key_range=0/" not in f}
+    assert before == after
+    assert rows_of(incremental.current_ranged_table(spark, root, rental.columns)) == rows_of(
+        rental_latest_version(rental)
+    )
