@@ -75,3 +75,19 @@ def fact_rental_wide(spark: SparkSession, source_dir: str) -> DataFrame:
         _src(spark, source_dir, "film"),
         _src(spark, source_dir, "store"),
     )
+
+
+def revenue_by_staff_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rentals, paid rentals and revenue per staff member and month."""
+    return reports.revenue_by_staff_month(
+        _src(spark, source_dir, "rental"),
+        _src(spark, source_dir, "payment"),
+        _src(spark, source_dir, "staff"),
+        _src(spark, source_dir, "store"),
+    )
+
+
+def lapsed_customers(spark: SparkSession, source_dir: str, as_of: str = "2026-01-01", days: int = 90) -> DataFrame:
+    """Customers whose last rental is more than ``days`` days before ``as_of``."""
+    return reports.lapsed_customers(all_fact_from_sources(spark, source_dir),
+                                    dim_customer(_src(spark, source_dir, "renter")), as_of, days)

@@ -214,6 +214,37 @@ def fact_rental_wide(
     )
 
 
+def revenue_by_staff_month(rental: DataFrame, payment: DataFrame, staff: DataFrame, store: DataFrame) -> DataFrame:
+    """Rentals, paid rentals and revenue per staff member and calendar month
+    of booking, over rentals whose staff member and store are known (as in
+    the facts). Payment copies count once; undated rentals are left out.
+
+    Busy staff members are combined per task before the shuffle (partial
+    aggregation), and the staff map is joined to rentals, not the reverse.
+    """
+    from starloom.plans.facts import attach_payments, bookings, staff_stores
+
+    d = calendar_date("rental_date")
+    booked = bookings(rental).where(F.col("rental_date").isNotNull()).join(staff_stores(staff, store), "staff_id")
+    paid = attach_payments(booked.select("rental_id", "rental_date", "staff_id"), payment, "left")
+    return paid.groupBy("staff_id", F.year(d).alias("year"), F.month(d).alias("month")).agg(*_rental_counts())
+
+
+def lapsed_customers(all_fact: DataFrame, dim_customer: DataFrame, as_of: str = "2026-01-01", days: int = 90) -> DataFrame:
+    """Customers of the dimension whose last rental in the all-rental fact
+    was booked more than ``days`` calendar days before ``as_of``, with that
+    rental's time and the days since. Customers who never rented are not
+    listed (they have no last rental)."""
+    last = all_fact.groupBy(F.col("customer_id").alias("customer_key")).agg(F.max("rental_date").alias("last_rental"))
+    since = F.datediff(F.lit(as_of).cast("date"), calendar_date("last_rental"))
+    return (
+        dim_customer.select("customer_key", "full_name")
+        .join(last, "customer_key")
+        .select("customer_key", "full_name", "last_rental", since.cast("int").alias("days_since"))
+        .where(F.col("days_since") > days)
+    )
+
+
 # DuckDB statements over the source tables that state each report's rows.
 def _over(fact_sql: str) -> str:
     return f"WITH f AS ({fact_sql})"
@@ -258,6 +289,23 @@ SELECT date_id, count(DISTINCT rental_id) AS rentals,
        count(DISTINCT rental_id) FILTER (WHERE amount IS NOT NULL) AS paid_rentals,
        CAST(COALESCE(sum(amount), 0) AS DECIMAL(18,2)) AS revenue
 FROM f WHERE date_id IS NOT NULL GROUP BY date_id""",
+        "revenue_by_staff_month": """WITH r AS (SELECT rental_id, rental_date, staff_id FROM rental
+           QUALIFY row_number() OVER (PARTITION BY rental_id
+                                      ORDER BY rental_date IS NOT NULL DESC, last_update DESC) = 1),
+p AS (SELECT DISTINCT payment_id, rental_id, amount FROM payment WHERE rental_id IS NOT NULL),
+k AS (SELECT r.* FROM r JOIN staff st ON st.staff_id = r.staff_id JOIN store s ON s.store_id = st.store_id
+      WHERE r.rental_date IS NOT NULL)
+SELECT k.staff_id, CAST(year(k.rental_date) AS INTEGER) AS year, CAST(month(k.rental_date) AS INTEGER) AS month,
+       count(DISTINCT k.rental_id) AS rentals,
+       count(DISTINCT k.rental_id) FILTER (WHERE p.amount IS NOT NULL) AS paid_rentals,
+       CAST(COALESCE(sum(p.amount), 0) AS DECIMAL(18,2)) AS revenue
+FROM k LEFT JOIN p ON p.rental_id = k.rental_id GROUP BY ALL""",
+        "lapsed_customers": f"""{every}, dc AS ({DIM_CUSTOMER_SQL}),
+l AS (SELECT customer_id, max(rental_date) AS last_rental FROM f GROUP BY 1)
+SELECT dc.customer_key, dc.full_name, l.last_rental,
+       CAST(date_diff('day', CAST(l.last_rental AS DATE), DATE '2026-01-01') AS INTEGER) AS days_since
+FROM dc JOIN l ON l.customer_id = dc.customer_key
+WHERE date_diff('day', CAST(l.last_rental AS DATE), DATE '2026-01-01') > 90""",
         "fact_rental_wide": f"""{every}, dc AS ({DIM_CUSTOMER_SQL}), cal AS ({calendar})
 SELECT f.rental_id, f.rental_date, f.date_id, f.customer_id, f.film_id, f.store_id, f.amount,
        f.payment_date, dc.full_name, fm.title, fm.category, fm.rating, s.city,
