@@ -135,3 +135,22 @@ def test_full_name_skips_missing_parts(spark):
 def test_null_date_gives_null_attributes(spark):
     row = spark.createDataFrame([(None,)], "d date").select(*calendar_attributes(F.col("d"))).first()
     assert all(v is None for v in row)
+
+
+def test_calendar_attributes_match_python_for_every_day(spark):
+    days = date_spine(spark, "1990-01-01", "2035-12-31", "d")
+    got = {r["d"]: r for r in days.select("d", *calendar_attributes("d")).collect()}
+    assert len(got) == (dt.date(2035, 12, 31) - dt.date(1990, 1, 1)).days + 1
+    for day, row in got.items():
+        iso = day.isocalendar()
+        expected = (
+            day.year * 10000 + day.month * 100 + day.day,
+            day.day,
+            day.month,
+            day.year,
+            day.strftime("%A"),
+            iso[1],
+            (day.month - 1) // 3 + 1,
+            day.weekday() >= 5,
+        )
+        assert tuple(row)[1:9] == expected, day
