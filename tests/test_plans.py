@@ -40,3 +40,17 @@ def test_fact_scans_prune_columns(spark, sf001):
     plan = _plan(star.paid_fact_from_sources(spark, sf001))
     rental_schema = [line for line in plan.splitlines() if "ReadSchema" in line and "rental_id" in line][0]
     assert "return_date" not in rental_schema
+
+
+def test_date_range_load_pushes_its_range_and_rejects_a_reversed_one(spark, sf001):
+    import pytest
+
+    from starloom.operators.filters import filter_calendar_days
+    from starloom.sources.parquet import read_table
+
+    rental = filter_calendar_days(read_table(spark, sf001, "rental"), "rental_date", "2024-01-01", "2024-03-31")
+    plan = _plan(star.paid_fact_from_sources(spark, sf001, rental=rental))
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line and "rental_date" in line]
+    assert pushed and "GreaterThanOrEqual(rental_date" in pushed[0] and "LessThan(rental_date" in pushed[0]
+    with pytest.raises(ValueError):
+        star.fact_rental_paid_by_date_range(spark, sf001, "2024-03-31", "2024-01-01")
