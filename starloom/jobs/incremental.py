@@ -111,7 +111,7 @@ def upsert_latest_by_range(
     key: str,
     order_by: str | Column,
     order_is_unique: bool = False,
-    keys_per_range: int = 1_000_000,
+    keys_per_range: int = 10_000_000,
 ) -> None:
     """Merge ``batch`` into a current-state table partitioned by ranges of a
     numeric ``key``, rewriting only the ranges the batch touches.

@@ -40,8 +40,10 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, schema: Struct
     path = table_path(source_dir, name)
     if schema is None:
         schema = spark.read.parquet(path).schema
-    files = spark.read.parquet(path).inputFiles()
-    single = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    # One row tells whether the path is itself a file: its file path is the
+    # table path. No file listing is shipped to Python.
+    first = spark.read.schema(schema).parquet(path).select(F.col("_metadata.file_path")).limit(1).collect()
+    single = bool(first) and first[0][0].rstrip("/").endswith(f"/{name}.parquet")
     reader = spark.readStream.schema(schema)
     if single:
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
