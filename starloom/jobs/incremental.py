@@ -135,7 +135,7 @@ def upsert_latest_by_range(
         pass
     merged = latest_per_key(merged_input, [key], order_by, order_is_unique)
     staging = f"{root}/staging/{new_run_id()}"
-    write_parquet(merged, staging, mode="overwrite", partition_by=[KEY_RANGE])
+    write_parquet(merged, staging, mode="overwrite", partition_by=[KEY_RANGE], rebalance=True)
     staged = spark.read.schema(ranged.schema).parquet(staging)
     write_parquet(staged, target, mode="overwrite", partition_by=[KEY_RANGE], replace_partitions=True)
 
@@ -262,7 +262,7 @@ def refresh_fact_months(
     )
     fact = build(in_months).withColumn(MONTH, month_label("rental_date"))
     return write_parquet(fact, target, mode="overwrite", partition_by=["partition_date", MONTH],
-                         replace_partitions=True)
+                         replace_partitions=True, rebalance=True)
 
 
 def max_last_update(df: DataFrame):

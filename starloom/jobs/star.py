@@ -204,7 +204,7 @@ def fact_rental_paid_month_partitioned(spark: SparkSession, source_dir: str, out
     root = _out(spark, out_dir, "fact_rental_paid_by_month")
     fact = paid_fact_from_sources(spark, source_dir, partition=month_label("rental_date"))
     write_parquet(fact, f"{root}/fact_rental_paid", mode="overwrite", partition_by=["partition_date"],
-                  replace_partitions=True)
+                  replace_partitions=True, rebalance=True)
     return read_back(spark, f"{root}/fact_rental_paid", fact)
 
 

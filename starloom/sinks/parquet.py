@@ -25,6 +25,7 @@ def write_parquet(
     compression: str = "snappy",
     replace_partitions: bool = False,
     single_file: bool = False,
+    rebalance: bool = False,
 ) -> int:
     """Write ``df`` as Parquet and return the number of rows written.
 
@@ -34,7 +35,17 @@ def write_parquet(
     the data holds and leaves the others, which makes a rerun of one batch or
     one month idempotent. ``single_file`` writes one file; use it only for
     tables whose size is bounded, such as a calendar.
+
+    ``rebalance`` groups rows by the partition columns before writing, so a
+    partition gets a few files of the advisory size instead of one file per
+    task; adaptive execution splits a hot partition (a busy month) across
+    several tasks and merges small ones. It costs one shuffle, worth paying
+    when the partition columns have many values.
     """
+    if rebalance and partition_by:
+        df = df.hint("rebalance", *partition_by)
+    # Counted above any exchange, so the count survives adaptive execution
+    # replacing an empty input with an empty relation.
     observation = Observation(f"rows_{uuid.uuid4().hex}")
     counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     if single_file:

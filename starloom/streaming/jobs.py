@@ -93,7 +93,7 @@ def daily_revenue_stream(spark: SparkSession, source_dir: str, out_dir: str | No
             calendar_date("payment_date").alias("pay_date"),
             month_label("payment_date").alias("pay_month"),
         )
-        write_parquet(pays, log, mode="append", partition_by=["pay_month"])
+        write_parquet(pays, log, mode="append", partition_by=["pay_month"], rebalance=True)
         touched = pays.select("pay_month").distinct()
         logged = session.read.parquet(log)
         month_rows = logged.join(F.broadcast(touched), "pay_month", "left_semi").dropDuplicates(["payment_id"])

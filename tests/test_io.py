@@ -73,3 +73,12 @@ def test_catalog_table_reads_by_name(spark, folder):
     register_parquet_table(spark, "test_source", "store", f"{folder}/store")
     back = read_catalog_table(spark, "test_source", "store")
     assert back.columns == ["store_id", "city", "address2"] and back.count() == 2
+
+
+def test_rebalanced_write_counts_rows_and_empty_input(spark, folder):
+    rows = spark.createDataFrame([(i, f"2024-{i % 3 + 1:02d}") for i in range(30)], "id int, month string")
+    assert write_parquet(rows, f"{folder}/r", mode="overwrite", partition_by=["month"], rebalance=True) == 30
+    empty = rows.where("id < 0")
+    assert write_parquet(empty, f"{folder}/r", mode="overwrite", partition_by=["month"],
+                         replace_partitions=True, rebalance=True) == 0
+    assert spark.read.parquet(f"{folder}/r").count() == 30
