@@ -59,22 +59,25 @@ def max_key(df: DataFrame, key: str) -> int | None:
 def load_incremental(
     spark: SparkSession,
     source_dir: str,
+    lo: int | None = None,
     state_dir: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Read the rental rows added since the last committed run.
 
     The mark is the largest ``rental_id`` consumed, kept in a small state
-    table. The new rows are written (the caller's load), and only then is the
-    mark advanced; a failed run therefore rereads the same rows, and a run
-    with no new rows writes nothing and keeps the mark. Returns the rows this
-    run read.
+    table; ``lo`` is the mark to start from when the state holds none (None
+    reads every row). The new rows are written (the caller's load), and only
+    then is the mark advanced; a failed run therefore rereads the same rows,
+    and a run with no new rows writes nothing and keeps the mark. Returns the
+    rows this run read.
     """
     ensure_adaptive(spark)
     root = out_dir or new_work_folder(spark, "load_incremental")
     state = state_dir or f"{root}/_state"
     mark = read_mark(spark, state, "rental")
-    lo = None if mark is None else int(mark)
+    if mark is not None:
+        lo = int(mark)
     rental = read_table(spark, source_dir, "rental")
     hi = max_key(rental, "rental_id")
     if hi is None or (lo is not None and hi <= lo):

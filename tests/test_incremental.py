@@ -53,6 +53,9 @@ def test_load_incremental_reads_only_new_rows(spark, sf0001):
     first = io.load_incremental(spark, sf0001, out_dir=root)
     assert first.count() == spark.read.parquet(f"{sf0001}/rental.parquet").count()
     assert io.load_incremental(spark, sf0001, out_dir=root).count() == 0
+    rental = spark.read.parquet(f"{sf0001}/rental.parquet")
+    from_mark = io.load_incremental(spark, sf0001, lo=500, out_dir=_fresh())
+    assert rows_of(from_mark) == rows_of(rental.where("rental_id > 500"))
 
 
 def test_all_fact_incremental_equals_full_build(spark, sf0001):
