@@ -82,3 +82,12 @@ def test_rebalanced_write_counts_rows_and_empty_input(spark, folder):
     assert write_parquet(empty, f"{folder}/r", mode="overwrite", partition_by=["month"],
                          replace_partitions=True, rebalance=True) == 0
     assert spark.read.parquet(f"{folder}/r").count() == 30
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf0001, folder, capsys):
+    from starloom.cli import jobs, main
+
+    names = jobs()
+    assert {"fact_rental_paid_load", "star_schema_full_build", "daily_revenue_stream", "revenue_by_category"} <= set(names)
+    assert main(["dim_store_load", sf0001, "--out", folder]) == 0
+    assert "dim_store_load\t40 rows" in capsys.readouterr().out
