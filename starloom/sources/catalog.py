@@ -9,14 +9,33 @@ def _quote(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
+def _location(spark: SparkSession, quoted_name: str) -> str | None:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted_name}").collect()
+    found = [r["data_type"] for r in rows if r["col_name"] == "Location"]
+    return found[0] if found else None
+
+
+def _bare(path: str) -> str:
+    return path.removeprefix("file:").strip("/")
+
+
+def _same_path(location: str | None, path: str) -> bool:
+    return location is not None and _bare(location) == _bare(path)
+
+
 def register_parquet_table(spark: SparkSession, database: str, table: str, path: str) -> str:
     """Register the Parquet data at ``path`` as ``database.table`` in the
     session catalog, as an external table: the data stays where it is and
-    dropping the table never deletes it. Returns the qualified name.
+    dropping the table never deletes it. A registration that already points
+    at ``path`` is kept; one pointing elsewhere is replaced. Returns the
+    qualified name.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
     name = f"{_quote(database)}.{_quote(table)}"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(f"{database}.{table}"):
+        if _same_path(_location(spark, name), path):
+            return f"{database}.{table}"
+        spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(f"{database}.{table}", path=path, source="parquet")
     return f"{database}.{table}"
 

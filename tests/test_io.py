@@ -91,3 +91,13 @@ def test_command_line_lists_and_runs_jobs(spark, sf0001, folder, capsys):
     assert {"fact_rental_paid_load", "star_schema_full_build", "daily_revenue_stream", "revenue_by_category"} <= set(names)
     assert main(["dim_store_load", sf0001, "--out", folder]) == 0
     assert "dim_store_load\t40 rows" in capsys.readouterr().out
+
+
+def test_catalog_registration_follows_a_new_path(spark, folder):
+    _stores(spark).write.parquet(f"{folder}/a")
+    _stores(spark).where("store_id = 1").write.parquet(f"{folder}/b")
+    register_parquet_table(spark, "test_moves", "store", f"{folder}/a")
+    register_parquet_table(spark, "test_moves", "store", f"{folder}/a")
+    assert read_catalog_table(spark, "test_moves", "store").count() == 2
+    register_parquet_table(spark, "test_moves", "store", f"{folder}/b")
+    assert read_catalog_table(spark, "test_moves", "store").count() == 1
