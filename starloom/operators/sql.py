@@ -2,34 +2,22 @@
 
 from __future__ import annotations
 
-import re
+import string
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-_TABLE_REF = re.compile(r"\b(?:FROM|JOIN)\s+([A-Za-z_][A-Za-z0-9_]*)", re.IGNORECASE)
-
-
-def referenced_tables(statement: str) -> list[str]:
-    """Names that follow FROM or JOIN in a flat SELECT statement."""
-    seen: list[str] = []
-    for name in _TABLE_REF.findall(statement):
-        if name.lower() not in seen:
-            seen.append(name.lower())
-    return seen
-
 
 def sql_over_tables(spark: SparkSession, statement: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Run ``statement`` with every table it names bound to a DataFrame.
+    """Run ``statement`` with its ``{name}`` placeholders bound to DataFrames.
 
-    The names are bound through Spark's parameterized ``spark.sql(...,
-    **kwargs)`` form, so nothing is registered in the session catalog and two
-    calls cannot see each other's tables. A name in the statement that the
-    map does not bind is an error before anything runs.
+    Binding goes through Spark's parameterized ``spark.sql(statement,
+    **tables)``, so nothing is left registered in the session catalog and
+    two calls cannot see each other's tables. A placeholder that the map does
+    not bind is an error before anything runs.
     """
-    bound = {k.lower(): v for k, v in tables.items()}
-    missing = [t for t in referenced_tables(statement) if t not in bound]
+    names = {field for _, field, _, _ in string.Formatter().parse(statement) if field}
+    missing = sorted(names - set(tables))
     if missing:
-        raise ValueError(f"statement names unbound table(s) {missing}; bound: {sorted(bound)}")
-    templated = _TABLE_REF.sub(lambda m: m.group(0).replace(m.group(1), "{" + m.group(1).lower() + "}"), statement)
-    return spark.sql(templated, **bound)
+        raise ValueError(f"statement names unbound table(s) {missing}; bound: {sorted(tables)}")
+    return spark.sql(statement, **tables)

@@ -195,8 +195,9 @@ def rental_enrich(rental: DataFrame, partition: str | Column = STATIC_PARTITION)
     )
 
 
-# The all-rental fact as one SQL statement over named tables, for callers that
-# keep their transformations in SQL. ``customer`` is the customer master.
+# The all-rental fact as one SQL statement over named tables (``{name}``
+# placeholders), for callers that keep their transformations in SQL.
+# ``customer`` is the customer master.
 ALL_RENTALS_STATEMENT = """
 SELECT
     r.rental_id,
@@ -207,13 +208,13 @@ SELECT
     sf.store_id,
     pay.amount,
     pay.payment_date
-FROM rental r
-JOIN inventory inv ON inv.inventory_id = r.inventory_id
-JOIN film fm ON fm.film_id = inv.film_id
-JOIN customer cu ON cu.customer_id = r.customer_id
-JOIN staff sf ON sf.staff_id = r.staff_id
-JOIN store so ON so.store_id = sf.store_id
-LEFT JOIN payment pay ON pay.rental_id = r.rental_id
+FROM {rental} r
+JOIN {inventory} inv ON inv.inventory_id = r.inventory_id
+JOIN {film} fm ON fm.film_id = inv.film_id
+JOIN {customer} cu ON cu.customer_id = r.customer_id
+JOIN {staff} sf ON sf.staff_id = r.staff_id
+JOIN {store} so ON so.store_id = sf.store_id
+LEFT JOIN {payment} pay ON pay.rental_id = r.rental_id
 """
 
 # DuckDB statements over the raw source tables that state each fact's rows.

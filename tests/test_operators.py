@@ -57,12 +57,12 @@ def test_union_by_name_fills_missing_columns(spark):
 
 def test_sql_over_tables_requires_every_name_bound(spark):
     t = spark.createDataFrame([(1,)], "id int")
-    assert sql_over_tables(spark, "SELECT count(*) AS n FROM items", {"items": t}).first()["n"] == 1
+    assert sql_over_tables(spark, "SELECT count(*) AS n FROM {items}", {"items": t}).first()["n"] == 1
     with pytest.raises(ValueError, match="other"):
-        sql_over_tables(spark, "SELECT * FROM items JOIN other ON items.id = other.id", {"items": t})
+        sql_over_tables(spark, "SELECT * FROM {items} i JOIN {other} o ON i.id = o.id", {"items": t})
 
 
 def test_sql_over_tables_does_not_register_views(spark):
     t = spark.createDataFrame([(1,)], "id int")
-    sql_over_tables(spark, "SELECT * FROM only_here", {"only_here": t}).collect()
+    sql_over_tables(spark, "SELECT * FROM {only_here}", {"only_here": t}).collect()
     assert "only_here" not in [x.name for x in spark.catalog.listTables()]
