@@ -11,6 +11,7 @@ hot keys (such as a walk-in customer account) across several tasks.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.operators.columns import require_columns
 
@@ -39,6 +40,39 @@ def join_existing(df: DataFrame, lookup: DataFrame, key: str, lookup_key: str |
     return df.join(keys_present(lookup, key, lookup_key), on=key, how="left_semi")
 
 
+def drop_unknown_keys(
+    df: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    candidates: DataFrame | None = None,
+    max_unknown_keys: int = 1_000_000,
+) -> DataFrame:
+    """Keep the rows of ``df`` whose ``key`` occurs in ``lookup``, without
+    shuffling ``df`` by ``key`` when few keys are unknown.
+
+    The unknown keys are the distinct keys of ``candidates`` (a table holding
+    every key ``df`` can have, such as the source ``df`` was built from;
+    ``df`` itself by default) that ``lookup`` lacks: two key-sized aggregates
+    and an anti join, run as one small job that fetches at most
+    ``max_unknown_keys + 1`` of them. Within that bound (so the size is
+    proven) they are removed with a broadcast anti join, or with no join at
+    all when none exist, so ``df`` keeps its partitioning and a hot key (one
+    customer with a third of the rows) never meets a shuffle. Beyond it this
+    falls back to ``join_existing``. Null keys never match.
+    """
+    require_columns(df, [key])
+    source = candidates if candidates is not None else df
+    unknown = keys_present(source, key).join(keys_present(lookup, key), key, "left_anti")
+    found = unknown.limit(max_unknown_keys + 1).collect()
+    if len(found) > max_unknown_keys:
+        return join_existing(df, lookup, key)
+    known = df.where(df[key].isNotNull())
+    if not found:
+        return known
+    unknown_keys = df.sparkSession.createDataFrame(found, unknown.schema)
+    return known.join(F.broadcast(unknown_keys), key, "left_anti")
+
+
 def join_lookup(
     df: DataFrame,
     lookup: DataFrame,

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key
 from starloom.operators.columns import require_columns
-from starloom.operators.joins import join_existing
+from starloom.operators.joins import drop_unknown_keys, join_existing
 
 # Rental columns that every exported version of a rental shares.
 BOOKING_COLUMNS = ["rental_id", "rental_date", "inventory_id", "customer_id", "staff_id"]
@@ -165,12 +165,15 @@ def fact_rental_all(
 
     ``customer`` is the customer master (one or more rows per
     ``customer_id``); like ``film`` and ``store`` it only filters, so
-    repeated customer rows never multiply fact rows.
+    repeated customer rows never multiply fact rows. The customer check
+    removes the few unknown customer ids with a broadcast anti join after
+    counting them (``drop_unknown_keys``), so the fact is not shuffled by
+    customer, whose walk-in account holds a large share of all rentals.
     """
     require_columns(customer, ["customer_id"], "customer")
     with_payments = attach_payments(bookings(rental), payment, "left")
     located = with_payments.join(copy_films(inventory, film), "inventory_id")
-    known_customer = join_existing(located, customer, "customer_id")
+    known_customer = drop_unknown_keys(located, customer, "customer_id", candidates=rental)
     staffed = known_customer.join(staff_stores(staff, store), "staff_id")
     out = staffed.select(
         "rental_id",

@@ -66,3 +66,19 @@ def test_sql_over_tables_does_not_register_views(spark):
     t = spark.createDataFrame([(1,)], "id int")
     sql_over_tables(spark, "SELECT * FROM {only_here}", {"only_here": t}).collect()
     assert "only_here" not in [x.name for x in spark.catalog.listTables()]
+
+
+def test_drop_unknown_keys_matches_a_semi_join(spark):
+    from starloom.operators import drop_unknown_keys, join_existing
+
+    # Made-up rows: customer 1 is hot, 5 and null are unknown.
+    rows = [(1, i) for i in range(50)] + [(2, 1), (5, 2), (None, 3), (3, 4)]
+    df = spark.createDataFrame(rows, "customer_id bigint, v int")
+    lookup = spark.createDataFrame([(1,), (1,), (2,), (3,), (4,)], "customer_id bigint")
+    expected = sorted(join_existing(df, lookup, "customer_id").collect())
+    assert sorted(drop_unknown_keys(df, lookup, "customer_id").collect()) == expected
+    # Beyond the bound it falls back to the semi join, with the same rows.
+    assert sorted(drop_unknown_keys(df, lookup, "customer_id", max_unknown_keys=0).collect()) == expected
+    # No unknown keys: no join at all.
+    clean = df.where("customer_id IN (1, 2, 3)")
+    assert sorted(drop_unknown_keys(clean, lookup, "customer_id").collect()) == sorted(clean.collect())
