@@ -73,6 +73,36 @@ def drop_unknown_keys(
     return known.join(F.broadcast(unknown_keys), key, "left_anti")
 
 
+def flag_known_keys(
+    df: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    flag: str,
+    candidates: DataFrame | None = None,
+    max_unknown_keys: int = 1_000_000,
+) -> DataFrame:
+    """Add a boolean ``flag``: whether the row's ``key`` occurs in ``lookup``
+    (false for a null key).
+
+    Like ``drop_unknown_keys``, the unknown keys are fetched under a size
+    bound and matched with a broadcast join, so ``df`` is not shuffled by
+    ``key``; beyond the bound a left join against ``lookup``'s distinct keys
+    sets the flag instead.
+    """
+    require_columns(df, [key])
+    source = candidates if candidates is not None else df
+    unknown = keys_present(source, key).join(keys_present(lookup, key), key, "left_anti")
+    found = unknown.limit(max_unknown_keys + 1).collect()
+    if len(found) > max_unknown_keys:
+        known = keys_present(lookup, key).withColumn(flag, F.lit(True))
+        return df.join(known, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    if not found:
+        return df.withColumn(flag, df[key].isNotNull())
+    marks = df.sparkSession.createDataFrame(found, unknown.schema).withColumn("_unknown", F.lit(True))
+    flagged = df.join(F.broadcast(marks), key, "left")
+    return flagged.withColumn(flag, F.col(key).isNotNull() & F.col("_unknown").isNull()).drop("_unknown")
+
+
 def join_lookup(
     df: DataFrame,
     lookup: DataFrame,

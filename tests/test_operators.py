@@ -82,3 +82,17 @@ def test_drop_unknown_keys_matches_a_semi_join(spark):
     # No unknown keys: no join at all.
     clean = df.where("customer_id IN (1, 2, 3)")
     assert sorted(drop_unknown_keys(clean, lookup, "customer_id").collect()) == sorted(clean.collect())
+
+
+def test_flag_known_keys_on_both_paths(spark):
+    from starloom.operators import flag_known_keys
+
+    # Made-up rows: key 1 is hot, 5 and null are unknown.
+    rows = [(1, i) for i in range(20)] + [(2, 1), (5, 2), (None, 3)]
+    df = spark.createDataFrame(rows, "k bigint, v int")
+    lookup = spark.createDataFrame([(1,), (2,), (2,), (9,)], "k bigint")
+    expected = sorted(((k, v, k in (1, 2)) for k, v in rows), key=repr)
+    for bound in (1_000_000, 0):
+        flagged = flag_known_keys(df, lookup, "k", "known", max_unknown_keys=bound).select("k", "v", "known")
+        got = sorted((tuple(r) for r in flagged.collect()), key=repr)
+        assert got == expected
