@@ -3,8 +3,9 @@
 Words are embedded through a hashed table, as the sum of the word's own entry
 and those of its beginnings, so that inflected and compound forms of a word
 share what was learnt about it. Filters of several widths slide over the
-words, the strongest response of each filter in a document is kept, and a
-logistic layer turns these into a score. The decision threshold is calibrated
+words, the strongest two responses of each filter in a document are kept (a
+second one tells a habit from a chance), and a logistic layer turns these into
+a score. The decision threshold is calibrated
 for each language, which is recognised from the text itself, and scores are
 shifted so that the threshold is always 0.5.
 
@@ -25,13 +26,15 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from starloom.llm.arrays import hash_words
 from starloom.llm.texts import map_texts
 
-TRAINING_ROWS = 12_000
+TRAINING_ROWS = 8_000
 TABLE_BITS = 18
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 8
+STRONGEST = 2  # responses kept of each filter
 BEGINNINGS = (7, 8)  # bytes
 EPOCHS = 6
+BATCH = 64
 
 # Frequent function words, by which a text's language is recognised.
 FUNCTION_WORDS = {
@@ -60,7 +63,8 @@ class Vocabulary:
         self.language = np.array([_LANGUAGE_OF.get(w, -1) for w in known], np.int64)
         beginnings = [hash_words([w[:n] for w in known], len(known)) for n in BEGINNINGS]
         self.entries = np.stack([distinct, *beginnings], axis=1) >> np.uint64(64 - TABLE_BITS)
-        self.entries = self.entries.astype(np.int64)
+        self.entries = self.entries.astype(np.int32)
+        self.at = self.at.astype(np.int32)
 
     def languages(self) -> np.ndarray:
         """For each text the language most of its function words belong to."""
@@ -88,12 +92,13 @@ class Model:
     shifts: np.ndarray = field(default_factory=lambda: np.zeros(len(FUNCTION_WORDS) + 1))
 
     def pooled(self, v: Vocabulary, locate: bool = False) -> tuple[np.ndarray, dict[int, np.ndarray]]:
-        """The strongest response of each filter in each text, at least 0,
-        and, to learn from, where it is (-1: nowhere)."""
+        """The strongest responses of each filter in each text, at least 0,
+        and, to learn from, where they are (-1: nowhere)."""
         embedded = self.table[v.entries].sum(axis=1)
         ends = np.cumsum(v.sizes)
-        best = {w: np.zeros((len(v.sizes), FILTERS), np.float32) for w in WIDTHS}
-        places = {w: np.full((len(v.sizes), FILTERS), -1) for w in WIDTHS if locate}
+        shape = (STRONGEST, len(v.sizes), FILTERS)
+        best = {w: np.zeros(shape, np.float32) for w in WIDTHS}
+        places = {w: np.full(shape, -1) for w in WIDTHS}
         for width, filters in self.filters.items():
             parts = [np.ascontiguousarray((embedded @ f).T) for f in filters]
             long = np.flatnonzero(v.sizes >= width)
@@ -106,13 +111,15 @@ class Model:
                 for j in range(1, width):
                     response[:-j] += parts[j][unit].take(v.at[j:])
                 response[across[across >= 0]] = 0  # such a window would run into the next text
-                top = np.maximum.reduceat(response, starts)
-                best[width][long, unit] = np.maximum(top, 0)
-                if locate:
-                    at = np.flatnonzero(response == np.repeat(best[width][:, unit], v.sizes))
-                    text, first = np.unique(np.searchsorted(ends, at, side="right"), return_index=True)
-                    places[width][text, unit] = np.where(best[width][text, unit] > 0, at[first], -1)
-        return np.concatenate(list(best.values()), axis=1), places
+                for k in range(STRONGEST):
+                    top = best[width][k, :, unit]
+                    top[long] = np.maximum(np.maximum.reduceat(response, starts), 0)
+                    if locate or k + 1 < STRONGEST:
+                        at = np.flatnonzero(response == np.repeat(np.where(top > 0, top, np.inf).astype(np.float32), v.sizes))
+                        text, first = np.unique(np.searchsorted(ends, at, side="right"), return_index=True)
+                        places[width][k, text, unit] = at[first]
+                        response[at[first]] = 0
+        return np.concatenate([b for w in WIDTHS for b in best[w]], axis=1), places
 
     def logits(self, v: Vocabulary) -> np.ndarray:
         return self.pooled(v)[0] @ self.weights + self.bias
@@ -126,18 +133,19 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _first_table(v: Vocabulary, labels: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+def _first_table(batches: list[tuple[Vocabulary, np.ndarray]], rng: np.random.Generator) -> np.ndarray:
     """Embeddings to start from: how far an entry's share of toxic texts lies
     from the mean, in standard errors, and small random numbers."""
-    row = np.repeat(np.arange(len(v.sizes)), v.sizes)
     table = rng.normal(0, 0.05, (1 << TABLE_BITS, DIMENSIONS)).astype(np.float32)
     seen, toxic = np.zeros(1 << TABLE_BITS), np.zeros(1 << TABLE_BITS)
-    for column in range(v.entries.shape[1]):
-        pairs = np.unique(row * (1 << TABLE_BITS) + v.entries[v.at, column])
-        text, entry = pairs >> TABLE_BITS, pairs & ((1 << TABLE_BITS) - 1)
-        np.add.at(seen, entry, 1)
-        np.add.at(toxic, entry, labels[text])
-    mean = labels.mean()
+    for v, labels in batches:
+        row = np.repeat(np.arange(len(v.sizes)), v.sizes)
+        for column in range(v.entries.shape[1]):
+            pairs = np.unique(row * (1 << TABLE_BITS) + v.entries[v.at, column])
+            text, entry = pairs >> TABLE_BITS, pairs & ((1 << TABLE_BITS) - 1)
+            seen += np.bincount(entry, minlength=len(seen))
+            toxic += np.bincount(entry, labels[text], minlength=len(seen))
+    mean = np.concatenate([y for _, y in batches]).mean()
     table[:, 0] = (toxic - mean * seen) / (np.sqrt(seen * mean * (1 - mean)) + 3) / 5
     return table * (seen > 0)[:, None]
 
@@ -153,16 +161,15 @@ def train(texts: Sequence[bytes | None], labels: Sequence[int], seed: int = 7) -
     filters = {w: rng.normal(0, 0.1, (w, DIMENSIONS, FILTERS)).astype(np.float32) for w in WIDTHS}
     for f in filters.values():
         f[:, 0, :] += 1 / len(f)
-    model = Model(np.zeros((1 << TABLE_BITS, DIMENSIONS), np.float32), filters, np.full(len(WIDTHS) * FILTERS, 1 / (len(WIDTHS) * FILTERS), np.float32))
+    model = Model(np.zeros((1 << TABLE_BITS, DIMENSIONS), np.float32), filters, np.full(len(WIDTHS) * STRONGEST * FILTERS, 1 / (len(WIDTHS) * FILTERS), np.float32))
     if len(y) == 0 or y.min() == y.max():
         model.bias = 4.0 if len(y) and y.max() > 0 else -4.0
         return model
     order = rng.permutation(len(y))
     held, fitted = (order[: len(y) // 5], order[len(y) // 5 :]) if 0 < y[order[len(y) // 5 :]].sum() else (order, order)
-    model.table = _first_table(Vocabulary([texts[i] for i in fitted]), y[fitted], rng)
+    batches, kept = ([(Vocabulary([texts[i] for i in part[k : k + BATCH]]), y[part[k : k + BATCH]]) for k in range(0, len(part), BATCH)] for part in (fitted, held))
+    model.table = _first_table(batches, rng)
     model.bias = -2.0
-    batches = [fitted[i : i + 64] for i in range(0, len(fitted), 64)]
-    vocabularies = [Vocabulary([texts[i] for i in b]) for b in batches]
     squares: dict[str, np.ndarray] = {}
 
     def step(name: str, value: np.ndarray, slope: np.ndarray, rate: float) -> np.ndarray:
@@ -172,16 +179,16 @@ def train(texts: Sequence[bytes | None], labels: Sequence[int], seed: int = 7) -
 
     table_squares = np.full((1 << TABLE_BITS, 1), 1e-3, np.float32)
     share = y[fitted].mean()
-    for epoch in range(EPOCHS):
+    for _ in range(EPOCHS):
         for b in rng.permutation(len(batches)).tolist():
-            v, target = vocabularies[b], y[batches[b]]
+            v, target = batches[b]
             pooled, places = model.pooled(v, locate=True)
             weight = np.where(target > 0, 0.5 / share, 0.5 / (1 - share))
             error = ((_logistic(pooled @ model.weights + model.bias) - target) * weight / len(target)).astype(np.float32)
             back = error[:, None] * model.weights
             model.weights = step("weights", model.weights, pooled.T @ error + 1e-4 * model.weights, 0.05)
             model.bias = float(step("bias", np.float32(model.bias), np.float32(error.sum()), 0.05))
-            for k, (width, place) in enumerate(places.items()):
+            for k, (width, place) in enumerate((w, p) for w in WIDTHS for p in places[w]):
                 row, unit = np.nonzero(place >= 0)
                 if not len(row):
                     continue
@@ -196,9 +203,8 @@ def train(texts: Sequence[bytes | None], labels: Sequence[int], seed: int = 7) -
                     np.add.at(total, which, into)
                     table_squares[touched] += (total**2).mean(axis=1, keepdims=True)
                     model.table[touched] -= 0.02 * total / np.sqrt(table_squares[touched])
-                model.filters[width] = step(f"filters{width}", model.filters[width], changes, 0.02)
-    v = Vocabulary([texts[i] for i in held])
-    model.shifts = _thresholds(model.logits(v), y[held], v.languages())
+                model.filters[width] = step(f"filters{k}", model.filters[width], changes, 0.02)
+    model.shifts = _thresholds(*map(np.concatenate, zip(*((model.logits(v), labels, v.languages()) for v, labels in kept), strict=True)))
     return model
 
 
