@@ -11,14 +11,13 @@ from starloom.operators.columns import (
 )
 from starloom.operators.dedup import latest_per_key, one_row_per_key
 from starloom.operators.filters import filter_between, filter_calendar_days, filter_equals
-from starloom.operators.joins import drop_unknown_keys, flag_known_keys, join_existing, join_lookup, keys_present
+from starloom.operators.joins import flag_known_keys, join_existing, join_lookup, keys_present
 from starloom.operators.sql import sql_over_tables
 from starloom.operators.union import union_by_name
 
 __all__ = [
     "MissingColumnsError",
     "derive",
-    "drop_unknown_keys",
     "filter_between",
     "filter_calendar_days",
     "filter_equals",

@@ -34,72 +34,29 @@ def keys_present(lookup: DataFrame, key: str, lookup_key: str | None = None) ->
 def join_existing(df: DataFrame, lookup: DataFrame, key: str, lookup_key: str | None = None) -> DataFrame:
     """Keep the rows of ``df`` whose ``key`` occurs in ``lookup``.
 
-    A left semi join: no lookup column is taken and no row is multiplied.
+    A left semi join: no lookup column is taken and no row is multiplied, even
+    where the lookup repeats a key. Both sides come straight from a shuffle,
+    so Spark can split the partition of a hot key among several tasks.
     """
+    source = lookup_key or key
     require_columns(df, [key])
-    return df.join(keys_present(lookup, key, lookup_key), on=key, how="left_semi")
+    require_columns(lookup, [source])
+    keys = lookup.select(lookup[source].alias(key)).where(F.col(key).isNotNull())
+    return df.join(keys, on=key, how="left_semi")
 
 
-def drop_unknown_keys(
-    df: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    candidates: DataFrame | None = None,
-    max_unknown_keys: int = 1_000_000,
-) -> DataFrame:
-    """Keep the rows of ``df`` whose ``key`` occurs in ``lookup``, without
-    shuffling ``df`` by ``key`` when few keys are unknown.
-
-    The unknown keys are the distinct keys of ``candidates`` (a table holding
-    every key ``df`` can have, such as the source ``df`` was built from;
-    ``df`` itself by default) that ``lookup`` lacks: two key-sized aggregates
-    and an anti join, run as one small job that fetches at most
-    ``max_unknown_keys + 1`` of them. Within that bound (so the size is
-    proven) they are removed with a broadcast anti join, or with no join at
-    all when none exist, so ``df`` keeps its partitioning and a hot key (one
-    customer with a third of the rows) never meets a shuffle. Beyond it this
-    falls back to ``join_existing``. Null keys never match.
-    """
-    require_columns(df, [key])
-    source = candidates if candidates is not None else df
-    unknown = keys_present(source, key).join(keys_present(lookup, key), key, "left_anti")
-    found = unknown.limit(max_unknown_keys + 1).collect()
-    if len(found) > max_unknown_keys:
-        return join_existing(df, lookup, key)
-    known = df.where(df[key].isNotNull())
-    if not found:
-        return known
-    unknown_keys = df.sparkSession.createDataFrame(found, unknown.schema)
-    return known.join(F.broadcast(unknown_keys), key, "left_anti")
-
-
-def flag_known_keys(
-    df: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    flag: str,
-    candidates: DataFrame | None = None,
-    max_unknown_keys: int = 1_000_000,
-) -> DataFrame:
+def flag_known_keys(df: DataFrame, lookup: DataFrame, key: str, flag: str, candidates: DataFrame | None = None) -> DataFrame:
     """Add a boolean ``flag``: whether the row's ``key`` occurs in ``lookup``
     (false for a null key).
 
-    Like ``drop_unknown_keys``, the unknown keys are fetched under a size
-    bound and matched with a broadcast join, so ``df`` is not shuffled by
-    ``key``; beyond the bound a left join against ``lookup``'s distinct keys
-    sets the flag instead.
+    Only the unknown keys are joined: those of ``candidates`` (a table that
+    holds every key ``df`` can have; ``df`` itself by default) that ``lookup``
+    lacks. They are usually few, in which case adaptive execution broadcasts
+    them once it has measured them, and a hot key stays where it is.
     """
     require_columns(df, [key])
-    source = candidates if candidates is not None else df
-    unknown = keys_present(source, key).join(keys_present(lookup, key), key, "left_anti")
-    found = unknown.limit(max_unknown_keys + 1).collect()
-    if len(found) > max_unknown_keys:
-        known = keys_present(lookup, key).withColumn(flag, F.lit(True))
-        return df.join(known, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-    if not found:
-        return df.withColumn(flag, df[key].isNotNull())
-    marks = df.sparkSession.createDataFrame(found, unknown.schema).withColumn("_unknown", F.lit(True))
-    flagged = df.join(F.broadcast(marks), key, "left")
+    unknown = keys_present(candidates if candidates is not None else df, key).join(keys_present(lookup, key), key, "left_anti")
+    flagged = df.join(unknown.withColumn("_unknown", F.lit(True)), key, "left")
     return flagged.withColumn(flag, F.col(key).isNotNull() & F.col("_unknown").isNull()).drop("_unknown")
 
 

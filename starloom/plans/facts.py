@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key
 from starloom.operators.columns import require_columns
-from starloom.operators.joins import drop_unknown_keys, join_existing
+from starloom.operators.joins import join_existing
 
 # Rental columns that every exported version of a rental shares.
 BOOKING_COLUMNS = ["rental_id", "rental_date", "inventory_id", "customer_id", "staff_id"]
@@ -165,15 +165,14 @@ def fact_rental_all(
 
     ``customer`` is the customer master (one or more rows per
     ``customer_id``); like ``film`` and ``store`` it only filters, so
-    repeated customer rows never multiply fact rows. The customer check
-    removes the few unknown customer ids with a broadcast anti join after
-    counting them (``drop_unknown_keys``), so the fact is not shuffled by
-    customer, whose walk-in account holds a large share of all rentals.
+    repeated customer rows never multiply fact rows. The walk-in account
+    holds a large share of all rentals; where the customer table is too large
+    to broadcast, Spark splits that account's partition.
     """
     require_columns(customer, ["customer_id"], "customer")
     with_payments = attach_payments(bookings(rental), payment, "left")
     located = with_payments.join(copy_films(inventory, film), "inventory_id")
-    known_customer = drop_unknown_keys(located, customer, "customer_id", candidates=rental)
+    known_customer = join_existing(located, customer, "customer_id")
     staffed = known_customer.join(staff_stores(staff, store), "staff_id")
     out = staffed.select(
         "rental_id",
@@ -200,24 +199,22 @@ def rental_enrich(rental: DataFrame, partition: str | Column = STATIC_PARTITION)
 
 # The all-rental fact as one SQL statement over named tables (``{name}``
 # placeholders), for callers that keep their transformations in SQL.
-# ``customer`` is the customer master.
+# Payments meet the rentals first, on the key that both are grouped by; the
+# small lookups come after. ``customer`` may repeat a customer.
 ALL_RENTALS_STATEMENT = """
-SELECT
-    r.rental_id,
-    r.rental_date,
-    CAST(date_format(r.rental_date, 'yyyyMMdd') AS INT) AS date_id,
-    r.customer_id,
-    inv.film_id,
-    sf.store_id,
-    pay.amount,
-    pay.payment_date
-FROM {rental} r
-JOIN {inventory} inv ON inv.inventory_id = r.inventory_id
-JOIN {film} fm ON fm.film_id = inv.film_id
-JOIN {customer} cu ON cu.customer_id = r.customer_id
-JOIN {staff} sf ON sf.staff_id = r.staff_id
-JOIN {store} so ON so.store_id = sf.store_id
-LEFT JOIN {payment} pay ON pay.rental_id = r.rental_id
+WITH copy AS (
+    SELECT inventory_id, film_id FROM {inventory} WHERE film_id IN (SELECT film_id FROM {film})
+),
+desk AS (
+    SELECT staff_id, store_id FROM {staff} WHERE store_id IN (SELECT store_id FROM {store})
+),
+booked AS (
+    SELECT * FROM {rental} LEFT JOIN (SELECT rental_id, amount, payment_date FROM {payment}) USING (rental_id)
+)
+SELECT rental_id, rental_date, CAST(date_format(rental_date, 'yyyyMMdd') AS INT) AS date_id,
+       customer_id, film_id, store_id, amount, payment_date
+FROM booked JOIN copy USING (inventory_id) JOIN desk USING (staff_id)
+LEFT SEMI JOIN {customer} AS known USING (customer_id)
 """
 
 # DuckDB statements over the raw source tables that state each fact's rows.

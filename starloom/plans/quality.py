@@ -21,12 +21,6 @@ from starloom.plans.facts import bookings, staff_stores
 RENTAL_COLUMNS = ["rental_id", "rental_date", "inventory_id", "customer_id", "return_date", "staff_id", "last_update"]
 
 
-def _flag_known(df: DataFrame, lookup: DataFrame, key: str, flag: str, candidates: DataFrame) -> DataFrame:
-    """Flag rows whose key the lookup knows, without shuffling ``df`` by the
-    key when few keys are unknown (see ``flag_known_keys``)."""
-    return flag_known_keys(df, lookup, key, flag, candidates=candidates)
-
-
 def rental_latest_version(rental: DataFrame) -> DataFrame:
     """Current state of each rental: its row with the greatest ``last_update``
     (a rental never has two different rows with the same ``last_update``)."""
@@ -88,8 +82,9 @@ def classify_payments(payment: DataFrame, rental: DataFrame) -> DataFrame:
     # Rows without a rental_id never reach the join: null keys would all hash
     # to one shuffle partition.
     missing = pays.where(F.col("rental_id").isNull()).withColumn("reason", F.lit("missing_rental_id"))
-    linked = _flag_known(pays.where(F.col("rental_id").isNotNull()), rental, "rental_id", "_known", payment)
-    checked = linked.withColumn("reason", F.when(~F.col("_known"), F.lit("unknown_rental"))).drop("_known")
+    known = keys_present(rental, "rental_id").withColumn("_known", F.lit(True))
+    linked = pays.where(F.col("rental_id").isNotNull()).join(known, "rental_id", "left")
+    checked = linked.withColumn("reason", F.when(F.col("_known").isNull(), F.lit("unknown_rental"))).drop("_known")
     return checked.select(*payment.columns, "reason").unionByName(missing.select(*payment.columns, "reason"))
 
 
@@ -103,8 +98,8 @@ def classify_rentals(
     """Every distinct rental with the first reason it cannot enter the facts
     (missing date, unknown copy, customer, staff member or store), or null."""
     b = bookings(rental)
-    b = _flag_known(b, inventory, "inventory_id", "_copy", rental)
-    b = _flag_known(b, customer, "customer_id", "_customer", rental)
+    b = flag_known_keys(b, inventory, "inventory_id", "_copy", rental)
+    b = flag_known_keys(b, customer, "customer_id", "_customer", rental)
     staff_map = staff.select("staff_id", F.col("store_id").alias("_staff_store"))
     b = b.join(staff_map, "staff_id", "left")
     stores = keys_present(store, "_staff_store", "store_id").withColumn("_store", F.lit(True))

@@ -68,31 +68,32 @@ def test_sql_over_tables_does_not_register_views(spark):
     assert "only_here" not in [x.name for x in spark.catalog.listTables()]
 
 
-def test_drop_unknown_keys_matches_a_semi_join(spark):
-    from starloom.operators import drop_unknown_keys, join_existing
-
-    # Made-up rows: customer 1 is hot, 5 and null are unknown.
-    rows = [(1, i) for i in range(50)] + [(2, 1), (5, 2), (None, 3), (3, 4)]
-    df = spark.createDataFrame(rows, "customer_id bigint, v int")
-    lookup = spark.createDataFrame([(1,), (1,), (2,), (3,), (4,)], "customer_id bigint")
-    expected = sorted(join_existing(df, lookup, "customer_id").collect())
-    assert sorted(drop_unknown_keys(df, lookup, "customer_id").collect()) == expected
-    # Beyond the bound it falls back to the semi join, with the same rows.
-    assert sorted(drop_unknown_keys(df, lookup, "customer_id", max_unknown_keys=0).collect()) == expected
-    # No unknown keys: no join at all.
-    clean = df.where("customer_id IN (1, 2, 3)")
-    assert sorted(drop_unknown_keys(clean, lookup, "customer_id").collect()) == sorted(clean.collect())
-
-
-def test_flag_known_keys_on_both_paths(spark):
+def test_flag_known_keys(spark):
     from starloom.operators import flag_known_keys
 
     # Made-up rows: key 1 is hot, 5 and null are unknown.
     rows = [(1, i) for i in range(20)] + [(2, 1), (5, 2), (None, 3)]
     df = spark.createDataFrame(rows, "k bigint, v int")
     lookup = spark.createDataFrame([(1,), (2,), (2,), (9,)], "k bigint")
-    expected = sorted(((k, v, k in (1, 2)) for k, v in rows), key=repr)
-    for bound in (1_000_000, 0):
-        flagged = flag_known_keys(df, lookup, "k", "known", max_unknown_keys=bound).select("k", "v", "known")
-        got = sorted((tuple(r) for r in flagged.collect()), key=repr)
-        assert got == expected
+    flagged = flag_known_keys(df, lookup, "k", "known").select("k", "v", "known")
+    assert sorted(map(tuple, flagged.collect()), key=repr) == sorted(((k, v, k in (1, 2)) for k, v in rows), key=repr)
+
+
+def test_a_hot_key_is_split_in_existence_joins(spark):
+    from starloom.operators import join_existing
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    df = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 2 = 0, 1, id) AS k", "uuid() AS v")
+    lookup = spark.range(60_000).selectExpr("id AS k").union(spark.range(60_000).selectExpr("id AS k"))
+    found = join_existing(df, lookup, "k")
+    assert len(found.collect()) == 60_000
+    assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    for k, v in old.items():
+        spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
