@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.session import ensure_adaptive, new_work_folder
-from starloom.sinks.parquet import append_parquet, replace_parquet
-from starloom.sources.catalog import read_catalog_table, register_parquet_table
+from starloom.sinks.parquet import append_parquet, replace_parquet, write_parquet
+from starloom.sources.catalog import read_catalog_table, register_parquet_table, source_database
 from starloom.sources.parquet import read_table, table_path
 from starloom.state import new_run_id, read_mark, store_mark
 
-CATALOG_DATABASE = "rental_source"
 
-
-def scan_catalog_table(spark: SparkSession, source_dir: str, database: str = CATALOG_DATABASE) -> DataFrame:
+def scan_catalog_table(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
     """Register film in the session catalog and read it back by name."""
+    database = database or source_database(source_dir)
     register_parquet_table(spark, database, "film", table_path(source_dir, "film"))
     return read_catalog_table(spark, database, "film")
 
@@ -84,6 +83,7 @@ def load_incremental(
         return rental.limit(0)
     batch = rows_after_mark(rental, "rental_id", lo).where(F.col("rental_id") <= F.lit(hi))
     label = "first" if lo is None else f"after_{lo}"
-    append_parquet(batch.withColumn("load_batch", F.lit(label)), f"{root}/rental", ["load_batch"])
+    # The batch replaces its own partition, so a retry after a lost mark does not double it.
+    write_parquet(batch.withColumn("load_batch", F.lit(label)), f"{root}/rental", mode="overwrite", partition_by=["load_batch"], replace_partitions=True)
     store_mark(spark, state, "rental", hi, new_run_id())
     return spark.read.parquet(f"{root}/rental/load_batch={label}")

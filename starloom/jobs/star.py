@@ -23,9 +23,9 @@ from starloom.operators.filters import filter_calendar_days
 from starloom.plans.calendar import dim_date
 from starloom.plans.dimensions import dim_customer, dim_film, dim_store
 from starloom.plans.facts import fact_rental_all, fact_rental_paid
-from starloom.session import ensure_adaptive, new_work_folder
+from starloom.session import ensure_adaptive, new_work_folder, path_exists
 from starloom.sinks.parquet import append_parquet, replace_parquet, write_parquet
-from starloom.sources.catalog import read_catalog_table, register_parquet_table
+from starloom.sources.catalog import read_catalog_table, register_parquet_table, source_database
 from starloom.sources.parquet import read_table, scan_parquet_tree, table_path
 from starloom.state import commit_run, committed_runs, new_run_id
 
@@ -33,7 +33,6 @@ PAID_SOURCES = ("rental", "payment", "inventory", "staff", "store")
 ALL_SOURCES = ("rental", "payment", "inventory", "film", "renter", "staff", "store")
 STAR_TABLES = ("fact_rental_paid", "fact_rental_all", "dim_customer", "dim_film", "dim_store", "dim_date")
 
-SOURCE_DATABASE = "rental_source"
 STATE = "_state"
 
 log = logging.getLogger("starloom.jobs")
@@ -123,7 +122,7 @@ def count_rows(spark: SparkSession, source_dir: str, out_dir: str | None = None)
 
 
 def _catalog_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    name = register_parquet_table(spark, SOURCE_DATABASE, table, table_path(source_dir, table))
+    name = register_parquet_table(spark, source_database(source_dir), table, table_path(source_dir, table))
     database, table_name = name.split(".")
     return read_catalog_table(spark, database, table_name)
 
@@ -166,10 +165,12 @@ def dim_date_from_fact_folder(spark: SparkSession, fact_folder: str) -> DataFram
 
 
 def dim_date_load(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the paid fact, then build the date dimension from the written
-    files and replace the dimension with one Parquet file."""
+    """Build the date dimension from the paid fact as written under
+    ``out_dir``, and replace the dimension with one Parquet file. The fact is
+    written first only where there is none."""
     root = _out(spark, out_dir, "dim_date")
-    fact_rental_paid_load(spark, source_dir, root)
+    if not path_exists(spark, f"{root}/fact_rental_paid"):
+        fact_rental_paid_load(spark, source_dir, root)
     dim = dim_date_from_fact_folder(spark, f"{root}/fact_rental_paid")
     rows = replace_parquet(dim, f"{root}/dim_date", single_file=True)
     log.info("dim_date: wrote %d rows to %s", rows, root)

@@ -33,9 +33,10 @@ def ensure_adaptive(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared work folder, from ``spark.checkpoint.dir``.
 
-    When the session names none, a local folder is created and registered as
-    the checkpoint folder, so later calls and ``DataFrame.checkpoint`` use the
-    same place.
+    When a local session names none, a local folder is created and registered
+    as the checkpoint folder, so later calls and ``DataFrame.checkpoint`` use
+    the same place. On a cluster that is an error, since each executor would
+    write to its own disk.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -43,6 +44,8 @@ def shared_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current.rstrip("/")
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="starloom-")
         sc.setCheckpointDir(root)
         return sc.getCheckpointDir().rstrip("/")
@@ -52,3 +55,9 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-used folder under the shared root for one run."""
     return f"{shared_root(spark)}/starloom/{purpose}/{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever file system the path names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)

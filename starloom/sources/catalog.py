@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,20 +25,25 @@ def _same_path(location: str | None, path: str) -> bool:
     return location is not None and _bare(location) == _bare(path)
 
 
+def source_database(source_dir: str) -> str:
+    """The database that holds the tables of one source folder, so that two
+    folders can be read in one session."""
+    return f"source_{hashlib.md5(source_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def register_parquet_table(spark: SparkSession, database: str, table: str, path: str) -> str:
     """Register the Parquet data at ``path`` as ``database.table`` in the
-    session catalog, as an external table: the data stays where it is and
-    dropping the table never deletes it. A registration that already points
-    at ``path`` is kept; one pointing elsewhere is replaced. Returns the
-    qualified name.
+    session catalog, as an external table: the data stays where it is.
+
+    A registration that already points at ``path`` is kept. Any other table of
+    that name is left as it is, and an error is raised. Returns the qualified
+    name.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
-    name = f"{_quote(database)}.{_quote(table)}"
-    if spark.catalog.tableExists(f"{database}.{table}"):
-        if _same_path(_location(spark, name), path):
-            return f"{database}.{table}"
-        spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(f"{database}.{table}", path=path, source="parquet")
+    if not spark.catalog.tableExists(f"{database}.{table}"):
+        spark.catalog.createTable(f"{database}.{table}", path=path, source="parquet")
+    elif not _same_path(found := _location(spark, f"{_quote(database)}.{_quote(table)}"), path):
+        raise ValueError(f"{database}.{table} already exists and holds {found}, not {path}")
     return f"{database}.{table}"
 
 

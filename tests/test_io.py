@@ -6,6 +6,7 @@ import tempfile
 
 import pytest
 
+from starloom.jobs import io, star
 from starloom.sinks import append_parquet, replace_parquet, write_parquet
 from starloom.sources import read_catalog_table, register_parquet_table, scan_parquet_tree
 
@@ -93,11 +94,36 @@ def test_command_line_lists_and_runs_jobs(spark, sf0001, folder, capsys):
     assert "dim_store_load\t40 rows" in capsys.readouterr().out
 
 
-def test_catalog_registration_follows_a_new_path(spark, folder):
+def test_registration_leaves_other_tables_alone(spark, folder):
     _stores(spark).write.parquet(f"{folder}/a")
-    _stores(spark).where("store_id = 1").write.parquet(f"{folder}/b")
-    register_parquet_table(spark, "test_moves", "store", f"{folder}/a")
-    register_parquet_table(spark, "test_moves", "store", f"{folder}/a")
-    assert read_catalog_table(spark, "test_moves", "store").count() == 2
-    register_parquet_table(spark, "test_moves", "store", f"{folder}/b")
-    assert read_catalog_table(spark, "test_moves", "store").count() == 1
+    register_parquet_table(spark, "test_owned", "store", f"{folder}/a")
+    register_parquet_table(spark, "test_owned", "store", f"{folder}/a")
+    with pytest.raises(ValueError, match="already exists"):
+        register_parquet_table(spark, "test_owned", "store", f"{folder}/b")
+    spark.range(3).write.mode("overwrite").saveAsTable("test_owned.film")
+    with pytest.raises(ValueError, match="already exists"):
+        register_parquet_table(spark, "test_owned", "film", f"{folder}/a")
+    assert spark.table("test_owned.film").count() == 3
+    spark.sql("DROP TABLE test_owned.film")
+
+
+def test_two_source_folders_in_one_session(spark, sf0001, sf001):
+    assert io.scan_catalog_table(spark, sf0001).count() != io.scan_catalog_table(spark, sf001).count()
+
+
+def test_a_lost_mark_does_not_double_the_batch(spark, sf0001, folder, monkeypatch):
+    def fail(*args):
+        raise OSError("no state")
+
+    with monkeypatch.context() as m:
+        m.setattr(io, "store_mark", fail)
+        with pytest.raises(OSError):
+            io.load_incremental(spark, sf0001, out_dir=folder)
+    rows = io.load_incremental(spark, sf0001, out_dir=folder).count()
+    assert rows == spark.read.parquet(f"{sf0001}/rental.parquet").count() == spark.read.parquet(f"{folder}/rental").count()
+
+
+def test_date_dimension_leaves_the_written_fact_alone(spark, sf0001, folder):
+    rows = star.fact_rental_paid_load(spark, sf0001, folder).count()
+    star.dim_date_load(spark, sf0001, folder)
+    assert spark.read.parquet(f"{folder}/fact_rental_paid").count() == rows
