@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starloom.functions import dates as D
 from starloom.functions.holidays import holidays_between, is_us_federal_holiday
 from starloom.functions.names import full_name as full_name_expr
-from starloom.jobs.star import all_fact_from_sources, dim_date_load
+from starloom.jobs.star import all_fact_from_sources, dim_date_from_sources
 from starloom.operators.columns import project, rename_key, with_literal
 from starloom.operators.filters import filter_between, filter_equals
 from starloom.operators.joins import join_existing
@@ -75,7 +75,7 @@ def holiday_calendar_us(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def first_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """The row of the date dimension with the smallest ``date_id``."""
-    return calendar.first_by_key(dim_date_load(spark, source_dir), "date_id")
+    return calendar.first_by_key(dim_date_from_sources(spark, source_dir), "date_id")
 
 
 def date_spine(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -83,16 +83,10 @@ def date_spine(spark: SparkSession, source_dir: str) -> DataFrame:
     with ``date_key`` (yyyyMMdd), ``date``, ``year``, ``month``, ``day`` and
     ``weekday`` (Monday 0)."""
     d = D.calendar_date("rental_date")
-    bounds = _src(spark, source_dir, "rental").agg(F.min(d).alias("lo"), F.max(d).alias("hi"))
-    days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("date"))
-    return days.select(
-        D.date_key("date").alias("date_key"),
-        "date",
-        F.year("date").alias("year"),
-        F.month("date").alias("month"),
-        F.dayofmonth("date").alias("day"),
-        D.weekday_number("date").alias("weekday"),
-    )
+    first, last = _src(spark, source_dir, "rental").agg(F.min(d), F.max(d)).first()
+    if first is None:
+        return calendar.calendar_range(spark, "1970-01-01", "1970-01-01").limit(0)
+    return calendar.calendar_range(spark, first, last)
 
 
 def dim_date_dense(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -245,7 +239,7 @@ def sql_over_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = {
         "rental": facts.bookings(_src(spark, source_dir, "rental")),
         "payment": _src(spark, source_dir, "payment").dropDuplicates(["payment_id"]),
-        "customer": current_customers(_src(spark, source_dir, "renter")),
+        "customer": _src(spark, source_dir, "renter"),
         "inventory": _src(spark, source_dir, "inventory"),
         "film": _src(spark, source_dir, "film"),
         "staff": _src(spark, source_dir, "staff"),

@@ -436,7 +436,7 @@ def extend_dim_date(spark: SparkSession, folder: str, candidate: DataFrame) -> i
         new_days = candidate.join(existing, "date_id", "left_anti")
     except AnalysisException:
         new_days = candidate
-    return write_parquet(new_days.coalesce(1), folder, mode="append")
+    return write_parquet(new_days.repartition(1), folder, mode="append")
 
 
 def star_table_counts(spark: SparkSession, root: str) -> dict[str, int]:

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import calendar_attributes, calendar_date
+from starloom.functions.dates import calendar_attributes, calendar_date, date_key, weekday_number
 from starloom.operators.columns import require_columns
 
 DIM_DATE_COLUMNS = ["rental_date", "date_id", "day", "month", "year", "day_of_week", "week_of_year",
@@ -45,6 +45,20 @@ def date_spine(spark: SparkSession, start: dt.date | str, end: dt.date | str, da
     return spark.range(n_days).select(F.date_add(F.lit(lo), F.col("id").cast("int")).alias(date_column))
 
 
+def calendar_range(spark: SparkSession, start: dt.date | str, end: dt.date | str) -> DataFrame:
+    """Every day from ``start`` to ``end``, both included: ``date_key``
+    (yyyyMMdd), ``date``, ``year``, ``month``, ``day`` and ``weekday``
+    (Monday 0). A start after the end is an error."""
+    return date_spine(spark, start, end).select(
+        date_key("date").alias("date_key"),
+        "date",
+        F.year("date").alias("year"),
+        F.month("date").alias("month"),
+        F.dayofmonth("date").alias("day"),
+        weekday_number("date").alias("weekday"),
+    )
+
+
 def with_calendar(days: DataFrame, date_column: str) -> DataFrame:
     """Append the calendar attributes of a ``date`` column."""
     return days.select(date_column, *calendar_attributes(F.col(date_column)))

@@ -49,7 +49,7 @@ def write_parquet(
     observation = Observation(f"rows_{uuid.uuid4().hex}")
     counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     if single_file:
-        counted = counted.coalesce(1)
+        counted = counted.repartition(1)  # reduced in parallel before
     writer = counted.write.mode(mode).option("compression", compression)
     if replace_partitions:
         if not partition_by:

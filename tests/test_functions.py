@@ -14,7 +14,7 @@ from starloom.functions import (
     iso_week,
     weekday_number,
 )
-from starloom.plans.calendar import date_spine, dense_calendar
+from starloom.plans.calendar import calendar_range, date_spine, dense_calendar
 
 
 def _one_date(spark, value):
@@ -118,7 +118,16 @@ def test_date_range_is_inclusive_and_starts_in_january(spark):
     assert (first["year"], first["month"]) == (2025, 1)
 
 
+def test_calendar_of_a_given_range(spark):
+    rows = [tuple(r) for r in calendar_range(spark, "2024-02-27", "2024-03-02").orderBy("date_key").collect()]
+    days = [dt.date(2024, 2, 27) + dt.timedelta(n) for n in range(5)]
+    assert rows == [(int(f"{d:%Y%m%d}"), d, d.year, d.month, d.day, d.weekday()) for d in days]
+    assert calendar_range(spark, "2024-02-27", "2024-03-02").columns == ["date_key", "date", "year", "month", "day", "weekday"]
+
+
 def test_reversed_date_range_is_an_error(spark):
+    with pytest.raises(ValueError):
+        calendar_range(spark, "2025-01-05", "2025-01-01")
     with pytest.raises(ValueError):
         date_spine(spark, "2025-01-05", "2025-01-01")
 
