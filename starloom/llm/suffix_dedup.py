@@ -19,7 +19,6 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from xxhash import xxh64_intdigest
 
 from starloom.llm.arrays import mix, order_by, pack_sorted, runs, sliding_minimum, unpack_sorted
 from starloom.llm.chunks import CHUNK_BYTES, by_range, deal_into_chunks, range_bits
@@ -81,6 +80,7 @@ class _Chunk:
         keep = valid[starts]
         self.starts, self.stops = starts[keep], ends[keep] + window - 1
         self.keys = mix(h[self.starts])
+        self.grams = place[self.starts] - self.starts
 
 
 def _firsts(s: np.ndarray) -> np.ndarray:
@@ -115,7 +115,12 @@ class _Shard:
         self.rank[order] = np.arange(len(order))
 
     def _moved(self, by: int) -> np.ndarray:
-        return self.base + (self.at + by) % self.size
+        at = self.at + by
+        if abs(by) < self.size.min():  # one turn at most, which is cheaper than a division
+            at += self.size * (at < 0)
+            at -= self.size * (at >= self.size)
+            return self.base + at
+        return self.base + at % self.size
 
     def _symbols(self, count: int, by: int) -> np.ndarray:
         """``count`` bytes from ``by`` places onwards, as one number."""
@@ -164,6 +169,22 @@ def repeated_windows(strings: list[bytes], window: int, shard_bytes: int = SHARD
     return which[full], offset[full], interval[full]
 
 
+def _comparable(strings: list[bytes], keys: list[int], grams: list[int], window: int) -> np.ndarray:
+    """The pieces that can share a window with another one: they have the same
+    gram, and the same bytes next to it on the side where at least half of the
+    window's other bytes lie."""
+    gram = max(1, window // 3)
+    side = (window - gram + 1) // 2
+    seen: dict[tuple[int, bytes, bytes], int] = {}
+    possible = set()
+    for i, (s, key, at) in enumerate(zip(strings, keys, grams, strict=True)):
+        before, after = s[max(0, at - side) : at], s[at + gram : at + gram + side]
+        for near in ((key, before, b""), (key, b"", after)):
+            if len(near[1]) + len(near[2]) == side and seen.setdefault(near, i) != i:
+                possible.update((i, seen[near]))
+    return np.array(sorted(possible), np.int64)
+
+
 def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 100, chunk_bytes: int = CHUNK_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Each row's id, ``n_bytes``, ``n_removed``, ``kept`` (binary) and
     ``spans``, the maximal removed runs of bytes (``end`` is exclusive).
@@ -236,24 +257,26 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             starts = chunk.starts[pieces]
             known: dict[bytes, int] = {}
             which = [known.setdefault(chunk.data[s:e], len(known)) for s, e in zip(starts.tolist(), chunk.stops[pieces].tolist(), strict=True)]
-            key_of = np.zeros(len(known), np.uint64)
-            key_of[which] = chunk.keys[pieces]
+            key_of, gram_of = np.zeros(len(known), np.uint64), np.zeros(len(known), np.uint32)
+            key_of[which], gram_of[which] = chunk.keys[pieces], chunk.grams[pieces]
             owners = chunk.order[np.searchsorted(chunk.ends, starts, side="right")]
-            out.append((r, list(known), key_of.tobytes(), np.array(which, np.uint32).tobytes(), starts.astype(np.uint32).tobytes() if chunk.ends[-1] < 1 << 32 else starts.tobytes(), owners.tobytes()))
+            out.append((r, list(known), key_of.tobytes(), gram_of.tobytes(), np.array(which, np.uint32).tobytes(), starts.astype(np.uint32).tobytes() if chunk.ends[-1] < 1 << 32 else starts.tobytes(), owners.tobytes()))
         me = table.column("chunk")[0].as_py()
-        return pa.table([pa.array(c, f.type) for c, f in zip(([r[0] for r in out], [me] * len(out), *([r[i] for r in out] for i in range(1, 6))), _PIECES, strict=True)], schema=_PIECES)
+        return pa.table([pa.array(c, f.type) for c, f in zip(([r[0] for r in out], [me] * len(out), *([r[i] for r in out] for i in range(1, 7))), _PIECES, strict=True)], schema=_PIECES)
 
     def compare(table: pa.Table) -> pa.Table:
         """Where each chunk's bytes repeat earlier ones."""
         known: dict[bytes, int] = {}
         keys: list[int] = []
+        grams: list[int] = []
         which, chunk, start, owner = [], [], [], []
-        for c, texts, k, w, s, o in zip(*(table.column(x).to_pylist() for x in ("chunk", "texts", "keys", "which", "starts", "owners")), strict=True):
+        for c, texts, k, g, w, s, o in zip(*(table.column(x).to_pylist() for x in _PIECES.names[1:]), strict=True):
             own = np.empty(len(texts), np.int64)
-            for i, (text, key) in enumerate(zip(texts, np.frombuffer(k, np.uint64).tolist(), strict=True)):
+            for i, (text, key, gram) in enumerate(zip(texts, np.frombuffer(k, np.uint64).tolist(), np.frombuffer(g, np.uint32).tolist(), strict=True)):
                 own[i] = known.setdefault(text, len(known))
                 if own[i] == len(keys):
                     keys.append(key)
+                    grams.append(gram)
             w = np.frombuffer(w, np.uint32)
             which.append(own[w])
             chunk.append(np.full(len(w), c))
@@ -268,10 +291,7 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         copies = np.ones(len(which), bool)
         copies[first] = False
         gone = [(chunk[copies], start[copies], length[which[copies]])]
-        # Only pieces that share their gram with another can share a part of themselves.
-        key = np.array(keys, np.uint64)
-        _, at, counts = np.unique(key, return_inverse=True, return_counts=True)
-        mixed = np.flatnonzero(counts[at] > 1)
+        mixed = _comparable(strings, keys, grams, min_bytes)
         if len(mixed):
             piece, offset, interval = repeated_windows([strings[i] for i in mixed], min_bytes, shard_bytes)
             place = first[mixed[piece]]
@@ -313,7 +333,7 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     asked = parts.groupBy("chunk").applyInArrow(ask, "part long, chunk long, keys binary")
     answers = asked.groupBy("part").applyInArrow(answer, "part long, chunk long, shared binary")
     pieces = parts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        send, "part long, chunk long, texts array<binary>, keys binary, which binary, starts binary, owners binary"
+        send, "part long, chunk long, texts array<binary>, keys binary, grams binary, which binary, starts binary, owners binary"
     )
     repeats = pieces.groupBy("part").applyInArrow(compare, "chunk long, starts binary, stops binary")
     out = parts.groupBy("chunk").cogroup(repeats.groupBy("chunk")).applyInArrow(
@@ -323,7 +343,7 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 _PIECES = pa.schema([
-    ("part", pa.int64()), ("chunk", pa.int64()), ("texts", pa.list_(pa.binary())), ("keys", pa.binary()),
+    ("part", pa.int64()), ("chunk", pa.int64()), ("texts", pa.list_(pa.binary())), ("keys", pa.binary()), ("grams", pa.binary()),
     ("which", pa.binary()), ("starts", pa.binary()), ("owners", pa.binary()),
 ])
 _RESULT = pa.schema([
