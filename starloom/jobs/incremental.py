@@ -11,15 +11,10 @@ Three patterns, all safe to rerun and to restart after a failure:
   above the stored mark are loaded into their own batch partition with
   dynamic partition overwrite, and the mark advances only after the write;
   a retry replaces its own partition instead of adding rows.
-- Recompute touched months (``refresh_fact_months``): facts are partitioned
-  by rental month; new rental or payment rows name the months they touch,
-  and only those months are rebuilt from the full source tables and
-  overwritten. Late payments, which arrive up to months after their rental,
-  therefore replace the rental's unpaid row instead of being missed, and a
-  customer whose master row arrives late brings their earlier rentals in.
-  Other lookups (copies, films, staff, stores) are read in full each run;
-  a rental that names a lookup key before the key exists enters when its
-  month is next rebuilt.
+- Recompute touched ranges (``refresh_facts``): facts are partitioned by ranges
+  of ``rental_id``, and a range is rebuilt when a checksum of the rows behind it
+  differs from the recorded one. Batches may arrive in any order and overlap,
+  and late payments, dates and lookup rows replace what was there before.
 """
 
 from __future__ import annotations
@@ -32,7 +27,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from starloom.functions.dates import month_label
 from starloom.jobs.io import max_key
 from starloom.jobs.star import (
     PAID_SOURCES,
@@ -42,8 +36,9 @@ from starloom.jobs.star import (
     star_counts_frame,
 )
 from starloom.operators.dedup import latest_per_key
+from starloom.operators.joins import flag_known_keys
 from starloom.plans.dimensions import dim_customer, dim_film, dim_store
-from starloom.plans.facts import ALL_FACT_COLUMNS, PAID_FACT_COLUMNS, bookings, fact_rental_all, fact_rental_paid
+from starloom.plans.facts import ALL_FACT_COLUMNS, PAID_FACT_COLUMNS, copy_films, fact_rental_all, fact_rental_paid, staff_stores
 from starloom.session import ensure_adaptive, new_work_folder
 from starloom.sinks.parquet import replace_parquet, write_parquet
 from starloom.sources.parquet import read_table
@@ -51,7 +46,8 @@ from starloom.state import commit_run, committed_runs, new_run_id, read_mark, re
 
 STATE = "_state"
 SNAPSHOT_JOB = "snapshot"
-MONTH = "rental_month"
+RANGE = "id_range"
+RANGE_IDS = 1_000_000
 
 
 # --- upsert by key ---------------------------------------------------------------------------
@@ -226,116 +222,69 @@ def fact_rental_incremental_load(spark: SparkSession, source_dir: str, out_dir:
     return read_paid_fact(spark, root)
 
 
-# --- recompute touched months ---------------------------------------------------------------
+# --- recompute touched ranges of rentals ----------------------------------------------------
 
 
-def touched_months(rentals: DataFrame, touched_ids: DataFrame) -> DataFrame:
-    """Distinct rental months (null for an undated rental) of the rentals
-    named in ``touched_ids``."""
-    return (
-        rentals.join(touched_ids, "rental_id", "left_semi")
-        .select(month_label("rental_date").alias(MONTH))
-        .distinct()
-    )
-
+def _id_range(width: int) -> Column:
+    return F.floor(F.col("rental_id") / width).cast("long")
 
-def refresh_fact_months(
-    build: Callable[[DataFrame], DataFrame],
-    rental: DataFrame,
-    touched_ids: DataFrame,
-    target: str,
-) -> int:
-    """Rebuild the fact rows of every rental month touched by ``touched_ids``
-    and overwrite exactly those month partitions of ``target``.
 
-    ``build`` turns a set of rentals into fact rows (lookups bound). The
-    months are found and the rentals of those months selected inside Spark;
-    the month set is small (one row per month) and is joined null-safely so
-    undated rentals form their own partition.
-    """
-    booked = bookings(rental)
-    months = touched_months(booked, touched_ids).withColumnRenamed(MONTH, "_touched")
-    in_months = (
-        booked.withColumn(MONTH, month_label("rental_date"))
-        .join(F.broadcast(months), F.col(MONTH).eqNullSafe(F.col("_touched")), "left_semi")
-        .drop(MONTH)
+def range_contents(tables: dict[str, DataFrame], width: int = RANGE_IDS) -> dict[int, str]:
+    """For each range of ``rental_id`` a count and checksum of all that its
+    fact rows are made from: rentals, their payments, and what the lookups say
+    about them. It does not depend on the order of rows or batches."""
+    rental = flag_known_keys(tables["rental"].where("rental_id IS NOT NULL"), tables["renter"], "customer_id", "_customer")
+    rental = rental.join(copy_films(tables["inventory"], tables["film"]), "inventory_id", "left").join(staff_stores(tables["staff"], tables["store"]), "staff_id", "left")
+    payment = tables["payment"].where("rental_id IS NOT NULL")
+    rows = rental.select(_id_range(width).alias("range"), F.xxhash64(*sorted(rental.columns)).alias("row")).unionByName(
+        payment.select(_id_range(width).alias("range"), F.xxhash64(F.lit("payment"), *sorted(payment.columns)).alias("row"))
     )
-    fact = build(in_months).withColumn(MONTH, month_label("rental_date"))
-    return write_parquet(fact, target, mode="overwrite", partition_by=["partition_date", MONTH],
-                         replace_partitions=True, rebalance=True)
-
-
-def max_last_update(df: DataFrame):
-    """The greatest ``last_update`` of a table (one value returns)."""
-    return df.agg(F.max("last_update").alias("hi")).first()["hi"]
+    found = rows.groupBy("range").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("row").cast("decimal(38,0)")).alias("sum"))
+    return {r["range"]: f"{r['n']}:{r['sum']}" for r in found.collect()}
 
 
-def max_last_updates(tables: dict[str, DataFrame]) -> dict[str, object]:
-    """The greatest ``last_update`` of several tables, in one Spark job."""
-    parts = [df.agg(F.max("last_update").alias("hi")).select(F.lit(name).alias("table"), "hi")
-             for name, df in tables.items()]
-    stacked = parts[0]
-    for part in parts[1:]:
-        stacked = stacked.unionByName(part)
-    found = {r["table"]: r["hi"] for r in stacked.collect()}
-    return {name: found.get(name) for name in tables}
-
-
-def newly_known_customers_rentals(rental: DataFrame, renter: DataFrame, mark: str | None, high) -> DataFrame:
-    """``rental_id`` of rentals whose customer first appears in the customer
-    rows newer than ``mark``: customer existence filters the all-rental
-    fact, so those rentals' months must be rebuilt."""
-    newer = _rows_after(renter, "last_update", mark)
-    if high is not None:
-        newer = newer.where(F.col("last_update") <= F.lit(high))
-    keys = newer.select("customer_id").distinct()
-    if mark is not None:
-        seen = renter.where(~(F.col("last_update") > F.lit(mark).cast(renter.schema["last_update"].dataType)))
-        keys = keys.join(seen.select("customer_id"), "customer_id", "left_anti")
-    return bookings(rental).join(keys, "customer_id", "left_semi").select("rental_id")
-
+def refresh_facts(
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    root: str,
+    builds: dict[str, Callable[[dict[str, DataFrame]], DataFrame]],
+    width: int = RANGE_IDS,
+) -> int | None:
+    """Bring the facts under ``root`` up to date with ``tables``.
+
+    A range of rentals is rebuilt if its contents differ from those recorded
+    when it was last written, whatever brought the change: new rentals or
+    versions, late payments with old stamps, or a lookup row that arrived
+    after its rentals. A rental never leaves its range, so its old rows are
+    always replaced. Contents are recorded after the write; a failed run is
+    simply repeated. Returns the rows written, or None when nothing changed.
+    """
+    state = f"{root}/{STATE}"
+    seen, now = read_marks(spark, state), range_contents(tables, width)
+    touched = sorted(r for r, contents in now.items() if seen.get(f"range.{r}") != contents)
+    if not touched:
+        return None
+    inside = F.col("rental_id").between(touched[0] * width, (touched[-1] + 1) * width - 1) & _id_range(width).isin(touched)
+    part = dict(tables, rental=tables["rental"].where(inside), payment=tables["payment"].where(inside))
+    rows = 0
+    for name, build in builds.items():
+        fact = build(part).withColumn(RANGE, _id_range(width))
+        rows += write_parquet(fact, f"{root}/{name}", mode="overwrite", partition_by=["partition_date", RANGE], replace_partitions=True, rebalance=True)
+    store_marks(spark, state, {f"range.{r}": now[r] for r in touched}, new_run_id())
+    return rows
 
-def _rows_after(df: DataFrame, column: str, mark: str | None) -> DataFrame:
-    if mark is None:
-        return df
-    return df.where(F.col(column) > F.lit(mark).cast(df.schema[column].dataType))
 
+def _paid_fact(t: dict[str, DataFrame]) -> DataFrame:
+    return fact_rental_paid(t["rental"], t["payment"], t["inventory"], t["staff"], t["store"], carry=("rental_id",))
 
-def refresh_all_fact(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> int | None:
-    """Bring the all-rental fact under ``root`` up to date with ``tables``.
 
-    New rows are those whose ``last_update`` is above the stored mark of
-    their table (rental and payment each keep one); lookups are read in full.
-    Returns the rows written, or None when nothing was new.
-    """
-    state = f"{root}/{STATE}"
-    rental, payment = tables["rental"], tables["payment"]
-    marks = read_marks(spark, state)
-    r_mark, p_mark = marks.get("rental.last_update"), marks.get("payment.last_update")
-    c_mark = marks.get("renter.last_update")
-    highs = max_last_updates({"rental": rental, "payment": payment, "renter": tables["renter"]})
-    r_hi, p_hi, c_hi = highs["rental"], highs["payment"], highs["renter"]
-    new_r = _rows_after(rental, "last_update", r_mark)
-    new_p = _rows_after(payment, "last_update", p_mark)
-    if r_hi is not None:
-        new_r = new_r.where(F.col("last_update") <= F.lit(r_hi))
-    if p_hi is not None:
-        new_p = new_p.where(F.col("last_update") <= F.lit(p_hi))
-    touched = (
-        new_r.select("rental_id")
-        .unionByName(new_p.select("rental_id"))
-        .unionByName(newly_known_customers_rentals(rental, tables["renter"], c_mark, c_hi))
-        .where(F.col("rental_id").isNotNull())
-    )
+def _all_fact(t: dict[str, DataFrame]) -> DataFrame:
+    return fact_rental_all(t["rental"], t["payment"], t["inventory"], t["film"], t["renter"], t["staff"], t["store"])
 
-    def build(rentals: DataFrame) -> DataFrame:
-        return fact_rental_all(rentals, payment, tables["inventory"], tables["film"], tables["renter"],
-                               tables["staff"], tables["store"])
 
-    rows = refresh_fact_months(build, rental, touched, f"{root}/fact_rental_all")
-    store_marks(spark, state, {"rental.last_update": r_hi, "payment.last_update": p_hi,
-                               "renter.last_update": c_hi}, new_run_id())
-    return rows
+def refresh_all_fact(spark: SparkSession, tables: dict[str, DataFrame], root: str, width: int = RANGE_IDS) -> int | None:
+    """Bring the all-rental fact under ``root`` up to date (see ``refresh_facts``)."""
+    return refresh_facts(spark, tables, root, {"fact_rental_all": _all_fact}, width)
 
 
 def read_all_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -377,49 +326,20 @@ def fact_rental_all_incremental_load(
 def refresh_star(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> dict[str, int]:
     """Bring a star under ``root`` up to date with ``tables``.
 
-    Facts recompute the rental months touched by rental and payment rows
-    newer than their marks; the customer dimension takes an upsert of the
-    customer rows newer than its mark; film and store are small and replaced;
-    the date dimension gains only days it lacks. Each table's state advances
-    only after its write. Returns the rows each table holds afterwards.
+    Facts recompute the ranges of rentals whose contents changed; the customer
+    dimension takes an upsert, in which the newest version wins; film and
+    store are small and replaced; the date dimension gains only days it lacks.
+    State advances only after its write. Returns the rows each table holds
+    afterwards.
     """
     ensure_adaptive(spark)
     state = f"{root}/{STATE}"
-    rental, payment, renter = tables["rental"], tables["payment"], tables["renter"]
-
-    highs = max_last_updates({"rental": rental, "payment": payment, "renter": renter})
-    hi = {"r": highs["rental"], "p": highs["payment"], "c": highs["renter"]}
-    stored = read_marks(spark, state)
-    marks = {k: stored.get(f"{k}.last_update") for k in ("rental", "payment", "renter")}
-
-    def delta(df: DataFrame, key: str, high) -> DataFrame:
-        rows = _rows_after(df, "last_update", marks[key])
-        return rows if high is None else rows.where(F.col("last_update") <= F.lit(high))
-
-    new_r, new_p, new_c = delta(rental, "rental", hi["r"]), delta(payment, "payment", hi["p"]), delta(renter, "renter", hi["c"])
-    touched = (
-        new_r.select("rental_id")
-        .unionByName(new_p.select("rental_id"))
-        .unionByName(newly_known_customers_rentals(rental, renter, marks["renter"], hi["c"]))
-        .where(F.col("rental_id").isNotNull())
-    )
-
-    def build_paid(rentals: DataFrame) -> DataFrame:
-        return fact_rental_paid(rentals, payment, tables["inventory"], tables["staff"], tables["store"])
-
-    def build_all(rentals: DataFrame) -> DataFrame:
-        return fact_rental_all(rentals, payment, tables["inventory"], tables["film"], renter,
-                               tables["staff"], tables["store"])
-
-    refresh_fact_months(build_paid, rental, touched, f"{root}/fact_rental_paid")
-    refresh_fact_months(build_all, rental, touched, f"{root}/fact_rental_all")
-    merge_customer_batch(spark, f"{root}/dim_customer", new_c)
+    refresh_facts(spark, tables, root, {"fact_rental_paid": _paid_fact, "fact_rental_all": _all_fact})
+    merge_customer_batch(spark, f"{root}/dim_customer", tables["renter"])
     replace_parquet(dim_film(tables["film"]), f"{root}/dim_film")
     replace_parquet(dim_store(tables["store"]), f"{root}/dim_store")
     extend_dim_date(spark, f"{root}/dim_date", dim_date_from_fact_folder(spark, f"{root}/fact_rental_paid"))
     run = new_run_id()
-    store_marks(spark, state, {"rental.last_update": hi["r"], "payment.last_update": hi["p"],
-                               "renter.last_update": hi["c"]}, run)
     counts = star_table_counts(spark, root)
     commit_run(spark, state, STAR_JOB, run, sum(counts.values()), json.dumps({"folder": root, "counts": counts}))
     return counts

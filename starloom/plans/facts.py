@@ -131,12 +131,14 @@ def fact_rental_paid(
     staff: DataFrame,
     store: DataFrame,
     partition: str | Column = STATIC_PARTITION,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """The paid-rental fact: columns ``PAID_FACT_COLUMNS``.
 
     ``partition`` fills ``partition_date``: a literal label (default
     'static') or any column expression over the output, such as the month of
-    ``rental_date``, so written data can be pruned by it.
+    ``rental_date``, so written data can be pruned by it. ``carry`` names
+    further columns of the rental or payment to keep.
     """
     paid = attach_payments(bookings(rental), payment, "inner")
     located = paid.join(copy_films(inventory), "inventory_id").join(staff_stores(staff, store), "staff_id")
@@ -147,6 +149,7 @@ def fact_rental_paid(
         "customer_id",
         "film_id",
         "store_id",
+        *carry,
     )
     return out.withColumn("partition_date", _partition_value(partition))
 

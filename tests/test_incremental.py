@@ -91,6 +91,22 @@ def test_late_payment_replaces_the_unpaid_row(spark):
     assert [r["amount"] for r in incremental.read_all_fact(spark, root).collect()] == [Decimal("3.50")]
 
 
+def test_batches_in_any_order_give_the_full_build(spark, sf0001):
+    full = {n: spark.read.parquet(f"{sf0001}/{n}.parquet") for n in incremental.ALL_SOURCES}
+    expected, root = rows_of(star.all_fact_from_sources(spark, sf0001)), _fresh()
+    # Made-up arrivals: the newest rentals come first, payments and customers late, dates last.
+    undated = full["rental"].withColumn("rental_date", F.when(F.col("rental_id") % 7 != 0, F.col("rental_date")))
+    arrivals = [
+        dict(full, rental=undated.where("rental_id % 3 = 0"), payment=full["payment"].where("payment_id % 2 = 0"), renter=full["renter"].where("customer_id % 5 > 0")),
+        dict(full, rental=undated, payment=full["payment"].where("payment_id % 4 < 3")),
+        full,
+    ]
+    for tables in arrivals:
+        assert incremental.refresh_all_fact(spark, tables, root, width=500) > 0
+    assert rows_of(incremental.read_all_fact(spark, root)) == expected
+    assert incremental.refresh_all_fact(spark, full, root, width=500) is None
+
+
 def test_upserts_in_any_order_keep_the_newest(spark, sf0001):
     renter = spark.read.parquet(f"{sf0001}/renter.parquet")
     expected = rows_of(dim_customer(renter))
