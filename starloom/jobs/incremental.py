@@ -25,7 +25,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from starloom.jobs.io import max_key
 from starloom.jobs.star import (
@@ -39,7 +38,7 @@ from starloom.operators.dedup import latest_per_key
 from starloom.operators.joins import flag_known_keys
 from starloom.plans.dimensions import dim_customer, dim_film, dim_store
 from starloom.plans.facts import ALL_FACT_COLUMNS, PAID_FACT_COLUMNS, copy_films, fact_rental_all, fact_rental_paid, staff_stores
-from starloom.session import ensure_adaptive, new_work_folder
+from starloom.session import ensure_adaptive, new_work_folder, path_exists
 from starloom.sinks.parquet import replace_parquet, write_parquet
 from starloom.sources.parquet import read_table
 from starloom.state import commit_run, committed_runs, new_run_id, read_mark, read_marks, store_mark, store_marks
@@ -122,13 +121,12 @@ def upsert_latest_by_range(
     """
     target = f"{root}/current"
     ranged = batch.withColumn(KEY_RANGE, F.floor(F.col(key) / F.lit(keys_per_range)).cast("long"))
-    touched = ranged.select(KEY_RANGE).distinct()
     merged_input = ranged
-    try:
+    if path_exists(spark, target):
+        # Few values, named in the filter so that other partitions are not read.
+        touched = [r[0] for r in ranged.select(KEY_RANGE).distinct().collect()]
         existing = spark.read.schema(ranged.schema).parquet(target)
-        merged_input = existing.join(touched, KEY_RANGE, "left_semi").unionByName(ranged)
-    except AnalysisException:
-        pass
+        merged_input = existing.where(F.col(KEY_RANGE).isin(touched)).unionByName(ranged)
     merged = latest_per_key(merged_input, [key], order_by, order_is_unique)
     staging = f"{root}/staging/{new_run_id()}"
     write_parquet(merged, staging, mode="overwrite", partition_by=[KEY_RANGE], rebalance=True)
@@ -351,11 +349,9 @@ def extend_dim_date(spark: SparkSession, folder: str, candidate: DataFrame) -> i
     The dimension is bounded by the calendar (one row per day), so the
     comparison is a join of two day-sized tables. Returns the days added.
     """
-    try:
-        existing = spark.read.parquet(folder).select("date_id")
-        new_days = candidate.join(existing, "date_id", "left_anti")
-    except AnalysisException:
-        new_days = candidate
+    new_days = candidate
+    if path_exists(spark, folder):
+        new_days = candidate.join(spark.read.parquet(folder).select("date_id"), "date_id", "left_anti")
     return write_parquet(new_days.repartition(1), folder, mode="append")
 
 

@@ -17,9 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import calendar_date, day_name, is_weekend
+from starloom.functions.dates import calendar_attributes, calendar_date, day_name, is_weekend
 from starloom.functions.holidays import is_us_federal_holiday
-from starloom.plans.calendar import with_calendar
 
 MONEY = "decimal(18,2)"
 
@@ -75,21 +74,19 @@ def revenue_by_category(all_fact: DataFrame, dim_film: DataFrame) -> DataFrame:
 def revenue_by_calendar_flags(paid_fact: DataFrame) -> DataFrame:
     """Days, payments and revenue on weekends and holidays versus other days.
 
-    Per-day totals are computed first; the date dimension of those days (the
-    same attributes ``dim_date`` gives) then supplies the flags.
+    Per-day totals are computed first; each day's flags are then columns of it.
     """
+    day = calendar_date("rental_date")
     daily = (
         paid_fact.where(F.col("date_id").isNotNull())
-        .groupBy(calendar_date("rental_date").alias("rental_date"))
+        .groupBy(day.alias("rental_date"))
         .agg(money_sum().alias("revenue"), F.count(F.lit(1)).alias("payments"))
     )
-    days = with_calendar(daily.select("rental_date"), "rental_date").select("rental_date", "date_id",
-                                                                          "is_weekend", "is_holiday")
     return (
-        daily.join(days, "rental_date")
+        daily.select("revenue", "payments", *calendar_attributes(F.col("rental_date")))
         .groupBy("is_weekend", "is_holiday")
         .agg(
-            F.countDistinct("date_id").alias("days"),
+            F.count(F.lit(1)).alias("days"),
             F.sum("payments").cast("bigint").alias("payments"),
             F.sum("revenue").cast(MONEY).alias("revenue"),
         )

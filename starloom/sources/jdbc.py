@@ -68,7 +68,7 @@ def _column_bounds(
     column: str,
     options: Mapping[str, str],
 ) -> tuple[int, int]:
-    bounds_query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table} b) bounds"
+    bounds_query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
     row = spark.read.format("jdbc").options(**{**options, "dbtable": bounds_query}).load().first()
     if row is None or row["lo"] is None:
         return (0, 1)

@@ -15,7 +15,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from starloom.session import path_exists
 
 MARKS = "marks"
 RUNS = "runs"
@@ -36,20 +37,12 @@ def _append(spark: SparkSession, path: str, row: tuple, schema: str) -> None:
     spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.schema(_MARK_SCHEMA if path.endswith(MARKS) else _RUN_SCHEMA).parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
 def read_mark(spark: SparkSession, state_dir: str, source: str) -> str | None:
     """The last committed high-water mark of ``source`` as text (cast it back
     to the key's type with ``F.lit(mark).cast(...)``), or None before the
     first committed run."""
     path = f"{state_dir}/{MARKS}"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     row = (
         spark.read.schema(_MARK_SCHEMA)
@@ -74,7 +67,7 @@ def store_mark(spark: SparkSession, state_dir: str, source: str, mark: object, r
 def read_marks(spark: SparkSession, state_dir: str) -> dict[str, str | None]:
     """Every source's last committed mark, read in one pass."""
     path = f"{state_dir}/{MARKS}"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return {}
     rows = (
         spark.read.schema(_MARK_SCHEMA)
@@ -105,7 +98,7 @@ def commit_run(spark: SparkSession, state_dir: str, job: str, run_id: str, rows:
 def committed_runs(spark: SparkSession, state_dir: str, job: str | None = None):
     """The run log as a DataFrame, oldest first."""
     path = f"{state_dir}/{RUNS}"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], _RUN_SCHEMA)
     runs = spark.read.schema(_RUN_SCHEMA).parquet(path)
     if job is not None:

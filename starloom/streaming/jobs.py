@@ -18,14 +18,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from starloom.functions.dates import calendar_date, date_key, month_label
 from starloom.jobs.incremental import current_ranged_table, upsert_latest_by_range
 from starloom.plans.calendar import DIM_DATE_COLUMNS, with_calendar
 from starloom.plans.facts import BOOKING_COLUMNS, PAID_FACT_COLUMNS, STATIC_PARTITION, copy_films, staff_stores
 from starloom.plans.reports import money_sum
-from starloom.session import ensure_adaptive, new_work_folder
+from starloom.session import ensure_adaptive, new_work_folder, path_exists
 from starloom.sinks.parquet import write_parquet
 from starloom.sources.parquet import read_table, table_path
 
@@ -58,10 +57,7 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 # --- running revenue per payment day ---------------------------------------------------------
@@ -94,9 +90,9 @@ def daily_revenue_stream(spark: SparkSession, source_dir: str, out_dir: str | No
             month_label("payment_date").alias("pay_month"),
         )
         write_parquet(pays, log, mode="append", partition_by=["pay_month"], rebalance=True)
-        touched = pays.select("pay_month").distinct()
-        logged = session.read.parquet(log)
-        month_rows = logged.join(F.broadcast(touched), "pay_month", "left_semi").dropDuplicates(["payment_id"])
+        # A few months, named in the filter so that the rest of the log is not read.
+        touched = [r[0] for r in pays.select("pay_month").distinct().collect()]
+        month_rows = session.read.parquet(log).where(F.col("pay_month").isin(touched)).dropDuplicates(["payment_id"])
         sums = month_rows.groupBy("pay_month", "pay_date").agg(
             F.count(F.lit(1)).alias("payments"), money_sum().alias("revenue")
         )
