@@ -9,6 +9,7 @@ test) is a local one created and registered.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -30,6 +31,16 @@ def ensure_adaptive(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def ensure_importable(spark: SparkSession) -> None:
+    """Let Python workers on this machine import the package from where it was
+    imported here, whatever their working folder is. On a cluster it has to be
+    installed or sent with ``--py-files``."""
+    folder = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    environment = spark.sparkContext.environment
+    if folder not in environment.get("PYTHONPATH", "").split(os.pathsep):
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [folder, environment.get("PYTHONPATH")]))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared work folder, from ``spark.checkpoint.dir``.
 
