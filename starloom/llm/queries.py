@@ -22,12 +22,13 @@ from starloom.llm.substring_dedup import drop_repeated_passages
 from starloom.llm.suffix_dedup import drop_repeated_bytes
 from starloom.llm.toxicity import fit_on_labels, score_toxicity
 from starloom.llm.warc import header_field, read_archives, write_archives
-from starloom.session import ensure_adaptive, new_work_folder
+from starloom.session import ensure_adaptive, ensure_importable, new_work_folder
 from starloom.sources.parquet import read_table
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
     ensure_adaptive(spark)
+    ensure_importable(spark)
     return read_table(spark, source_dir, "documents", ["doc_id", "text"])
 
 
@@ -44,6 +45,7 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Web pages written to WARC archives and read back."""
     ensure_adaptive(spark)
+    ensure_importable(spark)
     folder = new_work_folder(spark, "archives")
     write_archives(read_table(spark, source_dir, "pages"), folder)
     revisit = header_field("WARC-Type") == "revisit"
@@ -75,6 +77,7 @@ def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credentials in documents; ``n_live`` of them are specific to an owner."""
     ensure_adaptive(spark)
+    ensure_importable(spark)
     docs = read_table(spark, source_dir, "documents", ["doc_id", "text", "source"])
     base = F.filter("secrets", lambda s: s["kind"].isin(*BASE_KINDS))
     spans = lambda found: F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
