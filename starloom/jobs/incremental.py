@@ -25,6 +25,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.jobs.io import max_key
 from starloom.jobs.star import (
@@ -108,35 +109,36 @@ def upsert_latest_by_range(
     order_is_unique: bool = False,
     keys_per_range: int = 10_000_000,
 ) -> None:
-    """Merge ``batch`` into a current-state table partitioned by ranges of a
-    numeric ``key``, rewriting only the ranges the batch touches.
+    """Merge ``batch`` into a current-state table kept in ranges of a numeric
+    ``key``, rewriting only the ranges the batch touches.
 
     Suited to keys that grow with arrival (rental ids follow booking order):
     new rows and updates of recent rows fall in the last few ranges, so a
-    batch costs in proportion to its ranges, not to the table. The merged
-    ranges are first written to a staging folder, then copied over the
-    touched partitions with dynamic partition overwrite, so the table is
-    never read and overwritten by the same job; a replayed batch merges to
-    the same rows.
+    batch costs in proportion to its ranges, not to the table. Merged ranges
+    are written once, to a new folder, and become current together when one
+    record names them; until then readers see the old ones, and a batch that
+    failed is simply repeated. Replaced ranges stay on disk for readers that
+    still use them. Rows without a key share a range of their own.
     """
-    target = f"{root}/current"
-    ranged = batch.withColumn(KEY_RANGE, F.floor(F.col(key) / F.lit(keys_per_range)).cast("long"))
-    merged_input = ranged
-    if path_exists(spark, target):
-        # Few values, named in the filter so that other partitions are not read.
-        touched = [r[0] for r in ranged.select(KEY_RANGE).distinct().collect()]
-        existing = spark.read.schema(ranged.schema).parquet(target)
-        merged_input = existing.where(F.col(KEY_RANGE).isin(touched)).unionByName(ranged)
-    merged = latest_per_key(merged_input, [key], order_by, order_is_unique)
-    staging = f"{root}/staging/{new_run_id()}"
-    write_parquet(merged, staging, mode="overwrite", partition_by=[KEY_RANGE], rebalance=True)
-    staged = spark.read.schema(ranged.schema).parquet(staging)
-    write_parquet(staged, target, mode="overwrite", partition_by=[KEY_RANGE], replace_partitions=True)
-
-
-def current_ranged_table(spark: SparkSession, root: str, columns: Sequence[str]) -> DataFrame:
-    """The current-state table kept by ``upsert_latest_by_range``."""
-    return spark.read.parquet(f"{root}/current").select(*columns)
+    number = F.floor(F.col(key) / F.lit(keys_per_range)).cast("long").cast("string")
+    key_range = F.coalesce(number, F.lit("none"))
+    touched = [r[0] for r in batch.select(key_range).distinct().collect()]
+    if not touched:
+        return
+    folders = read_marks(spark, f"{root}/{STATE}")
+    held = [folders[r] for r in touched if r in folders]
+    rows = spark.read.schema(batch.schema).parquet(*held).unionByName(batch) if held else batch
+    merged = latest_per_key(rows, [key], order_by, order_is_unique).withColumn(KEY_RANGE, key_range)
+    run = new_run_id()
+    write_parquet(merged, f"{root}/ranges/{run}", partition_by=[KEY_RANGE], rebalance=True)
+    store_marks(spark, f"{root}/{STATE}", {r: f"{root}/ranges/{run}/{KEY_RANGE}={r}" for r in touched}, run)
+
+
+def current_ranged_table(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The current-state table kept by ``upsert_latest_by_range``; empty
+    before its first batch."""
+    folders = read_marks(spark, f"{root}/{STATE}").values()
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def merge_customer_batch(spark: SparkSession, root: str, customers: DataFrame) -> int:

@@ -89,4 +89,4 @@ def rental_latest_version(spark: SparkSession, source_dir: str, out_dir: str | N
     root = out_dir or new_work_folder(spark, "rental_current")
     rental = _src(spark, source_dir, "rental")
     upsert_latest_by_range(spark, root, rental, "rental_id", "last_update", order_is_unique=True)
-    return current_ranged_table(spark, root, rental.columns)
+    return current_ranged_table(spark, root, rental.schema)

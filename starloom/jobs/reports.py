@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.jobs.star import all_fact_from_sources, paid_fact_from_sources
+from starloom.jobs.star import all_fact_from_sources, dim_customer_load, paid_fact_from_sources
 from starloom.plans import reports
 from starloom.plans.dimensions import dim_customer, dim_film, dim_store
 from starloom.session import ensure_adaptive
@@ -71,7 +71,7 @@ def fact_rental_wide(spark: SparkSession, source_dir: str) -> DataFrame:
     """The all-rental fact denormalized with customer, film, store and calendar attributes."""
     return reports.fact_rental_wide(
         all_fact_from_sources(spark, source_dir),
-        dim_customer(_src(spark, source_dir, "renter")),
+        dim_customer_load(spark, source_dir),
         _src(spark, source_dir, "film"),
         _src(spark, source_dir, "store"),
     )

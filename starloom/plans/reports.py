@@ -7,8 +7,8 @@ combined on the map side and never reaches one task row by row; the
 dimension is then joined to an aggregate whose size is bounded by the
 dimension's, not the fact's.
 
-Counts of distinct rentals are taken per film, customer or day: a rental
-belongs to exactly one film, customer and day, so distinct counts per finer
+A rental belongs to exactly one film, customer, staff member and day, so its
+payments can be summed before any of these are grouped, and counts per finer
 key add up exactly to the coarser one.
 """
 
@@ -36,12 +36,19 @@ def _paid_money() -> F.Column:
     return F.coalesce(money_sum(), F.lit(0).cast(MONEY))
 
 
-def _rental_counts() -> list[F.Column]:
-    return [
-        F.countDistinct("rental_id").alias("rentals"),
-        F.countDistinct(F.when(F.col("amount").isNotNull(), F.col("rental_id"))).alias("paid_rentals"),
+def count_rentals(fact: DataFrame, *keys: str) -> DataFrame:
+    """Rentals, paid rentals and revenue per ``keys``, which every row of a
+    rental shares.
+
+    Payments are first summed per rental, on the key the fact is already
+    grouped by, so plain counts follow where distinct ones would copy rows.
+    """
+    rentals = fact.groupBy("rental_id", *keys).agg(F.count("amount").alias("payments"), money_sum().alias("amount"))
+    return rentals.groupBy(*keys).agg(
+        F.count("rental_id").alias("rentals"),
+        F.count(F.when(F.col("payments") > 0, F.col("rental_id"))).alias("paid_rentals"),
         _paid_money().alias("revenue"),
-    ]
+    )
 
 
 def revenue_by_store_month(paid_fact: DataFrame, dim_store: DataFrame) -> DataFrame:
@@ -58,7 +65,7 @@ def revenue_by_store_month(paid_fact: DataFrame, dim_store: DataFrame) -> DataFr
 
 def revenue_by_category(all_fact: DataFrame, dim_film: DataFrame) -> DataFrame:
     """Rentals, paid rentals and revenue per film category as stored."""
-    per_film = all_fact.groupBy("film_id").agg(*_rental_counts())
+    per_film = count_rentals(all_fact, "film_id")
     films = dim_film.select(F.col("film_key").alias("film_id"), "category")
     return (
         per_film.join(films, "film_id")
@@ -131,7 +138,7 @@ def customer_rental_summary(all_fact: DataFrame, dim_customer: DataFrame) -> Dat
 
 def daily_rentals(all_fact: DataFrame) -> DataFrame:
     """Rentals, paid rentals and revenue per booking day (``date_id``)."""
-    return all_fact.where(F.col("date_id").isNotNull()).groupBy("date_id").agg(*_rental_counts())
+    return count_rentals(all_fact.where(F.col("date_id").isNotNull()), "date_id")
 
 
 def distinct_customers_by_store_month_approx(all_fact: DataFrame, lg_config_k: int = 14) -> DataFrame:
@@ -180,7 +187,9 @@ def fact_rental_wide(
 
     Every attribute comes from a lookup that is unique on its key, through a
     left join, so no row is dropped or repeated; calendar attributes are
-    computed from the rental date by the date dimension's rules.
+    computed from the rental date by the date dimension's rules. Pass a
+    written customer dimension: a hot customer's rows can only be split
+    where the other side is read, not aggregated, in the same stage.
     """
     customers = dim_customer.select(F.col("customer_key").alias("customer_id"), "full_name")
     films = film.select("film_id", "title", "category", "rating")
@@ -224,7 +233,7 @@ def revenue_by_staff_month(rental: DataFrame, payment: DataFrame, staff: DataFra
     d = calendar_date("rental_date")
     booked = bookings(rental).where(F.col("rental_date").isNotNull()).join(staff_stores(staff, store), "staff_id")
     paid = attach_payments(booked.select("rental_id", "rental_date", "staff_id"), payment, "left")
-    return paid.groupBy("staff_id", F.year(d).alias("year"), F.month(d).alias("month")).agg(*_rental_counts())
+    return count_rentals(paid.withColumns({"year": F.year(d), "month": F.month(d)}), "staff_id", "year", "month")
 
 
 def lapsed_customers(all_fact: DataFrame, dim_customer: DataFrame, as_of: str = "2026-01-01", days: int = 90) -> DataFrame:

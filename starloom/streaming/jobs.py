@@ -120,7 +120,7 @@ def rental_current_state_stream(spark: SparkSession, source_dir: str, out_dir: s
         upsert_latest_by_range(batch.sparkSession, target, batch, "rental_id", "last_update", order_is_unique=True)
 
     _run(rentals.writeStream.foreachBatch(handle), f"{root}/_checkpoint")
-    return current_ranged_table(spark, target, rentals.columns)
+    return current_ranged_table(spark, target, rentals.schema)
 
 
 # --- paid fact and date dimension from the rental stream ------------------------------------------

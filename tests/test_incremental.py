@@ -154,17 +154,17 @@ def test_range_upsert_rewrites_only_touched_ranges(spark, sf0001):
     for batch in (newer, older, newer):
         incremental.upsert_latest_by_range(spark, root, batch, "rental_id", "last_update",
                                            order_is_unique=True, keys_per_range=100)
-    got = incremental.current_ranged_table(spark, root, rental.columns)
+    got = incremental.current_ranged_table(spark, root, rental.schema)
     from starloom.plans.quality import rental_latest_version
 
     assert rows_of(got) == rows_of(rental_latest_version(rental))
     # A batch of one rental leaves the files of every other range alone.
-    before = {f for f in spark.read.parquet(f"{root}/current").inputFiles() if "key_range=0/" not in f}
+    before = {f for f in incremental.current_ranged_table(spark, root, rental.schema).inputFiles() if "key_range=0/" not in f}
     one = rental.where("rental_id = 1")
     incremental.upsert_latest_by_range(spark, root, one, "rental_id", "last_update",
                                        order_is_unique=True, keys_per_range=100)
-    after = {f for f in spark.read.parquet(f"{root}/current").inputFiles() if "key_range=0/" not in f}
+    after = {f for f in incremental.current_ranged_table(spark, root, rental.schema).inputFiles() if "key_range=0/" not in f}
     assert before == after
-    assert rows_of(incremental.current_ranged_table(spark, root, rental.columns)) == rows_of(
+    assert rows_of(incremental.current_ranged_table(spark, root, rental.schema)) == rows_of(
         rental_latest_version(rental)
     )
