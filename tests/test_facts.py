@@ -119,17 +119,15 @@ def test_bookings_prefer_a_dated_version(spark):
 
 
 def test_rental_enrich_keeps_every_row_and_column(spark):
-    # The shape of the original job's unit test: already-joined rentals.
     df = spark.createDataFrame(
-        [(1, 101, 11, "2025-01-10", 4.99), (2, 102, 12, "2025-01-12", 2.99)],
-        "rental_id bigint, customer_id bigint, film_id bigint, rental_date string, amount double",
+        [(31, "2023-12-31", "late"), (31, "2023-12-31", "late"), (32, "2024-02-29", None), (33, None, "undated")],
+        "rental_id bigint, rental_date string, note string",
     )
     out = rental_enrich(df)
-    assert {"rental_id", "amount", "date_id", "partition_date"} <= set(out.columns)
-    assert out.count() == 2
-    assert dict(out.dtypes)["amount"] == "double"
-    assert round(out.selectExpr("sum(amount) AS total").first()["total"], 2) == 7.98
-    assert sorted(r["date_id"] for r in out.collect()) == [20250110, 20250112]
+    assert out.columns == ["rental_id", "rental_date", "note", "date_id", "partition_date"]
+    assert rows_of(out.select("rental_id", "note", "date_id").orderBy("rental_id")) == [
+        (31, "late", 20231231), (31, "late", 20231231), (32, None, 20240229), (33, "undated", None)
+    ]
 
 
 def test_dim_customer_keeps_inactive_and_latest(sources):
@@ -139,25 +137,20 @@ def test_dim_customer_keeps_inactive_and_latest(sources):
     assert got == {7: (False, "A@X", "A"), 8: (True, None, "")}
 
 
-def test_dimension_transforms_of_the_original_tests(spark):
+def test_dimensions_rename_the_key_and_keep_the_rest(spark):
     customers = spark.createDataFrame(
-        [(1, "John", "Doe", "john@example.com", True), (2, "Jane", "Smith", "jane@example.com", False)],
-        "customer_id bigint, first_name string, last_name string, email string, active boolean",
+        [(5, "Ana", None, True), (6, None, "Okafor", False), (6, None, "Okafor", False)],
+        "customer_id bigint, first_name string, last_name string, active boolean",
     )
     dim = dim_customer(customers, latest_only=False)
-    assert "customer_key" in dim.columns and dim.count() == 2 and dim.where("active").count() == 1
-    films = spark.createDataFrame(
-        [(10, "Matrix", "Sci-Fi", 136, "R"), (11, "Shrek", "Animation", 90, "PG")],
-        "film_id bigint, title string, category string, length bigint, rating string",
-    )
-    df = dim_film(films)
-    assert "film_key" in df.columns and df.count() == 2 and df.where("category = 'Sci-Fi'").count() == 1
-    stores = spark.createDataFrame(
-        [(1, 2, "123 Main St", "Miami"), (2, 3, "456 Oak St", "Orlando")],
-        "store_id bigint, manager_staff_id bigint, address string, city string",
-    )
-    ds = dim_store(stores)
-    assert "store_key" in ds.columns and ds.count() == 2 and ds.where("city = 'Miami'").count() == 1
+    assert dim.columns == ["customer_key", "first_name", "last_name", "active", "full_name"]
+    assert dim.count() == 3 and dim.where("active").count() == 1
+    films = spark.createDataFrame([(70, "Dust", None), (71, None, 95)], "film_id bigint, title string, length bigint")
+    assert dim_film(films).columns == ["film_key", "title", "length"]
+    assert sorted(rows_of(dim_film(films)), key=lambda r: r[0]) == [(70, "Dust", None), (71, None, 95)]
+    stores = spark.createDataFrame([(4, "Quay 9"), (5, None)], "store_id bigint, address string")
+    assert dim_store(stores).columns == ["store_key", "address"]
+    assert sorted(rows_of(dim_store(stores)), key=lambda r: r[0]) == [(4, "Quay 9"), (5, None)]
 
 
 def test_dim_date_of_an_empty_or_undated_fact(spark):
