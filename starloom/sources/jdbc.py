@@ -58,7 +58,18 @@ def read_jdbc_query(
     The statement is wrapped as a derived table, so Spark can still push
     filters and column pruning on top of it.
     """
-    return read_jdbc_table(spark, url, f"({query}) {alias}", properties=properties)
+    return read_jdbc_table(spark, url, derived_table(query, alias), properties=properties)
+
+
+def derived_table(query: str, alias: str) -> str:
+    """A statement as a table that another statement can select from."""
+    return f"({query.strip().rstrip(';')}) {alias}"
+
+
+def bounds_query(table: str, column: str) -> str:
+    """The smallest and largest value of a column, as a derived table.
+    ``table`` is a name, or a derived table with its alias."""
+    return derived_table(f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}", "bounds")
 
 
 def _column_bounds(
@@ -68,8 +79,7 @@ def _column_bounds(
     column: str,
     options: Mapping[str, str],
 ) -> tuple[int, int]:
-    bounds_query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
-    row = spark.read.format("jdbc").options(**{**options, "dbtable": bounds_query}).load().first()
+    row = spark.read.format("jdbc").options(**{**options, "dbtable": bounds_query(table, column)}).load().first()
     if row is None or row["lo"] is None:
         return (0, 1)
     return (int(row["lo"]), int(row["hi"]))
