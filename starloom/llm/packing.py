@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from starloom.llm.texts import map_texts
 from starloom.session import shared_root
@@ -93,11 +93,10 @@ def pack_documents(
     text_col: str = "text",
     capacity: int = 2048,
     end_id: int = 1,
-    with_ids: bool = True,
 ) -> DataFrame:
     """The pieces of all documents and where each lies in the sequences:
     ``id``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens``,
-    ``sequence_id``, ``offset`` and, if ``with_ids``, the token ``ids``.
+    ``sequence_id``, ``offset`` and the token ``ids``.
 
     Each document's tokens, with ``end_id`` last, are cut at multiples of
     ``capacity``; every token lies in one piece, and pieces fill their
@@ -108,14 +107,16 @@ def pack_documents(
     shared_root(docs.sparkSession)
     tokenize = Tokenize(tokenizer_file)
     fields = [StructField(n, LongType()) for n in ("start", "length", "ids_crc32", "doc_tokens")]
-    piece = StructType([*fields, *[StructField("ids", ArrayType(IntegerType()))] * with_ids])
+    piece = StructType([*fields, StructField("ids", BinaryType())])
+    # Until the pieces have their places, ids take two bytes each where all of the vocabulary fits.
+    packed = "<u2" if max(end_id, *tokenize.ranks.values(), *tokenize.special.values()) < 2**16 else "<u4"
 
     def cut(texts: list[bytes | None]) -> dict[str, list]:
         out = []
         for text in texts:
             ids = np.array([*tokenize(text.decode("utf-8", "replace") if text else ""), end_id], "<u4")
             out.append([
-                {"start": i, "length": len(part), "ids_crc32": crc32(part.tobytes()), "doc_tokens": len(ids)} | ({"ids": part.tolist()} if with_ids else {})
+                {"start": i, "length": len(part), "ids_crc32": crc32(part.tobytes()), "doc_tokens": len(ids), "ids": part.astype(packed).tobytes()}
                 for i in range(0, len(ids), capacity)
                 for part in [ids[i : i + capacity]]
             ])
@@ -134,7 +135,7 @@ def pack_documents(
     bases = counts.select("length", "salt", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("base"))
     own = Window.partitionBy("length", "salt").orderBy("id", "start", "ids_crc32")
     ranked = pieces.withColumn("nth", F.row_number().over(own) - 1).join(bases, ["length", "salt"]).withColumn("rank", F.col("nth") + F.col("base"))
-    return _seat(ranked, places).select("id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *["ids"] * with_ids)
+    return _seat(ranked, places, packed).select("id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def _places(patterns: list[tuple[tuple[int, ...], int]]) -> dict[int, list[tuple[int, int, int]]]:
@@ -154,8 +155,9 @@ def _places(patterns: list[tuple[tuple[int, ...], int]]) -> dict[int, list[tuple
     return places
 
 
-def _seat(ranked: DataFrame, places: dict) -> DataFrame:
-    """Give each ranked piece the run of places its rank falls into."""
+def _seat(ranked: DataFrame, places: dict, packed: str) -> DataFrame:
+    """Give each ranked piece the run of places its rank falls into, and its
+    ids, which come as ``packed`` numbers, as a list."""
     firsts = {k: np.array([p[0] for p in v]) for k, v in places.items()}
 
     def seat(batches):
@@ -165,6 +167,10 @@ def _seat(ranked: DataFrame, places: dict) -> DataFrame:
             for i, (n, r) in enumerate(zip(length.tolist(), rank.tolist(), strict=True)):
                 first, start, at = places[n][int(np.searchsorted(firsts[n], r, side="right")) - 1]
                 sequence[i], offset[i] = start + r - first, at
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(sequence), pa.array(offset)], [*b.schema.names, "sequence_id", "offset"])
+            tokens = np.frombuffer(b"".join(b.column("ids").to_pylist()), packed).astype("<i4")
+            ids = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)).astype(np.int32)), pa.array(tokens))
+            rest = b.drop_columns(["ids"])
+            yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(sequence), pa.array(offset), ids], [*rest.schema.names, "sequence_id", "offset", "ids"])
 
-    return ranked.mapInArrow(seat, StructType([*ranked.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())]))
+    added = [StructField("sequence_id", LongType()), StructField("offset", LongType()), StructField("ids", ArrayType(IntegerType()))]
+    return ranked.mapInArrow(seat, StructType([*ranked.drop("ids").schema.fields, *added]))

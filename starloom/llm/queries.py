@@ -8,9 +8,13 @@ digests so that results stay small and comparable.
 from __future__ import annotations
 
 import os
+from itertools import pairwise
+from zlib import crc32
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from starloom.llm.decontamination import find_benchmark_passages
 from starloom.llm.fingerprints import as_text, fingerprint_edits
@@ -58,11 +62,26 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _with_ids_crc32(pieces: DataFrame) -> DataFrame:
+    """The pieces with ``ids_crc32`` taken from their token ids, as unsigned
+    little-endian numbers of four bytes, in place of the ids."""
+
+    def digest(batches):
+        for b in batches:
+            ids = b.column("ids")
+            tokens, ends = ids.values.to_numpy().astype("<u4", copy=False), ids.offsets.to_numpy()
+            sums = pa.array([crc32(tokens[i:j]) for i, j in pairwise(ends.tolist())], pa.int64())
+            yield b.drop_columns(["ids"]).append_column("ids_crc32", sums)
+
+    rest = pieces.drop("ids_crc32")
+    return rest.mapInArrow(digest, StructType([*rest.drop("ids").schema.fields, StructField("ids_crc32", LongType())]))
+
+
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tokenized documents packed into sequences of 2048 tokens. The tokenizer
     is ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names."""
-    pieces = pack_documents(_documents(spark, source_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), capacity=2048, end_id=1, with_ids=False)
-    return pieces.withColumnRenamed("id", "doc_id")
+    pieces = pack_documents(_documents(spark, source_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), capacity=2048, end_id=1)
+    return _with_ids_crc32(pieces).select(F.col("id").alias("doc_id"), "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ import os
 import pytest
 
 import corpus_pipeline
+from starloom.llm.packing import Tokenize
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
@@ -31,3 +32,6 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert kept["toxicity"] == sorted([*clean, 200, 201, 202, 203, 3, None], key=repr)
     assert kept["near_duplicates"] == sorted([*clean, 201, 202, 203, None], key=repr)
     assert kept["decontamination"] == kept["secrets"] == kept["packing"] == sorted([*clean, 202, 203, None], key=repr)
+    tokenize = Tokenize(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = spark.read.parquet(f"{tmp_path}/out/secrets").collect()
+    assert sorted((r.doc_id, r.ids) for r in docs.where("doc_id is not null").collect()) == sorted((r.doc_id, [*tokenize(r.text or ""), 1]) for r in texts if r.doc_id is not None)

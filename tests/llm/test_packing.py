@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from starloom.llm.packing import Tokenize, pack_documents, pack_lengths
+from starloom.llm.queries import packed_documents
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 needs_file = pytest.mark.skipif(not os.path.exists(FILE), reason="TOKENIZER_DIR names no folder with byte_bpe_50k.json")
@@ -53,3 +54,11 @@ def test_every_token_has_one_place(documents):
     wanted = [(i, s, tuple(ids[s : s + 256]), len(ids)) for i, t in rows for ids in [[*tokenize(t or ""), 1]] for s in range(0, len(ids), 256)]
     assert sorted(((r.id, r.start, tuple(r.ids), r.doc_tokens) for r in got), key=repr) == sorted(wanted, key=repr)
     assert pack_documents(documents([]), FILE).collect() == []
+
+
+@needs_file
+def test_query_digests_the_packed_ids(spark, documents, tmp_path):
+    rows, tokenize = [(1, "a b c"), (2, None), (3, "long text " * 1500)], Tokenize(FILE)
+    documents(rows).write.parquet(f"{tmp_path}/documents.parquet")
+    wanted = [(i, s, crc32(np.array(ids[s : s + 2048], "<u4").tobytes())) for i, t in rows for ids in [[*tokenize(t or ""), 1]] for s in range(0, len(ids), 2048)]
+    assert sorted((r.doc_id, r.start, r.ids_crc32) for r in packed_documents(spark, str(tmp_path)).collect()) == wanted
