@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.session import shared_root
+from starloom.session import new_work_folder
 
 MAGIC = "WARC/1.1\r\n"
 RECORD_END = "\r\n\r\n"
@@ -72,7 +72,8 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 
 
 def _follow(table: pa.Table) -> pa.Table:
-    """For each piece of one file the true record it belongs to, or none."""
+    """The pieces of one file that are no whole record by themselves, each with
+    the true record it belongs to, or none."""
     order = np.lexsort((table.column("nth").to_numpy(), table.column("block").to_numpy()))
     nth, size = table.column("nth").to_numpy()[order], table.column("size").to_numpy()[order]
     span = table.column("span").to_numpy()[order]
@@ -90,40 +91,37 @@ def _follow(table: pa.Table) -> pa.Table:
     reached = reached[:n] & (span > 0)
     owner = np.maximum.accumulate(np.where(reached, np.arange(n), -1))
     inside = (owner >= 0) & (start < start[owner] + span[owner])
-    return pa.table({"nth": nth[inside], "record": nth[owner[inside]]})
+    rest = ~(reached & (span == size + len(MAGIC)))
+    return pa.table({"nth": nth[rest], "record": pa.array(nth[owner[rest]], mask=~inside[rest])})
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The records in the archives of ``folder``: ``header``, ``payload_bytes``,
-    ``payload_digest`` and ``payload``, which is null where a record's payload
-    came in one piece and was only measured.
+    """The records in the archives of ``folder``: ``header``, ``payload``,
+    ``payload_bytes`` and ``payload_digest``. Revisit records have an empty
+    payload; that of the page they refer to is in its own record.
 
     A file is followed from its start until a record ends where no other
     begins. Bytes after that are not records.
     """
-    shared_root(spark)
+    work = new_work_folder(spark, "records")
     pieces = spark.read.option("lineSep", MAGIC).text(folder).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("nth"), "value"
     )
     header = F.substring_index("value", RECORD_END, 1)
     length = F.regexp_extract(header, r"(?im)^Content-Length: *(\d{1,15})", 1)
-    pieces = pieces.select("*", F.octet_length("value").cast("long").alias("size"), header.alias("header"), F.when(length != "", length.cast("long")).alias("length"))
-    before = F.octet_length("header") + len(RECORD_END)
-    whole = F.coalesce(F.col("size") == before + F.col("length") + len(RECORD_END), F.lit(False))
-    payload = F.expr("substring(cast(value as binary), octet_length(header) + 5, int(length))")
-    scanned = pieces.select(
-        "file", "block", "nth", "size", "header", "length",
-        F.coalesce(len(MAGIC) + before + F.col("length") + len(RECORD_END), F.lit(0)).cast("long").alias("span"),
-        F.when(whole, base32_sha1(payload)).alias("digest"), F.when(~whole, F.col("value")).alias("part"),
-    ).checkpoint()
-    owners = scanned.select("file", "block", "nth", "size", "span").groupBy("file").applyInArrow(_follow, "nth long, record long")
-    owned = scanned.join(owners, "nth")
-    single = owned.where("nth = record and digest is not null").select("header", F.col("length").alias("payload_bytes"), F.col("digest").alias("payload_digest"), F.lit(None).cast("binary").alias("payload"))
+    span = len(MAGIC) + F.octet_length(header) + len(RECORD_END) + F.when(length != "", length.cast("long")) + len(RECORD_END)
+    # Pieces are numbered once and kept compressed, with their payloads.
+    pieces.select("*", F.octet_length("value").cast("long").alias("size"), F.coalesce(span, F.lit(0)).cast("long").alias("span")).write.option("compression", "zstd").parquet(f"{work}/pieces")
+    pieces = spark.read.parquet(f"{work}/pieces")
+    # Few pieces are no record by themselves. Written first, their list is known to be small and the payloads need no shuffle.
+    pieces.select("file", "block", "nth", "size", "span").groupBy("file").applyInArrow(_follow, "nth long, record long").write.parquet(f"{work}/parts")
+    parts = spark.read.parquet(f"{work}/parts")
+    single = pieces.join(parts, "nth", "left_anti").select("value")
     # Payloads that hold the opening line came in parts, which are joined by it again.
-    joined = owned.where("part is not null").groupBy("record").agg(F.array_sort(F.collect_list(F.struct("nth", "part"))).alias("parts"), F.max_by("header", F.when(F.col("nth") == F.col("record"), 1)).alias("header"), F.max_by("length", F.when(F.col("nth") == F.col("record"), 1)).alias("length"))
-    text = F.array_join("parts.part", MAGIC)
-    rebuilt = joined.select("header", "length", text.alias("value")).select("header", F.col("length").alias("payload_bytes"), payload.alias("payload"))
-    return single.unionByName(rebuilt.select("header", "payload_bytes", base32_sha1(F.col("payload")).alias("payload_digest"), "payload"))
+    joined = pieces.join(parts.where("record is not null"), "nth").groupBy("record").agg(F.array_sort(F.collect_list(F.struct("nth", "value"))).alias("parts"))
+    records = single.unionByName(joined.select(F.array_join("parts.value", MAGIC).alias("value"))).select(header.alias("header"), "value", length.cast("int").alias("length"))
+    payload = F.expr("substring(cast(value as binary), octet_length(header) + 5, length)")
+    return records.select("header", payload.alias("payload")).select("header", "payload", F.octet_length("payload").cast("long").alias("payload_bytes"), base32_sha1(F.col("payload")).alias("payload_digest"))
 
 
 def header_field(name: str) -> Column:

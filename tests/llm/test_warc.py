@@ -38,6 +38,8 @@ def test_round_trip(spark, tmp_path):
         found = [(number(r[0]), number(r[5]) if r[7] else r[1], r[6].removeprefix("sha1:"), r[3], number(r[4])) for r in got]
         assert sorted(found, key=repr) == sorted(wanted, key=repr)
         assert all(r[7] or r[2] == r[6].removeprefix("sha1:") for r in got)
+        payloads = read_archives(spark, folder).where(header_field("WARC-Type") == "response").select(header_field("X-Page-ID"), "payload").collect()
+        assert sorted(((number(r[0]), bytes(r[1])) for r in payloads), key=repr) == sorted(((i, (t or "").encode()) for (i, _, t), w in zip(rows, wanted, strict=True) if w[3] == "response"), key=repr)
 
 
 def test_empty_table(spark, tmp_path):
