@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.session import shared_root
 
-FRACTION = 1 / 16
+FRACTION = 1 / 2  # texts of 50 words keep about 23 hashes, enough to tell a half from a quarter
 SHINGLE = 5
 ROWS_PER_RANGE = 2000
 MAX_RANGES = 4096
@@ -103,10 +103,11 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     shared_root(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    rows = with_next_document(rows.withColumn("sketch", sketch(F.col("text"))), "id", ["text", "sketch"])
+    # Sketches are made after the exchange: they are larger than the compressed text.
+    rows = with_next_document(rows, "id", ["text"])
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next.text", F.lit(1), half))
-    rows = rows.select("id", F.length("text").cast("long").alias("n_chars"), edited.alias("edited"), "sketch", F.col("next.sketch").alias("next_sketch"))
+    rows = rows.select("id", F.length("text").cast("long").alias("n_chars"), edited.alias("edited"), sketch(F.col("text")).alias("sketch"), sketch(F.col("next.text")).alias("next_sketch"))
     rows = rows.withColumn("edited_sketch", sketch(F.col("edited")))
     return rows.select(
         "id", "n_chars", "edited", "sketch", "edited_sketch",

@@ -34,6 +34,23 @@ def test_containment_is_close_to_the_truth(spark):
     assert got[0][0] > 0.95 and abs(got[1][0] - 0.5) < 0.08
 
 
+def test_short_texts_are_estimated_well(spark):
+    rng, pairs = random.Random(5), []
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    shingles = lambda t: {tuple(t[i : i + 5]) for i in range(len(t) - 4)}
+    for n in (50, 100, 250):
+        for _ in range(40):
+            text = words(n)
+            pairs += [(n, text, text[: n // 2] + words(n // 2)), (0, text, words(1500) + text + words(1500))]
+    got = spark.createDataFrame([(" ".join(a), " ".join(b)) for _, a, b in pairs], "a string, b string").select(containment(sketch(F.col("a")), sketch(F.col("b")))).collect()
+    errors = {}
+    for (n, a, b), r in zip(pairs, got, strict=True):
+        exact = len(shingles(a) & shingles(b)) / min(len(shingles(a)), len(shingles(b)))
+        errors.setdefault(n, []).append(abs(r[0] - exact))
+    assert max(errors.pop(0)) == 0  # a short text within a long one
+    assert all(sum(e) / len(e) < 0.08 and max(e) < 0.25 for e in errors.values())
+
+
 def test_sketches_merge(spark):
     text = " ".join(f"w{i}" for i in range(3000))
     row = spark.createDataFrame([(text,)], "t string").select(sketch(F.col("t")).alias("s"), sketch(F.concat_ws(" ", "t", "t")).alias("twice")).first()
