@@ -2,9 +2,10 @@
 
 Patterns find candidates in every text. Candidate values are then counted over
 the whole corpus, by distinct repositories and owners: a value that many
-owners hold is a widely copied example, one that few hold looks live. Strings
-that merely look random count as secrets only if they are specific to an
-owner in this way.
+of either hold is a widely copied example, one that few hold looks live. Copies
+of a document count once, since they say nothing about the values in it.
+Strings that merely look random count as secrets only if they are specific to
+an owner in this way.
 
 Everything runs as built-in Spark functions. Match positions come from the
 lengths of the texts between matches, which ``split`` gives.
@@ -29,6 +30,7 @@ BASE_KINDS = ("assign", "access", "hex")
 KINDS = tuple(PATTERNS)
 MIN_ASSIGNED = 6  # characters of an assigned value
 MAX_OWNERS = 2  # more owners than these share an example
+MAX_REPOSITORIES = 10  # and so do more repositories, even of one owner
 MASK = "[secret]"
 
 
@@ -45,15 +47,16 @@ def _matches(text: Column, nth: int) -> Column:
     return F.when(text.rlike(pattern), F.transform(found, lambda m: F.struct(F.lit(nth).alias("nth"), m["before"].alias("before"), m["match"].alias("match"), m["value"].alias("value"))))
 
 
-def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repository_col: str = "doc_id", owner_col: str = "source", max_owners: int = MAX_OWNERS) -> tuple[DataFrame, DataFrame]:
+def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repository_col: str = "doc_id", owner_col: str = "source", max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES) -> tuple[DataFrame, DataFrame]:
     """All documents (``row``, ``id``, ``text_hash``), and the secrets found:
     ``row``, ``id``, ``text_hash``, ``kind``, ``start``, ``end``, ``value``,
     ``repositories``, ``owners`` and ``live``.
 
     ``start`` and ``end`` (exclusive) are code points of the whole match, and
-    ``live`` means that at most ``max_owners`` owners hold the value. Strings
-    that only look random are listed if they are live and overlap no other
-    match. Null and empty texts hold nothing. Repeated documents are listed
+    ``live`` means that at most ``max_owners`` owners and ``max_repositories``
+    repositories hold the value; equal texts count as one repository with one
+    owner. Strings that only look random are listed if they are live and
+    overlap no other match. Null and empty texts hold nothing. Repeated documents are listed
     row by row. Unknown owners and repositories are not counted.
     """
     shared_root(docs.sparkSession)
@@ -76,8 +79,9 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     overlaps = loose & (F.coalesce(ended > F.col("start"), F.lit(False)) | F.coalesce(begins < F.col("end"), F.lit(False)))
     placed = placed.withColumn("overlaps", overlaps).where("not overlaps").drop("overlaps", "order", "before", "match").checkpoint()
 
-    held = placed.groupBy("value").agg(F.count_distinct("repository").alias("repositories"), F.count_distinct("owner").alias("owners")).checkpoint()
-    known = placed.join(held, "value").withColumn("live", F.col("owners") <= max_owners).where(~loose | F.col("live"))
+    texts = placed.groupBy("value", "text_hash").agg(F.min("repository").alias("repository"), F.min("owner").alias("owner"))
+    held = texts.groupBy("value").agg(F.count_distinct("repository").alias("repositories"), F.count_distinct("owner").alias("owners")).checkpoint()
+    known = placed.join(held, "value").withColumn("live", (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)).where(~loose | F.col("live"))
     kind = F.element_at(F.array(*map(F.lit, KINDS)), F.col("nth") + 1)
     return scanned.select("row", "id", "text_hash"), known.select("row", "id", "text_hash", kind.alias("kind"), "start", "end", "value", "repositories", "owners", "live")
 
@@ -93,7 +97,7 @@ def list_secrets(documents: DataFrame, secrets: DataFrame) -> DataFrame:
 def mask_live_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repository_col: str = "doc_id", owner_col: str = "source") -> DataFrame:
     """The documents with every live secret's value replaced by ``MASK``.
 
-    Examples that many owners hold stay, as do all columns, rows and texts
+    Widely copied examples stay, as do all columns, rows and texts
     without live secrets.
     """
     _, secrets = find_secrets(docs, id_col, text_col, repository_col, owner_col)
