@@ -24,7 +24,9 @@ from starloom.llm.sharding import shard_documents
 from starloom.llm.simhash import near_duplicate_groups
 from starloom.llm.substring_dedup import drop_repeated_passages
 from starloom.llm.suffix_dedup import drop_repeated_bytes
+from starloom.llm.token_files import read_token_files, write_token_files
 from starloom.llm.toxicity import fit_on_labels, score_toxicity
+from starloom.llm.vector_codes import codebook_digest, compress_vectors, with_group_error
 from starloom.llm.warc import header_field, read_archives, write_archives
 from starloom.session import ensure_adaptive, ensure_importable, new_work_folder
 from starloom.sources.parquet import read_table
@@ -152,3 +154,21 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _documents(spark, source_dir)
     scored = score_toxicity(docs, fit_on_labels(docs, training_labels(spark, source_dir)))
     return scored.select("row.doc_id", F.coalesce(_held_out("row.doc_id"), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Embeddings as codes of 16 bytes, and what the codes lose, also by label."""
+    ensure_adaptive(spark)
+    ensure_importable(spark)
+    coded, books = compress_vectors(read_table(spark, source_dir, "embeddings"), keep=("label",), positions=16, entries=64, rounds=2)
+    return with_group_error(coded, "row.label").select(
+        "row.vec_id", "code", "error", F.col("group_error").alias("label_error"), F.lit(codebook_digest(books)).alias("codebooks_sha256")
+    )
+
+
+def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents written as files of token ids and read back by their keys. The
+    tokenizer is ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names."""
+    folder = new_work_folder(spark, "tokens")
+    write_token_files(_documents(spark, source_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), folder, end_id=2)
+    return read_token_files(spark, folder).select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
