@@ -51,6 +51,13 @@ def _spread(key: np.ndarray, copy: np.ndarray, level: int) -> np.ndarray:
         return mix(key + mix(copy.astype(np.uint64) + STEP * np.uint64(level + 1)))
 
 
+class TokenizeToArray(Tokenize):
+    def __call__(self, text: str) -> np.ndarray:
+        if self._encoding is None:
+            super().__call__("")
+        return self._encoding.encode_to_numpy(text, allowed_special="all", disallowed_special=())
+
+
 class PerfectHash:
     """Slots of keys, in the bytes of one index file.
 
@@ -182,12 +189,12 @@ def write_token_files(
     """
     spark = docs.sparkSession
     work = new_work_folder(spark, "token_files")
-    tokenize = Tokenize(tokenizer_file)
+    tokenize = TokenizeToArray(tokenizer_file)
     width = 2 if max(end_id, *tokenize.ranks.values(), *tokenize.special.values()) < 2**16 else 4
 
     def encode(texts: list[bytes | None]) -> dict[str, list]:
-        ids = [np.array(tokenize(t.decode("utf-8", "replace")) if t else [], f"<u{width}") for t in texts]
-        return {"n_tokens": [len(i) + 1 for i in ids], "ids": [i.tobytes() for i in ids]}
+        ids = [tokenize(t.decode("utf-8", "replace") if t else "") for t in texts]
+        return {"n_tokens": [len(i) + 1 for i in ids], "ids": [i.astype(f"<u{width}").tobytes() for i in ids]}
 
     found = map_texts(docs, text_col, [id_col], StructType([StructField("n_tokens", LongType()), StructField("ids", BinaryType())]), encode)
     found = found.select(F.col(f"row.`{id_col}`").cast("long").alias("id"), F.monotonically_increasing_id().alias("row"), "n_tokens", "ids")
@@ -253,18 +260,27 @@ def read_token_files(spark: SparkSession, folder: str, keys: DataFrame | None =
     sizes = dict(shards)
     before = dict(zip(sizes, np.cumsum([0, *sizes.values()]).tolist(), strict=False))  # in bytes
 
-    def cut(wanted: pa.Table, files: pa.Table) -> pa.Table:
-        if not (len(wanted) and len(files)):
-            return pa.table({"id": pa.array([], pa.int64()), "nth": pa.array([], pa.int64()), "start": pa.array([], pa.int64()), "n_tokens": pa.array([], pa.int64()), "ids": pa.array([], pa.binary())})
-        width, shard = wanted.column("width")[0].as_py(), wanted.column("shard")[0].as_py()
-        tokens = np.frombuffer(files.column("content")[0].as_buffer(), f"<u{width}")
-        offset, n = wanted.column("offset").to_numpy(), wanted.column("n_tokens").to_numpy()
-        ids = [tokens[i:j].astype("<u4").tobytes() for i, j in zip(offset.tolist(), (offset + n).tolist(), strict=True)]
-        start = pa.array(offset + before[shard] // width)
-        return pa.table({"id": wanted.column("id"), "nth": wanted.column("nth"), "start": start, "n_tokens": wanted.column("n_tokens"), "ids": pa.array(ids, pa.binary())})
+    def gather(found: pa.Table) -> pa.Table:
+        columns = [pa.array([found.column(n).to_pylist()], pa.list_(pa.int64())) for n in ("id", "nth", "offset", "n_tokens")]
+        return pa.Table.from_arrays([found.column("shard")[:1], found.column("width")[:1], *columns], ["shard", "width", "id", "nth", "offset", "n_tokens"])
+
+    # One row for each shard, written first: where all of them are small enough to be sent to every task, the ids stay in place.
+    work = new_work_folder(spark, "token_places")
+    lists = ", ".join(f"{n} array<long>" for n in ("id", "nth", "offset", "n_tokens"))
+    places.groupBy("shard").applyInArrow(gather, f"shard long, width long, {lists}").write.parquet(work)
+
+    def cut(batches):
+        for b in batches:
+            for shard, width, data, *wanted in zip(*b.columns, strict=True):
+                tokens = np.frombuffer(data.as_buffer(), f"<u{width.as_py()}")
+                ids, nth, offset, n = (w.values for w in wanted)
+                ends = (offset.to_numpy() + n.to_numpy()).tolist()
+                parts = [tokens[i:j].astype("<u4").tobytes() for i, j in zip(offset.to_pylist(), ends, strict=True)]
+                start = pa.array(offset.to_numpy() + before[shard.as_py()] // width.as_py())
+                yield pa.RecordBatch.from_arrays([ids, nth, start, n, pa.array(parts, pa.binary())], ["id", "nth", "start", "n_tokens", "ids"])
 
     payload = spark.read.format("binaryFile").load(f"{folder}/ids").select(_shard_number().alias("shard"), "content")
-    return places.groupBy("shard").cogroup(payload.groupBy("shard")).applyInArrow(cut, results)
+    return payload.join(spark.read.parquet(work), "shard").select("shard", "width", "content", "id", "nth", "offset", "n_tokens").mapInArrow(cut, results)
 
 
 class TokenReader:
