@@ -13,7 +13,8 @@ A folder of token files holds
 
 A key is a document id and a number that counts the documents with this id from
 0. Finding one reads a few places of one index file and its ids, however large
-the folder is. Spark writes all files, so they can lie in any store it knows.
+the folder is. Spark writes all files. Tasks open them again by their paths, in a
+mounted folder or in a store that Arrow knows, such as HDFS or S3.
 """
 
 from __future__ import annotations
@@ -21,9 +22,12 @@ from __future__ import annotations
 import glob
 import os
 import re
+from itertools import pairwise
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +41,7 @@ from starloom.session import new_work_folder
 
 SHARD_TOKENS = 1 << 24
 BUCKET_KEYS = 1 << 17
+READ_TOKENS = 1 << 20
 
 # Ends every index file. Spark's text files need an end for each row.
 MARK = b"MPHF"
@@ -160,14 +165,19 @@ def _numbered(tokens: DataFrame) -> DataFrame:
     )
 
 
-def _shards(spark: SparkSession, folder: str) -> list[tuple[int, int]]:
-    """Number and bytes of each shard, ascending, from the list of files."""
-    files = spark.read.format("binaryFile").load(f"{folder}/ids").select(_shard_number().alias("shard"), "length")
+def _shards(spark: SparkSession, folder: str) -> list[tuple[int, str, int]]:
+    """Number, path and bytes of each shard, ascending, from the list of files."""
+    files = spark.read.format("binaryFile").load(f"{folder}/ids").select(F.regexp_extract("path", r"part-(\d+)[^/]*$", 1).cast("long"), "path", "length")
     return sorted(tuple(r) for r in files.collect())
 
 
-def _shard_number() -> Column:
-    return F.regexp_extract("path", r"part-(\d+)[^/]*$", 1).cast("long")
+def _open(path: str) -> pa.NativeFile:
+    """A file for random access, by the path that Spark gives for it."""
+    scheme, _, rest = path.rpartition(":/")
+    if scheme in ("", "file"):
+        return pa.OSFile(unquote("/" + rest.lstrip("/")))
+    store, place = FileSystem.from_uri(path)
+    return store.open_input_file(place)
 
 
 def write_token_files(
@@ -207,7 +217,7 @@ def write_token_files(
     payload.write.option("encoding", "ISO-8859-1").option("lineSep", end_id.to_bytes(width, "little").decode("latin-1")).text(f"{folder}/ids")
 
     shards = _shards(spark, folder) if count else []
-    numbers, starts = np.array([s for s, _ in shards]), np.cumsum([0, *(size // width for _, size in shards)])
+    numbers, starts = np.array([s for s, _, _ in shards]), np.cumsum([0, *(size // width for _, _, size in shards)])
     keys = _numbered(tokens) if count else spark.createDataFrame([], "id long, nth long, start long, n_tokens long")
     buckets = max(1, -(-count // bucket_keys))
 
@@ -241,46 +251,44 @@ def read_token_files(spark: SparkSession, folder: str, keys: DataFrame | None =
     shards = _shards(spark, folder) if stored.head(1) else []
     if not shards:
         return spark.createDataFrame([], results)
-    index = spark.read.format("binaryFile").load(f"{folder}/index")
-    buckets = index.select("buckets").first()[0]
+    index = {r.bucket: r.path for r in spark.read.format("binaryFile").load(f"{folder}/index").select("bucket", "path").collect()}
+    buckets = int(re.search(r"buckets=(\d+)", next(iter(index.values())))[1])
 
-    def locate(wanted: pa.Table, files: pa.Table) -> pa.Table:
+    def locate(wanted: pa.Table) -> pa.Table:
+        bucket = wanted.column("bucket")[0].as_py()
         schema = pa.schema([(n, pa.int64()) for n in ("id", "nth", "shard", "offset", "n_tokens", "width")])
-        if not (len(wanted) and len(files)):
+        if bucket not in index:
             return schema.empty_table()
-        held_by = PerfectHash(files.column("content")[0].as_py())
+        with _open(index[bucket]) as file:
+            held_by = PerfectHash(file.read())
         held, slots = held_by.find(wanted.column("key").to_numpy().view(np.uint64), wanted.column("copy").to_numpy())
         found = wanted.select(["id", "nth"]).filter(pa.array(held))
         at = [pa.array(slots[n].astype(np.int64)) for n in ("shard", "offset", "n_tokens")]
         return pa.Table.from_arrays([*found.columns, *at, pa.array(np.full(len(slots), held_by.width))], schema=schema)
 
     hashed = keys.select("id", "nth", *_key(F.col("id"), F.col("nth"))).withColumn("bucket", F.pmod("key", F.lit(buckets)))
-    places = hashed.groupBy("bucket").cogroup(index.select(F.col("bucket").cast("long"), "content").groupBy("bucket"))
-    places = places.applyInArrow(locate, "id long, nth long, shard long, offset long, n_tokens long, width long")
-    sizes = dict(shards)
-    before = dict(zip(sizes, np.cumsum([0, *sizes.values()]).tolist(), strict=False))  # in bytes
+    places = hashed.groupBy("bucket").applyInArrow(locate, "id long, nth long, shard long, offset long, n_tokens long, width long")
+    ends = np.cumsum([size for _, _, size in shards]).tolist()
+    files = {shard: (path, end - size) for (shard, path, size), end in zip(shards, ends, strict=True)}
 
-    def gather(found: pa.Table) -> pa.Table:
-        columns = [pa.array([found.column(n).to_pylist()], pa.list_(pa.int64())) for n in ("id", "nth", "offset", "n_tokens")]
-        return pa.Table.from_arrays([found.column("shard")[:1], found.column("width")[:1], *columns], ["shard", "width", "id", "nth", "offset", "n_tokens"])
-
-    # One row for each shard, written first: where all of them are small enough to be sent to every task, the ids stay in place.
-    work = new_work_folder(spark, "token_places")
-    lists = ", ".join(f"{n} array<long>" for n in ("id", "nth", "offset", "n_tokens"))
-    places.groupBy("shard").applyInArrow(gather, f"shard long, width long, {lists}").write.parquet(work)
-
-    def cut(batches):
+    def fetch(batches):
         for b in batches:
-            for shard, width, data, *wanted in zip(*b.columns, strict=True):
-                tokens = np.frombuffer(data.as_buffer(), f"<u{width.as_py()}")
-                ids, nth, offset, n = (w.values for w in wanted)
-                ends = (offset.to_numpy() + n.to_numpy()).tolist()
-                parts = [tokens[i:j].astype("<u4").tobytes() for i, j in zip(offset.to_pylist(), ends, strict=True)]
-                start = pa.array(offset.to_numpy() + before[shard.as_py()] // width.as_py())
-                yield pa.RecordBatch.from_arrays([ids, nth, start, n, pa.array(parts, pa.binary())], ["id", "nth", "start", "n_tokens", "ids"])
-
-    payload = spark.read.format("binaryFile").load(f"{folder}/ids").select(_shard_number().alias("shard"), "content")
-    return payload.join(spark.read.parquet(work), "shard").select("shard", "width", "content", "id", "nth", "offset", "n_tokens").mapInArrow(cut, results)
+            shard, width, offset, n = (b.column(c).to_numpy() for c in ("shard", "width", "offset", "n_tokens"))
+            # Neighbours are read together, up to some length.
+            new = (shard[1:] != shard[:-1]) | (offset[1:] != offset[:-1] + n[:-1]) | (np.diff(np.cumsum(n) // READ_TOKENS) > 0)
+            cuts = [0, *(np.flatnonzero(new) + 1).tolist(), len(b)] if len(b) else []
+            for i, j in pairwise(cuts):
+                (path, before), first, size = files[int(shard[i])], int(offset[i]), int(width[i])
+                with _open(path) as file:
+                    file.seek(first * size)
+                    tokens = np.frombuffer(file.read(int(n[i:j].sum()) * size), f"<u{size}").astype("<u4").tobytes()
+                at = 4 * (offset[i:j] - first)
+                ids = [tokens[k:m] for k, m in zip(at.tolist(), (at + 4 * n[i:j]).tolist(), strict=True)]
+                part = b.slice(i, j - i)
+                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("nth"), pa.array(offset[i:j] + before // size), part.column("n_tokens"), pa.array(ids, pa.binary())], ["id", "nth", "start", "n_tokens", "ids"])
+
+    near = places.repartition("shard", F.expr(f"offset div {READ_TOKENS}")).sortWithinPartitions("shard", "offset")
+    return near.mapInArrow(fetch, results)
 
 
 class TokenReader:
