@@ -208,7 +208,7 @@ def write_token_files(
 
     found = map_texts(docs, text_col, [id_col], StructType([StructField("n_tokens", LongType()), StructField("ids", BinaryType())]), encode)
     found = found.select(F.col(f"row.`{id_col}`").cast("long").alias("id"), F.monotonically_increasing_id().alias("row"), "n_tokens", "ids")
-    found.write.parquet(f"{work}/tokens")
+    found.write.option("compression", "zstd").parquet(f"{work}/tokens")
     tokens = spark.read.parquet(f"{work}/tokens")
     total, count = tokens.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.count(F.lit(1))).first()
 
