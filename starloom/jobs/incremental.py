@@ -100,44 +100,63 @@ def upsert_latest(
 KEY_RANGE = "key_range"
 
 
-def upsert_latest_by_range(
+def merge_by_range(
     spark: SparkSession,
     root: str,
     batch: DataFrame,
     key: str,
-    order_by: str | Column,
-    order_is_unique: bool = False,
+    merge: Callable[[DataFrame], DataFrame],
     keys_per_range: int = 10_000_000,
-) -> None:
-    """Merge ``batch`` into a current-state table kept in ranges of a numeric
-    ``key``, rewriting only the ranges the batch touches.
-
-    Suited to keys that grow with arrival (rental ids follow booking order):
-    new rows and updates of recent rows fall in the last few ranges, so a
-    batch costs in proportion to its ranges, not to the table. Merged ranges
-    are written once, to a new folder, and become current together when one
-    record names them; until then readers see the old ones, and a batch that
-    failed is simply repeated. Replaced ranges stay on disk for readers that
-    still use them. Rows without a key share a range of their own.
+) -> list[str]:
+    """Merge ``batch`` into a table kept in ranges of a numeric ``key``,
+    rewriting only the ranges the batch touches, and return those ranges.
+
+    ``merge`` gets the stored and the new rows of the touched ranges, with the
+    batch's columns, and returns what the ranges hold from now on; it may add
+    columns. Merged ranges are written once, to a new folder, and become
+    current together when one record names them; until then readers see the
+    old ones, and a batch that failed is simply repeated. Replaced ranges stay
+    on disk for readers that still use them. Rows without a key share a range
+    of their own.
     """
     number = F.floor(F.col(key) / F.lit(keys_per_range)).cast("long").cast("string")
     key_range = F.coalesce(number, F.lit("none"))
     touched = [r[0] for r in batch.select(key_range).distinct().collect()]
     if not touched:
-        return
+        return []
     folders = read_marks(spark, f"{root}/{STATE}")
     held = [folders[r] for r in touched if r in folders]
     rows = spark.read.schema(batch.schema).parquet(*held).unionByName(batch) if held else batch
-    merged = latest_per_key(rows, [key], order_by, order_is_unique).withColumn(KEY_RANGE, key_range)
     run = new_run_id()
-    write_parquet(merged, f"{root}/ranges/{run}", partition_by=[KEY_RANGE], rebalance=True)
+    write_parquet(merge(rows).withColumn(KEY_RANGE, key_range), f"{root}/ranges/{run}", partition_by=[KEY_RANGE], rebalance=True)
     store_marks(spark, f"{root}/{STATE}", {r: f"{root}/ranges/{run}/{KEY_RANGE}={r}" for r in touched}, run)
+    return touched
+
+
+def upsert_latest_by_range(
+    spark: SparkSession,
+    root: str,
+    batch: DataFrame,
+    key: str,
+    order_by: str | Column,
+    order_is_unique: bool = False,
+    keys_per_range: int = 10_000_000,
+) -> list[str]:
+    """Merge ``batch`` into a current-state table kept in ranges of ``key``
+    (see ``merge_by_range``), the newest row of each key winning.
+
+    Suited to keys that grow with arrival (rental ids follow booking order):
+    new rows and updates of recent rows fall in the last few ranges, so a
+    batch costs in proportion to its ranges, not to the table.
+    """
+    return merge_by_range(spark, root, batch, key, lambda rows: latest_per_key(rows, [key], order_by, order_is_unique), keys_per_range)
 
 
-def current_ranged_table(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """The current-state table kept by ``upsert_latest_by_range``; empty
+def current_ranged_table(spark: SparkSession, root: str, schema: StructType | str, ranges: Sequence[str] | None = None) -> DataFrame:
+    """The table kept by ``merge_by_range``, or some of its ranges; empty
     before its first batch."""
-    folders = read_marks(spark, f"{root}/{STATE}").values()
+    marks = read_marks(spark, f"{root}/{STATE}")
+    folders = [folder for name, folder in marks.items() if ranges is None or name in ranges]
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
