@@ -20,6 +20,7 @@ Three patterns, all safe to rerun and to restart after a failure:
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 from collections.abc import Callable, Sequence
 
@@ -32,21 +33,20 @@ from starloom.jobs.star import (
     PAID_SOURCES,
     STAR_JOB,
     STAR_TABLES,
-    dim_date_from_fact_folder,
     star_counts_frame,
 )
 from starloom.operators.dedup import latest_per_key
 from starloom.operators.joins import flag_known_keys
+from starloom.plans.calendar import dim_date
 from starloom.plans.dimensions import dim_customer, dim_film, dim_store
-from starloom.plans.facts import ALL_FACT_COLUMNS, PAID_FACT_COLUMNS, copy_films, fact_rental_all, fact_rental_paid, staff_stores
-from starloom.session import ensure_adaptive, new_work_folder, path_exists
+from starloom.plans.facts import ALL_FACT_COLUMNS, PAID_FACT_COLUMNS, STATIC_PARTITION, copy_films, fact_rental_all, fact_rental_paid, staff_stores
+from starloom.session import ensure_adaptive, new_work_folder
 from starloom.sinks.parquet import replace_parquet, write_parquet
 from starloom.sources.parquet import read_table
 from starloom.state import commit_run, committed_runs, new_run_id, read_mark, read_marks, store_mark, store_marks
 
 STATE = "_state"
 SNAPSHOT_JOB = "snapshot"
-RANGE = "id_range"
 RANGE_IDS = 1_000_000
 
 
@@ -100,6 +100,31 @@ def upsert_latest(
 KEY_RANGE = "key_range"
 
 
+def key_range(key: str, keys_per_range: int) -> Column:
+    """The name of the range a numeric key lies in; 'none' without a key."""
+    return F.coalesce(F.floor(F.col(key) / F.lit(keys_per_range)).cast("long").cast("string"), F.lit("none"))
+
+
+def replace_ranges(spark: SparkSession, root: str, rows: DataFrame, ranges: Sequence[str], key: str, keys_per_range: int, under: str = "") -> int:
+    """Let ``ranges`` of the table under ``root`` hold exactly ``rows``, and
+    return their number. A range without rows is empty from now on.
+
+    Rows are written once, to a new folder (in a subfolder named ``under``, if
+    given), and become current together when one record names them. Until then
+    readers see the old ones, and a run that failed is simply repeated. Replaced
+    ranges stay on disk for readers that still use them.
+    """
+    run = new_run_id()
+    folder = "/".join(filter(None, (f"{root}/ranges/{run}", under)))
+    written = write_parquet(rows.withColumn(KEY_RANGE, key_range(key, keys_per_range)), folder, partition_by=[KEY_RANGE], rebalance=True)
+    held = set()
+    if written:
+        named = spark.read.schema(f"{KEY_RANGE} string").parquet(folder)
+        held = {r[0] for r in named.distinct().collect()}
+    store_marks(spark, f"{root}/{STATE}", {r: f"{folder}/{KEY_RANGE}={r}" if r in held else None for r in ranges}, run)
+    return written
+
+
 def merge_by_range(
     spark: SparkSession,
     root: str,
@@ -113,23 +138,12 @@ def merge_by_range(
 
     ``merge`` gets the stored and the new rows of the touched ranges, with the
     batch's columns, and returns what the ranges hold from now on; it may add
-    columns. Merged ranges are written once, to a new folder, and become
-    current together when one record names them; until then readers see the
-    old ones, and a batch that failed is simply repeated. Replaced ranges stay
-    on disk for readers that still use them. Rows without a key share a range
-    of their own.
+    columns. Rows without a key share a range of their own.
     """
-    number = F.floor(F.col(key) / F.lit(keys_per_range)).cast("long").cast("string")
-    key_range = F.coalesce(number, F.lit("none"))
-    touched = [r[0] for r in batch.select(key_range).distinct().collect()]
-    if not touched:
-        return []
-    folders = read_marks(spark, f"{root}/{STATE}")
-    held = [folders[r] for r in touched if r in folders]
-    rows = spark.read.schema(batch.schema).parquet(*held).unionByName(batch) if held else batch
-    run = new_run_id()
-    write_parquet(merge(rows).withColumn(KEY_RANGE, key_range), f"{root}/ranges/{run}", partition_by=[KEY_RANGE], rebalance=True)
-    store_marks(spark, f"{root}/{STATE}", {r: f"{root}/ranges/{run}/{KEY_RANGE}={r}" for r in touched}, run)
+    touched = [r[0] for r in batch.select(key_range(key, keys_per_range)).distinct().collect()]
+    if touched:
+        rows = current_ranged_table(spark, root, batch.schema, touched).unionByName(batch)
+        replace_ranges(spark, root, merge(rows), touched, key, keys_per_range)
     return touched
 
 
@@ -153,10 +167,10 @@ def upsert_latest_by_range(
 
 
 def current_ranged_table(spark: SparkSession, root: str, schema: StructType | str, ranges: Sequence[str] | None = None) -> DataFrame:
-    """The table kept by ``merge_by_range``, or some of its ranges; empty
+    """The table kept in ranges under ``root``, or some of its ranges; empty
     before its first batch."""
     marks = read_marks(spark, f"{root}/{STATE}")
-    folders = [folder for name, folder in marks.items() if ranges is None or name in ranges]
+    folders = [folder for name, folder in marks.items() if folder and (ranges is None or name in ranges)]
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
@@ -262,6 +276,19 @@ def range_contents(tables: dict[str, DataFrame], width: int = RANGE_IDS) -> dict
     return {r["range"]: f"{r['n']}:{r['sum']}" for r in found.collect()}
 
 
+def arrived(tables: dict[str, DataFrame]) -> str | None:
+    """A digest of the files behind ``tables`` and of what is taken from them,
+    or null where a table isn't read from files."""
+    digest = hashlib.sha256()
+    for name, table in sorted(tables.items()):
+        files = sorted(table.inputFiles())
+        if not files:
+            return None
+        plan = table._jdf.queryExecution().analyzed().canonicalized().toString()
+        digest.update("\n".join((name, plan, *files, "")).encode())
+    return digest.hexdigest()
+
+
 def refresh_facts(
     spark: SparkSession,
     tables: dict[str, DataFrame],
@@ -274,23 +301,40 @@ def refresh_facts(
     A range of rentals is rebuilt if its contents differ from those recorded
     when it was last written, whatever brought the change: new rentals or
     versions, late payments with old stamps, or a lookup row that arrived
-    after its rentals. A rental never leaves its range, so its old rows are
-    always replaced. Contents are recorded after the write; a failed run is
+    after its rentals or left. A rental never leaves its range, so its old rows
+    are always replaced, also by none. Where no file has arrived since the last
+    run, no table is read. State is recorded after the write; a failed run is
     simply repeated. Returns the rows written, or None when nothing changed.
     """
     state = f"{root}/{STATE}"
-    seen, now = read_marks(spark, state), range_contents(tables, width)
-    touched = sorted(r for r, contents in now.items() if seen.get(f"range.{r}") != contents)
-    if not touched:
+    seen, files = read_marks(spark, state), arrived(tables)
+    if files is not None and seen.get("files") == files:
         return None
-    inside = F.col("rental_id").between(touched[0] * width, (touched[-1] + 1) * width - 1) & _id_range(width).isin(touched)
-    part = dict(tables, rental=tables["rental"].where(inside), payment=tables["payment"].where(inside))
+    now = range_contents(tables, width)
+    known = {int(name.removeprefix("range.")) for name, contents in seen.items() if name.startswith("range.") and contents}
+    touched = sorted(r for r in now.keys() | known if seen.get(f"range.{r}") != now.get(r))
     rows = 0
-    for name, build in builds.items():
-        fact = build(part).withColumn(RANGE, _id_range(width))
-        rows += write_parquet(fact, f"{root}/{name}", mode="overwrite", partition_by=["partition_date", RANGE], replace_partitions=True, rebalance=True)
-    store_marks(spark, state, {f"range.{r}": now[r] for r in touched}, new_run_id())
-    return rows
+    if touched:
+        inside = F.col("rental_id").between(touched[0] * width, (touched[-1] + 1) * width - 1) & _id_range(width).isin(touched)
+        part = dict(tables, rental=tables["rental"].where(inside), payment=tables["payment"].where(inside))
+        for name, build in builds.items():
+            fact = build(part).drop("partition_date")
+            rows += replace_ranges(spark, f"{root}/{name}", fact, [str(r) for r in touched], "rental_id", width, f"partition_date={STATIC_PARTITION}")
+    store_marks(spark, state, {"files": files, **{f"range.{r}": now.get(r) for r in touched}}, new_run_id())
+    return rows if touched else None
+
+
+# What an empty fact looks like, and the types read back.
+FACT_TYPES = {
+    "rental_id": "long", "rental_date": "timestamp_ntz", "date_id": "int", "customer_id": "long",
+    "film_id": "long", "store_id": "long", "amount": "decimal(5,2)", "payment_date": "timestamp_ntz",
+}
+
+
+def read_ranged_fact(spark: SparkSession, root: str, columns: Sequence[str]) -> DataFrame:
+    """A fact kept in ranges of rentals under ``root``."""
+    schema = ", ".join(f"{c} {FACT_TYPES[c]}" for c in columns if c in FACT_TYPES)
+    return current_ranged_table(spark, root, schema).withColumn("partition_date", F.lit(STATIC_PARTITION)).select(*columns)
 
 
 def _paid_fact(t: dict[str, DataFrame]) -> DataFrame:
@@ -308,7 +352,7 @@ def refresh_all_fact(spark: SparkSession, tables: dict[str, DataFrame], root: st
 
 def read_all_fact(spark: SparkSession, root: str) -> DataFrame:
     """The incrementally maintained all-rental fact, fact columns only."""
-    return spark.read.parquet(f"{root}/fact_rental_all").select(*ALL_FACT_COLUMNS)
+    return read_ranged_fact(spark, f"{root}/fact_rental_all", ALL_FACT_COLUMNS)
 
 
 ALL_SOURCES = ("rental", "payment", "inventory", "film", "renter", "staff", "store")
@@ -347,7 +391,8 @@ def refresh_star(spark: SparkSession, tables: dict[str, DataFrame], root: str) -
 
     Facts recompute the ranges of rentals whose contents changed; the customer
     dimension takes an upsert, in which the newest version wins; film and
-    store are small and replaced; the date dimension gains only days it lacks.
+    store are small and replaced; so is the date dimension, made from one
+    column of the paid fact.
     State advances only after its write. Returns the rows each table holds
     afterwards.
     """
@@ -357,30 +402,19 @@ def refresh_star(spark: SparkSession, tables: dict[str, DataFrame], root: str) -
     merge_customer_batch(spark, f"{root}/dim_customer", tables["renter"])
     replace_parquet(dim_film(tables["film"]), f"{root}/dim_film")
     replace_parquet(dim_store(tables["store"]), f"{root}/dim_store")
-    extend_dim_date(spark, f"{root}/dim_date", dim_date_from_fact_folder(spark, f"{root}/fact_rental_paid"))
+    days = dim_date(read_refreshed_star_table(spark, root, "fact_rental_paid").select("rental_date"))
+    replace_parquet(days, f"{root}/dim_date", single_file=True)
     run = new_run_id()
     counts = star_table_counts(spark, root)
     commit_run(spark, state, STAR_JOB, run, sum(counts.values()), json.dumps({"folder": root, "counts": counts}))
     return counts
 
 
-def extend_dim_date(spark: SparkSession, folder: str, candidate: DataFrame) -> int:
-    """Append to the date dimension the days of ``candidate`` it lacks.
-
-    The dimension is bounded by the calendar (one row per day), so the
-    comparison is a join of two day-sized tables. Returns the days added.
-    """
-    new_days = candidate
-    if path_exists(spark, folder):
-        new_days = candidate.join(spark.read.parquet(folder).select("date_id"), "date_id", "left_anti")
-    return write_parquet(new_days.repartition(1), folder, mode="append")
-
-
 def star_table_counts(spark: SparkSession, root: str) -> dict[str, int]:
     """Rows currently held by each table of the incrementally kept star."""
     tables = {
-        "fact_rental_paid": spark.read.parquet(f"{root}/fact_rental_paid"),
-        "fact_rental_all": spark.read.parquet(f"{root}/fact_rental_all"),
+        "fact_rental_paid": read_ranged_fact(spark, f"{root}/fact_rental_paid", PAID_FACT_COLUMNS),
+        "fact_rental_all": read_all_fact(spark, root),
         "dim_customer": current_table(spark, f"{root}/dim_customer"),
         "dim_film": spark.read.parquet(f"{root}/dim_film"),
         "dim_store": spark.read.parquet(f"{root}/dim_store"),
@@ -397,12 +431,11 @@ def read_refreshed_star_table(spark: SparkSession, root: str, table: str) -> Dat
     """One table of the incrementally kept star under ``root``."""
     if table == "dim_customer":
         return current_table(spark, f"{root}/dim_customer")
-    df = spark.read.parquet(f"{root}/{table}")
     if table == "fact_rental_paid":
-        return df.select(*PAID_FACT_COLUMNS)
+        return read_ranged_fact(spark, f"{root}/fact_rental_paid", PAID_FACT_COLUMNS)
     if table == "fact_rental_all":
-        return df.select(*ALL_FACT_COLUMNS)
-    return df
+        return read_all_fact(spark, root)
+    return spark.read.parquet(f"{root}/{table}")
 
 
 def star_schema_incremental_refresh(

@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.plans import quality
-from starloom.session import ensure_adaptive, new_work_folder
+from starloom.jobs.star import PAID_SOURCES, fact_rental_paid_load
+from starloom.plans import quality, reconciliation
+from starloom.session import ensure_adaptive, new_work_folder, shared_root
 from starloom.sinks.parquet import write_parquet
 from starloom.sources.parquet import read_table
 
@@ -90,3 +91,21 @@ def rental_latest_version(spark: SparkSession, source_dir: str, out_dir: str | N
     rental = _src(spark, source_dir, "rental")
     upsert_latest_by_range(spark, root, rental, "rental_id", "last_update", order_is_unique=True)
     return current_ranged_table(spark, root, rental.schema)
+
+
+def payment_reconciliation(spark: SparkSession, source_dir: str, fact_dir: str | None = None) -> DataFrame:
+    """Per month, how much of the money received reached the paid-rental fact,
+    and why the rest did not.
+
+    The fact written in ``fact_dir`` is audited; without one it is loaded first.
+    Raises ``ReconciliationError`` if its rows or money differ from what the
+    payments say.
+    """
+    source = {n: _src(spark, source_dir, n) for n in PAID_SOURCES}
+    fact = spark.read.parquet(fact_dir) if fact_dir else fact_rental_paid_load(spark, source_dir)
+    monthly = reconciliation.by_month(reconciliation.payment_fates(source["payment"], source["rental"], source["inventory"], source["staff"], source["store"]))
+    # A few rows for each month, kept for the check and the result.
+    shared_root(spark)
+    monthly = monthly.checkpoint()
+    reconciliation.check_fact(monthly, fact)
+    return monthly

@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions.dates import calendar_date, date_key, month_label
-from starloom.jobs.incremental import current_ranged_table, upsert_latest_by_range
+from starloom.jobs.incremental import current_ranged_table, merge_by_range, read_ranged_fact, replace_ranges, upsert_latest_by_range
+from starloom.operators.dedup import latest_per_key
 from starloom.plans.calendar import DIM_DATE_COLUMNS, with_calendar
-from starloom.plans.facts import BOOKING_COLUMNS, PAID_FACT_COLUMNS, STATIC_PARTITION, copy_films, staff_stores
+from starloom.plans.facts import BOOKING_COLUMNS, PAID_FACT_COLUMNS, STATIC_PARTITION, copy_films, fact_rental_paid, staff_stores
 from starloom.plans.reports import money_sum
+from starloom.plans.visits import visits
 from starloom.session import ensure_adaptive, new_work_folder, path_exists
 from starloom.sinks.parquet import write_parquet
 from starloom.sources.parquet import read_table, table_path
@@ -143,31 +145,38 @@ def _paid_rows(spark: SparkSession, source_dir: str, rentals: DataFrame) -> Data
     return rentals.join(payments, "rental_id").join(copies, "inventory_id").join(staffed, "staff_id")
 
 
-def fact_rental_stream_load(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def fact_rental_stream_load(spark: SparkSession, source_dir: str, out_dir: str | None = None, rentals_per_range: int = 1_000_000) -> DataFrame:
     """Keep the paid fact current from the rental table read as a stream.
 
-    The first row of each ``rental_id`` enters the fact; later rows of it (a
-    return update or a re-delivered copy) are dropped by streaming
-    de-duplication, whose per-key state lives in the checkpoint. New rows are
-    appended under ``partition_date=static`` through the file sink, which
-    commits each batch exactly once.
+    Each micro-batch is merged into the current bookings, which are kept in
+    ranges of ``rental_id``, and the fact rows of the touched ranges are built
+    anew. So a later version corrects what an earlier one had wrong, such as a
+    missing ``rental_date``, while return updates and copies change nothing.
+    Rentals may come in any order; ids follow booking order, so a batch mostly
+    touches the newest ranges. A batch replayed after a failure finds its
+    bookings merged already and writes the same rows again.
     """
     ensure_adaptive(spark)
     root = out_dir or new_work_folder(spark, "fact_rental_stream")
-    rentals = stream_table(spark, source_dir, "rental").select(*BOOKING_COLUMNS).dropDuplicates(["rental_id"])
-    fact = _paid_rows(spark, source_dir, rentals).select(
-        "amount",
-        "rental_date",
-        date_key("rental_date").alias("date_id"),
-        "customer_id",
-        "film_id",
-        "store_id",
-        F.lit(STATIC_PARTITION).alias("partition_date"),
-    )
-    sink = f"{root}/fact_rental_paid"
-    _run(fact.writeStream.format("parquet").option("path", sink).partitionBy("partition_date"),
-         f"{root}/_checkpoint")
-    return spark.read.schema(fact.schema).parquet(sink).select(*PAID_FACT_COLUMNS)
+    bookings_dir, fact_dir = f"{root}/bookings", f"{root}/fact_rental_paid"
+    rentals = stream_table(spark, source_dir, "rental").select(*BOOKING_COLUMNS, "last_update").where("rental_id IS NOT NULL")
+    # A dated version beats newer ones that lost their date.
+    newest = F.struct(F.col("rental_date").isNotNull(), F.col("last_update"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        touched = upsert_latest_by_range(session, bookings_dir, batch, "rental_id", newest, order_is_unique=True, keys_per_range=rentals_per_range)
+        if not touched:
+            return
+        booked = current_ranged_table(session, bookings_dir, batch.schema, touched)
+        payment, inventory, staff, store = (read_table(session, source_dir, n) for n in ("payment", "inventory", "staff", "store"))
+        low, high = min(map(int, touched)) * rentals_per_range, (max(map(int, touched)) + 1) * rentals_per_range
+        near = payment.where((F.col("rental_id") >= low) & (F.col("rental_id") < high))
+        fact = fact_rental_paid(booked, near, inventory, staff, store, carry=("rental_id",)).drop("partition_date")
+        replace_ranges(session, fact_dir, fact, touched, "rental_id", rentals_per_range, f"partition_date={STATIC_PARTITION}")
+
+    _run(rentals.writeStream.foreachBatch(handle), f"{root}/_checkpoint")
+    return read_ranged_fact(spark, fact_dir, PAID_FACT_COLUMNS)
 
 
 def dim_date_stream_update(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -192,6 +201,41 @@ def dim_date_stream_update(spark: SparkSession, source_dir: str, out_dir: str |
     return spark.read.schema(dim.schema).parquet(sink).select(*DIM_DATE_COLUMNS)
 
 
+# --- customers' visits -------------------------------------------------------------------------
+
+VISIT_SCHEMA = "customer_id long, store_id long, visit_start timestamp_ntz, visit_end timestamp_ntz, rentals long"
+
+
+def customer_visits(
+    spark: SparkSession, source_dir: str, gap: int = 120, out_dir: str | None = None, customers_per_range: int = 100_000
+) -> DataFrame:
+    """Group each customer's rentals at a store into visits, from the rental
+    table read as a stream (see ``plans.visits``).
+
+    Each micro-batch is merged into the current bookings, which are kept in
+    ranges of customers, and the visits of the touched ranges are built anew.
+    However late a rental comes, it lengthens its visit or joins two, which a
+    session window with a watermark could not do.
+    """
+    ensure_adaptive(spark)
+    root = out_dir or new_work_folder(spark, "customer_visits")
+    bookings_dir, visits_dir = f"{root}/bookings", f"{root}/visits"
+    rentals = stream_table(spark, source_dir, "rental").select("rental_id", "customer_id", "staff_id", "rental_date", "last_update")
+    newest = F.struct(F.col("rental_date").isNotNull(), F.col("last_update"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        merge = lambda rows: latest_per_key(rows, ["rental_id"], newest, order_is_unique=True)
+        touched = merge_by_range(session, bookings_dir, batch, "customer_id", merge, customers_per_range)
+        if touched:
+            booked = current_ranged_table(session, bookings_dir, batch.schema, touched)
+            found = visits(booked, read_table(session, source_dir, "staff"), gap)
+            replace_ranges(session, visits_dir, found, touched, "customer_id", customers_per_range)
+
+    _run(rentals.writeStream.foreachBatch(handle), f"{root}/_checkpoint")
+    return current_ranged_table(spark, visits_dir, VISIT_SCHEMA)
+
+
 # --- rentals joined with payments, both streamed -------------------------------------------------
 
 
@@ -259,6 +303,7 @@ def rental_payment_stream_join(
 
 
 __all__ = [
+    "customer_visits",
     "daily_revenue_stream",
     "dim_date_stream_update",
     "fact_rental_stream_load",

@@ -168,3 +168,28 @@ def test_range_upsert_rewrites_only_touched_ranges(spark, sf0001):
     assert rows_of(incremental.current_ranged_table(spark, root, rental.schema)) == rows_of(
         rental_latest_version(rental)
     )
+
+
+def test_emptied_ranges_lose_their_rows(spark, sf0001):
+    full = {n: spark.read.parquet(f"{sf0001}/{n}.parquet") for n in incremental.ALL_SOURCES}
+    root = _fresh()
+    assert incremental.refresh_all_fact(spark, full, root, width=500) > 0
+    incremental.refresh_all_fact(spark, dict(full, inventory=full["inventory"].where("inventory_id < 0")), root, width=500)
+    assert incremental.read_all_fact(spark, root).count() == 0
+    few = dict(full, rental=full["rental"].where("rental_id < 700"), payment=full["payment"].where("rental_id < 700"))
+    incremental.refresh_all_fact(spark, full, root, width=500)
+    incremental.refresh_all_fact(spark, few, root, width=500)
+    assert rows_of(incremental.read_all_fact(spark, root)) == rows_of(star.all_fact_from_sources(spark, sf0001).where("rental_id < 700"))
+
+
+def test_run_without_new_files_reads_no_rows(spark, sf0001, monkeypatch):
+    src = _fresh()
+    _copy_tables(spark, sf0001, src, F.col("rental_id") <= 800, incremental.ALL_SOURCES)
+    read = lambda: {n: spark.read.parquet(f"{src}/{n}.parquet") for n in incremental.ALL_SOURCES}
+    root, real, runs = _fresh(), incremental.range_contents, []
+    monkeypatch.setattr(incremental, "range_contents", lambda *a: runs.append(1) or real(*a))
+    assert incremental.refresh_all_fact(spark, read(), root) > 0
+    assert incremental.refresh_all_fact(spark, read(), root) is None and len(runs) == 1
+    spark.read.parquet(f"{sf0001}/rental.parquet").where("rental_id > 800").write.mode("append").parquet(f"{src}/rental.parquet")
+    assert incremental.refresh_all_fact(spark, read(), root) > 0 and len(runs) == 2
+    assert rows_of(incremental.read_all_fact(spark, root)) == rows_of(star.all_fact_from_sources(spark, sf0001))

@@ -5,11 +5,14 @@ import collections
 
 import pytest
 
-from starloom.jobs import basics, incremental, io, quality, reports, star
+from starloom.jobs import basics, copies, customers, history, incremental, io, quality, reports, star
 from starloom.jobs.basics import BASIC_SQL
-from starloom.plans import dimensions, facts
+from starloom.plans import copies as copies_sql
+from starloom.plans import dimensions, facts, reconciliation
+from starloom.plans import history as history_sql
 from starloom.plans import quality as q
 from starloom.plans.reports import REPORT_SQL
+from starloom.plans.visits import CUSTOMER_VISITS_SQL
 from starloom.streaming import jobs as streams
 from tests.conftest import duckdb_rows
 
@@ -56,6 +59,15 @@ CASES = {
     "daily_revenue_stream": (streams.daily_revenue_stream, streams.DAILY_REVENUE_SQL),
     "rental_current_state_stream": (streams.rental_current_state_stream, q.RENTAL_LATEST_VERSION_SQL),
     "dim_date_stream_update": (streams.dim_date_stream_update, BASIC_SQL["dim_date_load"]),
+    "fact_rental_stream_load": (streams.fact_rental_stream_load, facts.PAID_FACT_SQL),
+    "customer_visits": (streams.customer_visits, CUSTOMER_VISITS_SQL),
+    "dim_customer_history": (history.dim_customer_history, history_sql.CUSTOMER_HISTORY_SQL),
+    "fact_rental_customer_asof": (history.fact_rental_customer_asof, history.FACT_CUSTOMER_ASOF_SQL),
+    "film_utilization": (copies.film_utilization, copies_sql.FILM_UTILIZATION_SQL),
+    "inventory_without_rentals": (copies.inventory_without_rentals, copies_sql.INVENTORY_WITHOUT_RENTALS_SQL),
+    "unrecorded_returns": (copies.unrecorded_returns, copies_sql.UNRECORDED_RETURNS_SQL),
+    "customer_cohort_retention": (customers.customer_cohort_retention, customers.COHORT_RETENTION_SQL),
+    "payment_reconciliation": (quality.payment_reconciliation, reconciliation.PAYMENT_RECONCILIATION_SQL),
 }
 CASES.update({name: (getattr(reports, name), sql) for name, sql in REPORT_SQL.items()})
 BASIC_JOBS = {
