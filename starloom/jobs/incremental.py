@@ -2,11 +2,11 @@
 
 Three patterns, all safe to rerun and to restart after a failure:
 
-- Upsert by key (``upsert_latest``): the current table is a snapshot folder;
-  a batch is merged into it by keeping, per key, the row with the greatest
-  ordering value, and the merged snapshot is written to a new folder that
-  becomes current only when a commit record names it. An older version never
-  replaces a newer one, and applying a batch twice changes nothing.
+- Upsert by key (``upsert_latest_by_range``): the current table is kept in
+  ranges of its key; a batch is merged into those it touches by keeping, per
+  key, the row with the greatest ordering value, and merged ranges become
+  current only when a record names them. An older version never replaces a
+  newer one, and applying a batch twice changes nothing.
 - Append by id high-water mark (``load_paid_fact_batch``): rows with an id
   above the stored mark are loaded into their own batch partition with
   dynamic partition overwrite, and the mark advances only after the write;
@@ -43,60 +43,15 @@ from starloom.plans.facts import ALL_FACT_COLUMNS, PAID_FACT_COLUMNS, STATIC_PAR
 from starloom.session import ensure_adaptive, new_work_folder
 from starloom.sinks.parquet import replace_parquet, write_parquet
 from starloom.sources.parquet import read_table
-from starloom.state import commit_run, committed_runs, new_run_id, read_mark, read_marks, store_mark, store_marks
+from starloom.state import commit_run, new_run_id, read_mark, read_marks, store_mark, store_marks
 
 STATE = "_state"
-SNAPSHOT_JOB = "snapshot"
 RANGE_IDS = 1_000_000
 
 
 # --- upsert by key ---------------------------------------------------------------------------
 
 
-def current_snapshot(spark: SparkSession, root: str) -> str | None:
-    """Folder of the committed current snapshot under ``root``, or None."""
-    runs = committed_runs(spark, f"{root}/{STATE}", SNAPSHOT_JOB)
-    row = runs.orderBy(F.col("seq").desc()).select("detail").first()
-    return None if row is None else row["detail"]
-
-
-def current_table(spark: SparkSession, root: str) -> DataFrame:
-    """The committed current snapshot under ``root``."""
-    folder = current_snapshot(spark, root)
-    if folder is None:
-        raise FileNotFoundError(f"no committed snapshot under {root}")
-    return spark.read.parquet(folder)
-
-
-def upsert_latest(
-    spark: SparkSession,
-    root: str,
-    batch: DataFrame,
-    keys: Sequence[str],
-    order_by: str | Column,
-    order_is_unique: bool = False,
-) -> int:
-    """Merge ``batch`` into the current table under ``root``, newest row per
-    key winning, and return the rows of the new current table.
-    ``order_is_unique`` is passed to ``latest_per_key``.
-
-    The merge is one grouped aggregate over the current snapshot and the
-    batch (partial aggregation keeps one candidate per key per task); the
-    result is written to a fresh folder, and the commit that makes it current
-    is recorded only after that write succeeded.
-    """
-    folder = current_snapshot(spark, root)
-    merged_input = batch
-    if folder is not None:
-        merged_input = spark.read.schema(batch.schema).parquet(folder).unionByName(batch)
-    merged = latest_per_key(merged_input, keys, order_by, order_is_unique)
-    run = new_run_id()
-    target = f"{root}/snapshots/{run}"
-    rows = replace_parquet(merged, target)
-    commit_run(spark, f"{root}/{STATE}", SNAPSHOT_JOB, run, rows, target)
-    return rows
-
-
 KEY_RANGE = "key_range"
 
 
@@ -174,11 +129,20 @@ def current_ranged_table(spark: SparkSession, root: str, schema: StructType | st
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def merge_customer_batch(spark: SparkSession, root: str, customers: DataFrame) -> int:
+def merge_customer_batch(spark: SparkSession, root: str, customers: DataFrame, customers_per_range: int = 1_000_000) -> None:
     """Upsert a batch of customer-master rows into the customer dimension
     under ``root``; a row with an older ``last_update`` never replaces a newer
-    one, and the dimension never holds a key twice."""
-    return upsert_latest(spark, root, dim_customer(customers), ["customer_key"], "last_update")
+    one, and the dimension never holds a key twice. Only the ranges of
+    customers that the batch names are written anew."""
+    upsert_latest_by_range(spark, root, dim_customer(customers), "customer_key", "last_update", keys_per_range=customers_per_range)
+
+
+def current_table(spark: SparkSession, root: str) -> DataFrame:
+    """The table kept in ranges under ``root``, with the columns it was written with."""
+    folders = [folder for folder in read_marks(spark, f"{root}/{STATE}").values() if folder]
+    if not folders:
+        raise FileNotFoundError(f"nothing was merged under {root} yet")
+    return spark.read.parquet(*folders)
 
 
 def dim_customer_merge(
@@ -465,5 +429,5 @@ __all__ = [
     "fact_rental_incremental_load",
     "refresh_star",
     "star_schema_incremental_refresh",
-    "upsert_latest",
+    "upsert_latest_by_range",
 ]
