@@ -1,15 +1,15 @@
 """Near-duplicate groups by SimHash fingerprints.
 
-Multi-index hashing: two fingerprints that differ in at most ``max_bits`` bits
-have a value between them that half of these changes reach from either side.
-Each fingerprint is therefore entered in the table under every value in a
-small Hamming ball around it, the changes enumerated segment by segment.
-Fingerprints that meet under one value are matches, and their complete
-distance is verified.
-
-A table keyed by one segment alone would put a whole family of near copies
-into one bucket and compare all its pairs. Here the other segments are part of
-the key, so that a bucket holds at most as many fingerprints as a ball.
+Multi-index hashing: a fingerprint is cut into two segments, and each segment
+has a table of the fingerprints that hold a value there. If two fingerprints
+differ in at most ``max_bits`` bits, one of their segments differs in at most
+half as many. So each fingerprint looks up the small Hamming ball around each
+of its segments, and the complete distance to every match is verified.
+
+Families of near copies can share one segment's value by the million.
+Comparing them all in pairs would take the square of that. Fingerprints that
+look up such a crowded value are therefore matched by a finer table, whose
+keys hold the other segment too.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from xxhash import xxh64_intdigest
@@ -26,7 +26,7 @@ from starloom.llm.components import connected_components
 from starloom.llm.texts import map_texts
 from starloom.session import shared_root
 
-SEGMENT_BITS = 16
+SEGMENT_BITS = 32
 SEED = 42
 
 
@@ -51,30 +51,56 @@ def fingerprint(text: bytes | None, shingle: int = 3) -> int:
     return int(np.packbits(2 * ones > len(h), bitorder="little").view(np.uint64)[0])
 
 
-def ball(radius: int) -> list[int]:
-    """Signed 64-bit masks of all changes of at most ``radius`` bits, segment
-    by segment, then those that change more than one segment."""
-    bits = sorted(combinations(range(64), 2), key=lambda p: (p[0] // SEGMENT_BITS != p[1] // SEGMENT_BITS, p)) if radius > 1 else []
-    masks = [0, *(1 << i for i in range(64)), *((1 << i) | (1 << j) for i, j in bits)] if radius else [0]
+def ball(bits: int, radius: int) -> list[int]:
+    """Signed 64-bit masks of all changes of at most ``radius`` of ``bits`` bits."""
+    masks = [sum(1 << i for i in changed) for n in range(radius + 1) for changed in combinations(range(bits), n)]
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
-def matches(prints: DataFrame, max_bits: int) -> DataFrame:
+def _distance(a: str, b: str) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
+
+
+def matches(prints: DataFrame, max_bits: int, crowd: int = 64) -> DataFrame:
     """Links ``a``, ``b`` between distinct fingerprints (column ``print``).
 
     They join the same fingerprints as all pairs of at most ``max_bits``
-    different bits do, with one link for each fingerprint and table entry at
-    most.
+    different bits do. Values that more than ``crowd`` fingerprints share are
+    left to the finer table, so a lookup meets ``crowd`` fingerprints at most.
     """
     if not 0 <= max_bits <= 4:
         raise ValueError("max_bits must be 0 to 4")
-    near, far = ball(max_bits // 2), ball((max_bits + 1) // 2)
+    # The bit above a segment's own tells the two tables apart.
+    low = F.col("print").bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1))
+    high = F.shiftrightunsigned("print", SEGMENT_BITS).bitwiseOR(F.lit(1 << SEGMENT_BITS))
+    table = prints.select(F.explode(F.array(low, high)).alias("value"), "print")
+    crowded = table.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > crowd).select("value").checkpoint()
+    entries = table.join(crowded, "value", "left_anti").select("value", F.col("print").alias("match"))
+    entries = entries.unionByName(crowded.withColumn("match", F.lit(None).cast("long")))
+    masks = F.explode(F.array(*map(F.lit, ball(SEGMENT_BITS, max_bits // 2))))
+    lookups = table.select("value", "print", masks.alias("mask")).select(F.col("value").bitwiseXOR(F.col("mask")).alias("value"), "print")
+    # Both sides of a pair find each other; one of them is enough.
+    close = (F.col("match") < F.col("print")) & (_distance("match", "print") <= max_bits)
+    found = lookups.join(entries, "value").where(F.col("match").isNull() | close).select(F.col("match").alias("a"), F.col("print").alias("b")).checkpoint()
+    rest = found.where("a is null").select(F.col("b").alias("print")).distinct()
+    return found.where("a is not null").unionByName(_matches_in_crowds(rest, max_bits))
+
+
+def _matches_in_crowds(prints: DataFrame, max_bits: int) -> DataFrame:
+    """The same links through keys of both segments.
+
+    Two close fingerprints have a value between them that half of their
+    changes reach from either side. All that meet under one value are linked
+    to the smallest one near it, so there is one link for each entry at most.
+    """
+    far = sorted(ball(2 * SEGMENT_BITS, (max_bits + 1) // 2), key=lambda m: (m & (1 << 64) - 1).bit_count())
+    near = len(ball(2 * SEGMENT_BITS, max_bits // 2))
     entries = prints.select("print", F.posexplode(F.array(*map(F.lit, far))).alias("nth", "mask")).select(
-        F.col("print").bitwiseXOR(F.col("mask")).alias("key"), "print", (F.col("nth") < len(near)).alias("near")
+        F.col("print").bitwiseXOR(F.col("mask")).alias("key"), "print", (F.col("nth") < near).alias("near")
     )
     hub = F.min(F.when(F.col("near"), F.col("print"))).over(Window.partitionBy("key"))
     found = entries.select("print", hub.alias("hub")).where("hub != print")
-    return found.where(F.bit_count(F.col("hub").bitwiseXOR(F.col("print"))) <= max_bits).select(F.col("hub").alias("a"), F.col("print").alias("b"))
+    return found.where(_distance("hub", "print") <= max_bits).select(F.col("hub").alias("a"), F.col("print").alias("b"))
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_bits: int = 2, keep: tuple[str, ...] = ()) -> DataFrame:

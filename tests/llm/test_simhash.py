@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from starloom.llm.components import connected_components
@@ -37,8 +38,8 @@ def roots(nodes, pairs):
     return {n: find(n) for n in nodes}
 
 
-@pytest.mark.parametrize("max_bits", [0, 1, 2, 3])
-def test_links_join_what_all_close_pairs_join(spark, max_bits):
+@pytest.mark.parametrize(("max_bits", "crowd"), [(0, 64), (1, 64), (2, 64), (2, 3), (2, 0), (3, 64), (3, 3)])
+def test_links_join_what_all_close_pairs_join(spark, max_bits, crowd):
     rng = random.Random(max_bits)
     values = {rng.getrandbits(64) for _ in range(5)}
     for _ in range(120 if max_bits < 3 else 40):
@@ -48,11 +49,20 @@ def test_links_join_what_all_close_pairs_join(spark, max_bits):
         values.add(p)
     prints = {p - (1 << 64) if p >> 63 else p for p in values}
     pairs = [(a, b) for a in prints for b in prints if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= max_bits]
-    found = connected_components(matches(spark.createDataFrame([(p,) for p in prints], "print long"), max_bits))
+    found = connected_components(matches(spark.createDataFrame([(p,) for p in prints], "print long"), max_bits, crowd))
     got = {p: p for p in prints} | {r.node: r.root for r in found.collect()}
     assert got == roots(prints, pairs)
 
 
+def test_crowded_segments_do_not_compare_all_pairs(spark):
+    """A family of fingerprints that share one half and lie close together."""
+    family = spark.range(1 << 12).select((F.col("id") * (1 << 40)).alias("print"))
+    links = matches(family, 2)
+    assert links.count() < 70 * (1 << 12)
+    assert {r.root for r in connected_components(links).collect()} == {0}
+    assert connected_components(links).count() == (1 << 12) - 1
+
+
 def test_long_chains_and_odd_links(spark):
     chain = [(i, i + 1) for i in range(200)] + [(500, 500), (None, 3), (7, 6), (900, 901)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
