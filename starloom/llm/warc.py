@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from starloom.session import new_work_folder
 
-MAGIC = "WARC/1.1\r\n"
+OPENING = "WARC/1."  # versions 1.0 and 1.1
+MAGIC = OPENING + "1\r\n"
 RECORD_END = "\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -53,7 +54,13 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         F.octet_length(payload).alias("size"),
         base32_sha1(payload.cast("binary")).alias("digest"),
     )
-    firsts = rows.where(F.col("size") >= min_revisit_bytes).groupBy("digest").agg(F.min("id").alias("first"))
+    spark = pages.sparkSession
+    # Only digests that occur more than once matter. Written first, their list joins without an
+    # aggregate beside the payloads, so Spark can broadcast it if small and split a frequent payload if not.
+    repeated = rows.where(F.col("size") >= min_revisit_bytes).groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    work = new_work_folder(spark, "repeated_payloads")
+    repeated.select("digest", "first").write.parquet(work)
+    firsts = spark.read.parquet(work)
     kept = F.col("first").isNull() | F.col("id").eqNullSafe(F.col("first"))
     now = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -78,7 +85,7 @@ def _follow(table: pa.Table) -> pa.Table:
     nth, size = table.column("nth").to_numpy()[order], table.column("size").to_numpy()[order]
     span = table.column("span").to_numpy()[order]
     n = len(nth)
-    start = np.cumsum(size + len(MAGIC)) - size - 2 * len(MAGIC)
+    start = np.cumsum(size + len(OPENING)) - size - 2 * len(OPENING)
     successor = np.searchsorted(start, start + span)
     found = (span > 0) & (successor < n)
     found[found] = start[successor[found]] == (start + span)[found]
@@ -91,7 +98,7 @@ def _follow(table: pa.Table) -> pa.Table:
     reached = reached[:n] & (span > 0)
     owner = np.maximum.accumulate(np.where(reached, np.arange(n), -1))
     inside = (owner >= 0) & (start < start[owner] + span[owner])
-    rest = ~(reached & (span == size + len(MAGIC)))
+    rest = ~(reached & (span == size + len(OPENING)))
     return pa.table({"nth": nth[rest], "record": pa.array(nth[owner[rest]], mask=~inside[rest])})
 
 
@@ -100,16 +107,18 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     ``payload_bytes`` and ``payload_digest``. Revisit records have an empty
     payload; that of the page they refer to is in its own record.
 
-    A file is followed from its start until a record ends where no other
-    begins. Bytes after that are not records.
+    Archives of versions 1.0 and 1.1 are read, also side by side. A file is
+    followed from its start until a record ends where no other begins. Bytes
+    after that are not records.
     """
     work = new_work_folder(spark, "records")
-    pieces = spark.read.option("lineSep", MAGIC).text(folder).select(
+    pieces = spark.read.option("lineSep", OPENING).text(folder).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("nth"), "value"
     )
     header = F.substring_index("value", RECORD_END, 1)
     length = F.regexp_extract(header, r"(?im)^Content-Length: *(\d{1,15})", 1)
-    span = len(MAGIC) + F.octet_length(header) + len(RECORD_END) + F.when(length != "", length.cast("long")) + len(RECORD_END)
+    opens = F.col("value").rlike("^[01]\r\n") & (length != "")
+    span = len(OPENING) + F.octet_length(header) + len(RECORD_END) + F.when(opens, length.cast("long")) + len(RECORD_END)
     # Pieces are numbered once and kept compressed, with their payloads.
     pieces.select("*", F.octet_length("value").cast("long").alias("size"), F.coalesce(span, F.lit(0)).cast("long").alias("span")).write.option("compression", "zstd").parquet(f"{work}/pieces")
     pieces = spark.read.parquet(f"{work}/pieces")
@@ -119,9 +128,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     single = pieces.join(parts, "nth", "left_anti").select("value")
     # Payloads that hold the opening line came in parts, which are joined by it again.
     joined = pieces.join(parts.where("record is not null"), "nth").groupBy("record").agg(F.array_sort(F.collect_list(F.struct("nth", "value"))).alias("parts"))
-    records = single.unionByName(joined.select(F.array_join("parts.value", MAGIC).alias("value"))).select(header.alias("header"), "value", length.cast("int").alias("length"))
+    records = single.unionByName(joined.select(F.array_join("parts.value", OPENING).alias("value"))).select(header.alias("header"), "value", length.cast("int").alias("length"))
     payload = F.expr("substring(cast(value as binary), octet_length(header) + 5, length)")
-    return records.select("header", payload.alias("payload")).select("header", "payload", F.octet_length("payload").cast("long").alias("payload_bytes"), base32_sha1(F.col("payload")).alias("payload_digest"))
+    return records.select(F.expr("substring(header, 4)").alias("header"), payload.alias("payload")).select("header", "payload", F.octet_length("payload").cast("long").alias("payload_bytes"), base32_sha1(F.col("payload")).alias("payload_digest"))
 
 
 def header_field(name: str) -> Column:

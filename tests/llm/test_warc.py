@@ -45,3 +45,26 @@ def test_round_trip(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "a"))
     assert read_archives(spark, str(tmp_path / "a")).collect() == []
+
+
+def test_reads_version_1_0(spark, tmp_path):
+    """An archive written by hand for this test, with records of both versions."""
+
+    def record(version, kind, payload):
+        return f"WARC/{version}\r\nWARC-Type: {kind}\r\nContent-Length: {len(payload.encode())}\r\n\r\n{payload}\r\n\r\n"
+
+    kept = [("1.0", "warcinfo", "software: none\r\n"), ("1.0", "response", "é and " + record("1.0", "response", "inner")), ("1.1", "response", "WARC/1. x"), ("1.0", "response", "")]
+    (tmp_path / "old.warc").write_bytes("".join(record(*r) for r in kept).encode())
+    got = read_archives(spark, str(tmp_path)).select(header_field("WARC-Type"), "payload", "header").collect()
+    assert sorted((r[0], bytes(r[1]).decode()) for r in got) == sorted(r[1:] for r in kept)
+    assert all(r.header.startswith("WARC-Type: ") for r in got)
+
+
+def test_a_frequent_payload_is_not_gathered(spark, tmp_path):
+    """Payloads are joined with the list of repeated digests where they are."""
+    pages = spark.range(0, 4000, 1, 8).selectExpr("id page_id", "'u' url", "if(id % 4 = 0, 'same', concat('p', id)) html")
+    write_archives(pages, str(tmp_path / "a"), compression="none")
+    sizes = [f.stat().st_size for f in (tmp_path / "a").glob("part-*")]
+    assert len(sizes) == 8 and max(sizes) < 1.2 * min(sizes)
+    kinds = read_archives(spark, str(tmp_path / "a")).groupBy(header_field("WARC-Type").alias("k")).count().collect()
+    assert {r.k: r["count"] for r in kinds} == {"response": 3001, "revisit": 999}
