@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.session import path_exists
+
 SLOTS = 4096
 
 
@@ -83,6 +85,33 @@ def read_slot_map(spark: SparkSession, folder: str, version: int) -> DataFrame:
     return spark.read.schema("slot int, shard int").parquet(f"{folder}/version={version}")
 
 
+def latest_version(spark: SparkSession, folder: str) -> int:
+    """The newest version of the map in ``folder``, 0 if there is none."""
+    if not path_exists(spark, folder):
+        return 0
+    return spark.read.schema("slot int, shard int, version int").parquet(folder).agg(F.max("version")).first()[0] or 0
+
+
+def next_slot_map(spark: SparkSession, folder: str, sizes: Sequence[int], shards: int) -> int:
+    """Bring the stored map up to date with the slots' sizes; its version.
+
+    Without a map a first one is planned. Otherwise the newest one is edited,
+    and stored as the next version if any slot moved.
+    """
+    version = latest_version(spark, folder)
+    if not version:
+        write_slot_map(spark, folder, 1, plan_shards(sizes, shards))
+        return 1
+    old = [r["shard"] for r in read_slot_map(spark, folder, version).orderBy("slot").collect()]
+    if len(old) != len(sizes):
+        raise ValueError(f"the stored map has {len(old)} slots, not {len(sizes)}")
+    edited = rebalance(old, sizes, shards)
+    if edited == old:
+        return version
+    write_slot_map(spark, folder, version + 1, edited)
+    return version + 1
+
+
 def place_in_shards(records: DataFrame, slot_map: DataFrame, slot: str, order: Sequence[str]) -> DataFrame:
     """Add ``shard`` and ``position`` (0, 1, 2, ... within the shard).
 
@@ -103,7 +132,9 @@ def shard_documents(docs: DataFrame, folder: str, id_col: str = "doc_id", text_c
     """``id``, ``size``, ``text_crc32``, ``virtual_slot``, ``shard`` and
     ``position`` of every row, shards having nearly equal sizes in bytes.
 
-    The map is stored below ``folder`` as version 1 and read back. A row's
+    The map is kept below ``folder``. A first call plans it; later ones, with
+    a grown table or another number of shards, edit the newest version, so
+    that few slots change their shard, and store the next one. A row's
     size is its text in UTF-8 plus 1, so null and empty texts count 1; the
     checksum of a null text is that of an empty one. Repeated rows are kept
     and get positions of their own. Other columns are ignored. Shards of an
@@ -115,5 +146,5 @@ def shard_documents(docs: DataFrame, folder: str, id_col: str = "doc_id", text_c
         F.crc32(F.coalesce(F.col(text_col), F.lit("")).cast("binary")).alias("text_crc32"),
         virtual_slot(id_col, text_col, slots).alias("virtual_slot"),
     )
-    write_slot_map(docs.sparkSession, folder, 1, plan_shards(slot_sizes(rows, "virtual_slot", "size", slots), shards))
-    return place_in_shards(rows, read_slot_map(docs.sparkSession, folder, 1), "virtual_slot", ["id", "text_crc32", "size"])
+    version = next_slot_map(docs.sparkSession, folder, slot_sizes(rows, "virtual_slot", "size", slots), shards)
+    return place_in_shards(rows, read_slot_map(docs.sparkSession, folder, version), "virtual_slot", ["id", "text_crc32", "size"])

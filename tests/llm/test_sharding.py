@@ -3,7 +3,7 @@ from collections import defaultdict
 
 import pytest
 
-from starloom.llm.sharding import plan_shards, read_slot_map, rebalance, shard_documents, write_slot_map
+from starloom.llm.sharding import latest_version, plan_shards, read_slot_map, rebalance, shard_documents, write_slot_map
 
 
 def test_shards_are_even_and_gapless(spark, documents, tmp_path):
@@ -40,3 +40,21 @@ def test_a_new_shard_only_takes_slots():
     used = [sum(s for s, n in zip(sizes, new, strict=True) if n == k) for k in range(9)]
     assert max(used) < 1.03 * min(used)
     assert set(rebalance(new, sizes, 8)) == set(range(8))
+
+
+def test_later_batches_edit_the_stored_map(spark, documents, tmp_path):
+    rows, folder = [(i, "x" * (i * 37 % 400)) for i in range(5000)], str(tmp_path / "map")
+
+    def place(n, shards):
+        return {r.id: r for r in shard_documents(documents(rows[:n]), folder, shards=shards, slots=256).collect()}
+
+    first, again, grown, wider = place(3000, 4), place(3000, 4), place(5000, 4), place(5000, 5)
+    assert first == again and latest_version(spark, folder) == 3
+    shard = lambda placed: {r.virtual_slot: r.shard for r in placed.values()}
+    moved = [s for s, k in shard(first).items() if shard(grown)[s] != k]
+    assert 0 < len(moved) < 40
+    assert all(shard(wider)[s] in (k, 4) for s, k in shard(grown).items())
+    used = defaultdict(int)
+    for r in wider.values():
+        used[r.shard] += r.size
+    assert len(used) == 5 and max(used.values()) < 1.03 * min(used.values())
