@@ -18,11 +18,11 @@ from collections.abc import Callable
 
 
 def jobs() -> dict[str, Callable]:
-    from starloom.jobs import basics, copies, customers, history, incremental, io, quality, reports, star
+    from starloom.jobs import basics, copies, customers, erasure, forecast, history, incremental, io, profile, quality, reports, star
     from starloom.streaming import jobs as streams
 
     found: dict[str, Callable] = {}
-    for module in (star, incremental, history, io, quality, copies, customers, reports, basics, streams):
+    for module in (star, incremental, history, io, profile, quality, copies, customers, erasure, forecast, reports, basics, streams):
         for name in dir(module):
             fn = getattr(module, name)
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:

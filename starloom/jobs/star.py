@@ -22,6 +22,7 @@ from starloom.functions.dates import month_label
 from starloom.operators.filters import filter_calendar_days
 from starloom.plans.calendar import dim_date
 from starloom.plans.dimensions import dim_customer, dim_film, dim_store
+from starloom.plans.erasure import blank_erased
 from starloom.plans.facts import fact_rental_all, fact_rental_paid
 from starloom.session import ensure_adaptive, new_work_folder, path_exists
 from starloom.sinks.parquet import append_parquet, replace_parquet, write_parquet
@@ -34,6 +35,7 @@ ALL_SOURCES = ("rental", "payment", "inventory", "film", "renter", "staff", "sto
 STAR_TABLES = ("fact_rental_paid", "fact_rental_all", "dim_customer", "dim_film", "dim_store", "dim_date")
 
 STATE = "_state"
+ERASED = "erased_customers"
 
 log = logging.getLogger("starloom.jobs")
 
@@ -121,6 +123,13 @@ def count_rows(spark: SparkSession, source_dir: str, out_dir: str | None = None)
     return spark.createDataFrame([(rows,)], "row_count bigint")
 
 
+def keep_erased(spark: SparkSession, table: DataFrame, key: str, root: str) -> DataFrame:
+    """``table`` without the personal data of customers erased from ``root``."""
+    if not path_exists(spark, f"{root}/{ERASED}"):
+        return table
+    return blank_erased(table, key, spark.read.parquet(f"{root}/{ERASED}"))
+
+
 def _catalog_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     name = register_parquet_table(spark, source_database(source_dir), table, table_path(source_dir, table))
     database, table_name = name.split(".")
@@ -129,9 +138,9 @@ def _catalog_source(spark: SparkSession, source_dir: str, table: str) -> DataFra
 
 def dim_customer_load(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Customer dimension from the catalog's customer master; replaces the
-    dimension folder."""
+    dimension folder. Customers erased from it before stay erased."""
     root = _out(spark, out_dir, "dim_customer")
-    dim = dim_customer(_catalog_source(spark, source_dir, "renter"))
+    dim = keep_erased(spark, dim_customer(_catalog_source(spark, source_dir, "renter")), "customer_key", root)
     rows = replace_parquet(dim, f"{root}/dim_customer")
     log.info("dim_customer: wrote %d rows to %s", rows, root)
     return read_back(spark, f"{root}/dim_customer", dim)

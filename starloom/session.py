@@ -72,3 +72,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, in whatever file system the path names."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def discard_work_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that ``new_work_folder`` named earlier in this run."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
