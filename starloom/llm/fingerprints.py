@@ -8,6 +8,8 @@ texts is the union of theirs. All of it runs as built-in Spark functions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from starloom.session import shared_root
 FRACTION = 1 / 2  # texts of 50 words keep about 23 hashes, enough to tell a half from a quarter
 SHINGLE = 5
 ROWS_PER_RANGE = 2000
-MAX_RANGES = 4096
+MAX_CUTS = 512  # in each of two levels, so at most 262,144 ranges
 
 
 def sketch(text: Column, shingle: int = SHINGLE, fraction: float = FRACTION) -> Column:
@@ -71,14 +73,9 @@ def with_next_document(docs: DataFrame, id_col: str, carry: list[str]) -> DataFr
     """
     key = F.struct(F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("id"), F.xxhash64(*carry).alias("tie"))
     rows = docs.withColumn("_key", key)
-    light = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("id"))
-    n = light.count()
-    ranges = max(1, min(MAX_RANGES, n // ROWS_PER_RANGE))
-    cuts = sorted(set(light.agg(F.percentile_approx("id", [i / ranges for i in range(1, ranges)], 10 * ranges)).first()[0])) if ranges > 1 else []
-    bounds = F.transform(F.split(F.lit(",".join(map(str, cuts))), ","), lambda c: c.cast("long")) if cuts else None
-    rows = rows.withColumn("_range", F.size(F.filter(bounds, lambda c: c < F.col("_key.id"))) if cuts else F.lit(0))
+    rows = _in_ranges(rows)
     tops = rows.groupBy("_range").agg(F.max("_key").alias("_top"))
-    order = Window.orderBy(F.desc("_range"))  # of at most MAX_RANGES rows
+    order = Window.orderBy(F.desc("_range"))  # of one row for each range
     last = F.min("_range").over(Window.partitionBy())
     tops = tops.select(F.col("_range").alias("_of"), "_top", F.coalesce(F.lag("_range").over(order), last).alias("_visits"))
     seated = rows.join(F.broadcast(tops), (F.col("_range") == F.col("_of")) & (F.col("_key") == F.col("_top")), "left")
@@ -90,6 +87,27 @@ def with_next_document(docs: DataFrame, id_col: str, carry: list[str]) -> DataFr
     return seated.withColumn("next", F.lead(F.struct(*carry)).over(within)).where("_seat.guest = 0").select(*docs.columns, "next")
 
 
+def _in_ranges(rows: DataFrame) -> DataFrame:
+    """The rows with ``_range``, which ascends with ``_key.id`` and holds about
+    ROWS_PER_RANGE rows.
+
+    Ids are cut twice, first all of them and then those of each part, so that
+    a row is compared with few cuts however many ranges there are.
+    """
+    ids = rows.select(F.col("_key.id").alias("id"))
+    ranges = ids.count() // ROWS_PER_RANGE
+    n = min(MAX_CUTS, math.isqrt(max(0, ranges - 1)) + 1)
+    if n == 1:
+        return rows.withColumn("_range", F.lit(0))
+    quantiles = F.percentile_approx("id", [i / n for i in range(1, n)], 10 * n)
+    above = lambda cuts, i: F.size(F.filter(cuts, lambda c: c < i))
+    coarse = F.lit(ids.agg(quantiles).first()[0])
+    # Approximate cuts may differ when computed again, so they are kept.
+    fine = ids.groupBy(above(coarse, F.col("id")).alias("_part")).agg(quantiles.alias("_cuts")).checkpoint()
+    parted = rows.withColumn("_part", above(coarse, F.col("_key.id"))).join(F.broadcast(fine), "_part")  # n rows of n cuts
+    return parted.withColumn("_range", F.col("_part") * n + above(F.col("_cuts"), F.col("_key.id"))).drop("_part", "_cuts")
+
+
 def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Fingerprints of each text and of an edited version of it.
 

@@ -24,7 +24,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, Stru
 from starloom.llm.texts import map_texts
 from starloom.session import shared_root
 
-SALTS = 256
+PIECES_PER_GROUP = 4096  # of one length that are ranked together: 16 MB of full sequences
 
 # How byte-level BPE splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -123,14 +123,15 @@ def pack_documents(
         return {"pieces": out}
 
     found = map_texts(docs, text_col, [id_col], StructType([StructField("pieces", ArrayType(piece))]), cut)
-    pieces = found.select(F.col(f"row.`{id_col}`").alias("id"), F.explode("pieces").alias("p")).select("id", "p.*")
-    pieces = pieces.withColumn("salt", F.pmod(F.xxhash64("id", "start", "ids_crc32"), F.lit(SALTS)).cast("int")).checkpoint()
-
+    pieces = found.select(F.col(f"row.`{id_col}`").alias("id"), F.explode("pieces").alias("p")).select("id", "p.*").checkpoint()
+    histogram = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}
+    places = _Places(pack_lengths(histogram, capacity))
+
+    # Ranks within a length, counted salt by salt. The salts follow the most
+    # frequent length, which is thus spread over as many tasks as it needs.
+    salts = max(histogram.values(), default=0) // PIECES_PER_GROUP + 1
+    pieces = pieces.withColumn("salt", F.pmod(F.xxhash64("id", "start", "ids_crc32"), F.lit(salts)))
     counts = pieces.groupBy("length", "salt").count()
-    histogram = {r[0]: r[1] for r in counts.groupBy("length").agg(F.sum("count")).collect()}
-    places = _places(pack_lengths(histogram, capacity))
-
-    # Ranks within a length, counted salt by salt so that a frequent length is spread over many tasks.
     earlier = Window.partitionBy("length").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.select("length", "salt", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("base"))
     own = Window.partitionBy("length", "salt").orderBy("id", "start", "ids_crc32")
@@ -138,35 +139,39 @@ def pack_documents(
     return _seat(ranked, places, packed).select("id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
 
 
-def _places(patterns: list[tuple[tuple[int, ...], int]]) -> dict[int, list[tuple[int, int, int]]]:
-    """For each length its places, in runs of consecutive ranks and sequences:
-    first rank, first sequence and the offset there."""
-    places: dict[int, list[tuple[int, int, int]]] = {}
-    taken: dict[int, int] = {}
-    sequence = 0
-    for pattern, count in patterns:
-        offset = 0
-        for length in pattern:
-            rank = taken.get(length, 0)
-            places.setdefault(length, []).append((rank, sequence, offset))
-            taken[length] = rank + count
-            offset += length
-        sequence += count
-    return places
-
-
-def _seat(ranked: DataFrame, places: dict, packed: str) -> DataFrame:
-    """Give each ranked piece the run of places its rank falls into, and its
-    ids, which come as ``packed`` numbers, as a list."""
-    firsts = {k: np.array([p[0] for p in v]) for k, v in places.items()}
+class _Places:
+    """The places that patterns have for each length, in runs of consecutive
+    ranks and sequences. Places are numbered through, length by length."""
+
+    def __init__(self, patterns: list[tuple[tuple[int, ...], int]]) -> None:
+        runs, sequence = [], 0
+        for pattern, count in patterns:
+            offset = 0
+            for length in pattern:
+                runs.append((length, count, sequence, offset))
+                offset += length
+            sequence += count
+        runs.sort(key=lambda r: r[0])
+        length, count, self.sequence, self.offset = np.array(runs, np.int64).reshape(-1, 4).T
+        self.first = np.cumsum(count) - count
+        self.lengths, at = np.unique(length, return_index=True)
+        self.bases = self.first[at]
+
+    def of(self, length: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sequence and offset of the piece with each rank among those of its length."""
+        place = self.bases[np.searchsorted(self.lengths, length)] + rank
+        run = np.searchsorted(self.first, place, side="right") - 1
+        return self.sequence[run] + place - self.first[run], self.offset[run]
+
+
+def _seat(ranked: DataFrame, places: _Places, packed: str) -> DataFrame:
+    """Give each ranked piece its place, and its ids, which come as ``packed``
+    numbers, as a list."""
 
     def seat(batches):
         for b in batches:
-            length, rank = b.column("length").to_numpy(), b.column("rank").to_numpy()
-            sequence, offset = np.zeros(len(length), np.int64), np.zeros(len(length), np.int64)
-            for i, (n, r) in enumerate(zip(length.tolist(), rank.tolist(), strict=True)):
-                first, start, at = places[n][int(np.searchsorted(firsts[n], r, side="right")) - 1]
-                sequence[i], offset[i] = start + r - first, at
+            length = b.column("length").to_numpy()
+            sequence, offset = places.of(length, b.column("rank").to_numpy())
             tokens = np.frombuffer(b"".join(b.column("ids").to_pylist()), packed).astype("<i4")
             ids = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)).astype(np.int32)), pa.array(tokens))
             rest = b.drop_columns(["ids"])

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starloom.llm.arrays import covered, hash_words, maybe_repeated, order_by, pack_sorted, runs, unpack_sorted, window_hashes
-from starloom.llm.chunks import CHUNK_BYTES, by_range, deal_into_chunks, range_bits
+from starloom.llm.chunks import CHUNK_BYTES, by_range, deal_into_chunks
 
 _LAST = np.iinfo(np.int64).max
 
@@ -84,8 +84,7 @@ def drop_repeated_passages(
     are ignored; an empty table gives an empty result.
     """
     block = (min_words + 1) // 2
-    parts, n = deal_into_chunks(docs, id_col, text_col, chunk_bytes)
-    bits = range_bits(n)
+    parts, bits = deal_into_chunks(docs, id_col, text_col, chunk_bytes)
     down = np.uint64(32 - bits)  # of a block's hash the range and 32 more bits travel
 
     def keys_of(chunk: _Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starloom.llm.arrays import mix, order_by, pack_sorted, runs, sliding_minimum, unpack_sorted
-from starloom.llm.chunks import CHUNK_BYTES, by_range, deal_into_chunks, range_bits
+from starloom.llm.chunks import CHUNK_BYTES, by_range, deal_into_chunks
 
 SHARD_BYTES = 1 << 18
 PASS_SYMBOLS = 5
@@ -198,8 +198,7 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     documents in the order of their bytes, and rows without an id come last.
     Other columns are ignored; an empty table gives an empty result.
     """
-    parts, n = deal_into_chunks(docs, id_col, text_col, chunk_bytes)
-    bits = range_bits(n)
+    parts, bits = deal_into_chunks(docs, id_col, text_col, chunk_bytes)
     down = np.uint64(32 - bits)
 
     def grouped(chunk: _Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

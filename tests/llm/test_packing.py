@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from starloom.llm import packing
 from starloom.llm.packing import Tokenize, pack_documents, pack_lengths
 from starloom.llm.queries import packed_documents
 
@@ -37,7 +38,9 @@ def test_ids_are_those_of_the_tokenizers_library():
 
 
 @needs_file
-def test_every_token_has_one_place(documents):
+@pytest.mark.parametrize("group", [4096, 5])
+def test_every_token_has_one_place(documents, monkeypatch, group):
+    monkeypatch.setattr(packing, "PIECES_PER_GROUP", group)
     rng, tokenize = random.Random(9), Tokenize(FILE)
     rows = [(i, "word " * rng.randint(0, 300)) for i in range(80)] + [(None, None), (None, None), (7, ""), (7, ""), (90, "long text " * 4000)]
     got = pack_documents(documents(rows), FILE, capacity=256).collect()

@@ -1,5 +1,6 @@
 import random
 
+from starloom.llm import chunks
 from starloom.llm.substring_dedup import drop_repeated_passages
 
 
@@ -41,5 +42,18 @@ def test_spans_are_maximal_runs(documents):
     assert [[(s.start, s.end) for s in r.spans] for r in got] == [[], [(1, 21), (22, 42)]]
 
 
+def test_exchange_grows_no_faster_than_the_text(documents, monkeypatch):
+    sizes = [2 << 30, 60 << 30, 1 << 40, 100 << 40]
+    plans = [chunks.plan_exchange(size, chunks.CHUNK_BYTES) for size in sizes]
+    assert [n for n, _ in plans[:2]] == [1024, 30720]
+    assert all(n << bits <= size // 32 for (n, bits), size in zip(plans, sizes, strict=True))  # lists
+    assert all(size / n < 100 << 20 and size / 2**bits < 100 << 20 for (n, bits), size in zip(plans, sizes, strict=True))
+    monkeypatch.setattr(chunks, "MANY_CHUNKS", 3)
+    words = [f"w{i}" for i in range(300)]
+    rows = [(i, " ".join(words[i * 5 : i * 5 + 40])) for i in range(50)]
+    got = drop_repeated_passages(documents(rows), min_words=13, chunk_bytes=200).collect()
+    assert sorted((tuple(r)[:4] for r in got), key=repr) == expected(rows, 13)
+
+
 def test_empty_table(documents):
     assert drop_repeated_passages(documents([])).collect() == []
