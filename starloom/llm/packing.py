@@ -24,7 +24,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, Stru
 from starloom.llm.texts import map_texts
 from starloom.session import shared_root
 
-PIECES_PER_GROUP = 4096  # of one length that are ranked together: 16 MB of full sequences
+PIECES_PER_GROUP = 1024  # of one length that are ranked together: 4 MB of full sequences
 
 # How byte-level BPE splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

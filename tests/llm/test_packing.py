@@ -38,7 +38,7 @@ def test_ids_are_those_of_the_tokenizers_library():
 
 
 @needs_file
-@pytest.mark.parametrize("group", [4096, 5])
+@pytest.mark.parametrize("group", [packing.PIECES_PER_GROUP, 5])
 def test_every_token_has_one_place(documents, monkeypatch, group):
     monkeypatch.setattr(packing, "PIECES_PER_GROUP", group)
     rng, tokenize = random.Random(9), Tokenize(FILE)
