@@ -1,4 +1,4 @@
-"""Exact removal of word passages that an earlier document already holds.
+"""Removal of word passages that an earlier document already holds.
 
 Fixed-block anchors: every document is cut into non-overlapping blocks of
 words, the reference blocks. A repeat of ``min_words`` words always holds one
@@ -8,7 +8,7 @@ then extended: the ``min_words`` windows around them are compared, and those
 that match merge into maximal repeats.
 
 Two exchanges of hashes do this, both by ranges of hash values (see
-``chunks``). Text itself is shuffled once.
+``chunks``). Full windows count as equal if their 64-bit hashes are.
 """
 
 from __future__ import annotations
