@@ -204,7 +204,17 @@ def write_token_files(
 
     def encode(texts: list[bytes | None]) -> dict[str, list]:
         ids = [tokenize(t.decode("utf-8", "replace") if t else "") for t in texts]
-        return {"n_tokens": [len(i) + 1 for i in ids], "ids": [i.astype(f"<u{width}").tobytes() for i in ids]}
+        codec = pa.Codec("zstd", compression_level=6)
+        return {"n_tokens": [len(i) + 1 for i in ids], "ids": [codec.compress(i.astype(f"<u{width}").tobytes(), asbytes=True) for i in ids]}
+
+    def unpack(batches):
+        for b in batches:
+            sizes = width * (b.column("n_tokens").to_numpy() - 1)
+            cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // READ_TOKENS)) + 1).tolist(), len(b)] if len(b) else []
+            for i, j in pairwise(cuts):
+                packed = b.column("ids").slice(i, j - i).to_pylist()
+                ids = [pa.decompress(data, size, "zstd", asbytes=True) for data, size in zip(packed, sizes[i:j].tolist(), strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["ids"])
 
     found = map_texts(docs, text_col, [id_col], StructType([StructField("n_tokens", LongType()), StructField("ids", BinaryType())]), encode)
     found = found.select(F.col(f"row.`{id_col}`").cast("long").alias("id"), F.monotonically_increasing_id().alias("row"), "n_tokens", "ids")
@@ -212,8 +222,10 @@ def write_token_files(
     tokens = spark.read.parquet(f"{work}/tokens")
     total, count = tokens.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.count(F.lit(1))).first()
 
+    # Ids stay compressed until they are in order, so that the shuffle takes less disk.
+    ordered = tokens.repartitionByRange(max(1, -(-total // shard_tokens)), "id", "row").sortWithinPartitions("id", "row")
+    payload = ordered.select("n_tokens", "ids").mapInArrow(unpack, "ids binary").select(F.col("ids").cast("string"))
     # The end id closes each document as the line feed closes a line of text.
-    payload = tokens.repartitionByRange(max(1, -(-total // shard_tokens)), "id", "row").sortWithinPartitions("id", "row").select(F.col("ids").cast("string"))
     payload.write.option("encoding", "ISO-8859-1").option("lineSep", end_id.to_bytes(width, "little").decode("latin-1")).text(f"{folder}/ids")
 
     shards = _shards(spark, folder) if count else []

@@ -53,6 +53,14 @@ def test_documents_come_back_by_key(spark, documents, tmp_path):
     assert sorted(((r.id, r.nth) for r in read_token_files(spark, folder, some).collect()), key=repr) == [(77, 199), (None, 1)]
 
 
+@needs_file
+def test_ids_stay_compressed_until_they_are_in_order(spark, documents, tmp_path, monkeypatch):
+    monkeypatch.setattr("starloom.llm.token_files.new_work_folder", lambda *_: str(tmp_path / "work"))
+    write_token_files(documents([(i, f"text number {i} " * 200) for i in range(50)]), FILE, str(tmp_path / "tokens"))
+    packed, plain = spark.read.parquet(str(tmp_path / "work/tokens")).selectExpr("sum(length(ids))", "sum(2 * n_tokens)").first()
+    assert packed < plain / 2
+
+
 @needs_file
 def test_empty_table(spark, documents, tmp_path):
     write_token_files(documents([]), FILE, str(tmp_path / "tokens"))
