@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SKETCH_BITS = 14
+# Candidates that one task ranks, so that a task takes the same memory however many customers there are.
+CANDIDATES_A_TASK = 1_000_000
+# The most rented films of each category, which every task knows.
+COMMON_PLACES = 1_000
 
 
 def _month(column: str) -> Column:
@@ -97,6 +101,10 @@ def recommend_films(taken: DataFrame, film: DataFrame, k: int = 10) -> DataFrame
     a category for a customer are therefore the first gaps between the films
     they know, and only these are scored: a few rows for each customer, however
     many films there are.
+
+    These gaps are nearly always among the first places of a category, which
+    are sent to every task. Customers who know so many films that theirs reach
+    further are joined with all films instead.
     """
     category = F.coalesce(F.lower(F.trim("category")), F.lit("")).alias("category")
     films = taken.groupBy("film_id").agg(F.sum("rentals").alias("rentals")).join(film.select("film_id", "title", category), "film_id")
@@ -114,22 +122,34 @@ def recommend_films(taken: DataFrame, film: DataFrame, k: int = 10) -> DataFrame
     if not rows:
         ends = F.expr("cast(array() as array<struct<category string, place int, rentals long>>)")
     places = known.unionByName(known.select("customer_id").distinct().select("customer_id", F.inline(ends)))
-    own = Window.partitionBy("customer_id", "category")
+    customers = taken.agg(F.approx_count_distinct("customer_id")).first()[0]
+    tasks = max(taken.sparkSession.sparkContext.defaultParallelism, customers * len(rows) * k // CANDIDATES_A_TASK + 1)
+    places = places.repartition(tasks, "customer_id")
+
+    customer, own = Window.partitionBy("customer_id"), Window.partitionBy("customer_id", "category")
     ordered = own.orderBy("place")
     before = F.coalesce(F.lag("place").over(ordered), F.lit(0))
-    gaps = places.select("customer_id", "category", "place", before.alias("before"), (before - F.row_number().over(ordered) + 1).alias("free"), F.sum("rentals").over(own).alias("mine"))
+    free = (before - F.row_number().over(ordered) + 1).alias("free")
+    gaps = places.select("customer_id", "category", "place", before.alias("before"), free, F.sum("rentals").over(own).alias("mine"), F.sum("rentals").over(customer).alias("total"))
     gaps = gaps.where((F.col("place") > F.col("before") + 1) & (F.col("free") < k))
-    last = F.least(F.col("place") - 1, F.col("before") + k - F.col("free"))
-    candidates = gaps.select("customer_id", "category", "mine", F.explode(F.sequence(F.col("before") + 1, last)).alias("place"))
+    gaps = gaps.withColumn("last", F.least(F.col("place") - 1, F.col("before") + k - F.col("free"))).withColumn("reach", F.max("last").over(customer))
 
     liking = F.lit(1.0)
     if strength is not None:
-        total = known.groupBy("customer_id").agg(F.sum("rentals").alias("total"))
-        candidates = candidates.join(total, "customer_id").join(share, "category")
+        gaps = gaps.join(F.broadcast(share), "category")
         liking = (F.col("mine") + strength * F.col("p")) / ((F.col("total") + strength) * F.col("p"))
-    scored = candidates.join(films, ["category", "place"]).withColumn("score", F.col("rentals") / F.lit(float(everything or 1)) * liking)
-    best = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "film_id"))
-    return scored.withColumn("rank", best).where(F.col("rank") <= k).select("customer_id", "rank", "film_id", "title", "score")
+    gaps = gaps.withColumn("liking", liking)
+
+    def best(gaps: DataFrame, films: DataFrame) -> DataFrame:
+        candidates = gaps.select("customer_id", "category", "liking", F.explode(F.sequence(F.col("before") + 1, "last")).alias("place"))
+        scored = candidates.join(films, ["category", "place"]).withColumn("score", F.col("rentals") / F.lit(float(everything or 1)) * F.col("liking"))
+        rank = F.row_number().over(customer.orderBy(F.desc("score"), "film_id"))
+        return scored.withColumn("rank", rank).where(F.col("rank") <= k).select("customer_id", "rank", "film_id", "title", "score")
+
+    suggested = best(gaps.where(F.col("reach") <= COMMON_PLACES), F.broadcast(films.where(F.col("place") <= COMMON_PLACES)))
+    if any(r.size > COMMON_PLACES for r in rows):
+        suggested = suggested.unionByName(best(gaps.where(F.col("reach") > COMMON_PLACES), films))
+    return suggested
 
 
 def recommendation_quality(taken: DataFrame, film: DataFrame, k: int = 10) -> DataFrame:

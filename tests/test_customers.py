@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.jobs import star
 from starloom.jobs.customers import film_recommendation_quality, film_recommendations, store_customer_sketches
+from starloom.plans import customers as plans
 from starloom.plans.customers import cohort_retention, customers_by_period, recommend_films, taken_films
 from starloom.state import committed_runs
 
@@ -83,3 +84,17 @@ def test_few_candidates_and_no_rentals(spark):
     got = {c: {r.film_id for r in recommend_films(taken, _films(spark)).collect() if r.customer_id == c} for c in (1, 2, 3)}
     assert got[1] == set() and got[2] == {9, 10, 11} and len(got[3]) == 10 and 0 not in got[3]
     assert recommend_films(spark.createDataFrame([], schema), _films(spark)).collect() == []
+
+
+def test_customers_are_dealt_to_more_tasks_as_they_grow(spark, monkeypatch):
+    # Made-up rentals: customer 0 knows most films, so that their gaps lie far down each category.
+    rows = [(0, f, 1) for f in range(170)] + [(c, c * f % 200, f) for c in range(1, 400) for f in (1, 3, 7)]
+    taken = spark.createDataFrame(rows, "customer_id long, film_id long, rentals long").dropDuplicates(["customer_id", "film_id"])
+    taken = taken.localCheckpoint()
+    wanted = {tuple(r) for r in recommend_films(taken, _films(spark)).collect()}
+    monkeypatch.setattr(plans, "CANDIDATES_A_TASK", 400 * 3 * 10 // 20)
+    monkeypatch.setattr(plans, "COMMON_PLACES", 15)
+    got = recommend_films(taken, _films(spark)).withColumn("task", F.spark_partition_id()).collect()
+    assert {tuple(r)[:-1] for r in got} == wanted and len(got) == len(wanted) == 4000
+    largest = max(len({r.customer_id for r in got if r.task == task}) for task in {r.task for r in got})
+    assert largest < 50
